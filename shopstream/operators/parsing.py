@@ -28,6 +28,23 @@ def _field(v: Column, key: str) -> Column:
     return F.try_variant_get(v, f"$.{key}", "variant")
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Round-robin ``df`` over the cluster when it arrives in too few partitions.
+
+    Parsing is CPU-bound; a landing table stored as one large row group
+    would otherwise be parsed by a single task. Inputs already split at least
+    as finely as the cluster's default parallelism are left alone, so large
+    landing zones take no extra shuffle.
+    """
+    spark = df.sparkSession
+    try:
+        wanted = spark.sparkContext.defaultParallelism
+        have = df.rdd.getNumPartitions()
+    except Exception:
+        return df
+    return df.repartition(wanted) if have < wanted else df
+
+
 def nonblank(lines: DataFrame) -> DataFrame:
     """Lines holding at least one non-white-space character."""
     return lines.where(F.col("line").rlike(r"\S"))
@@ -41,27 +58,39 @@ def parse_lines(lines: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     (the parser accepts trailing text after the closing brace, so the braces
     are checked on the text as well).
     """
-    parsed = nonblank(lines).select(
-        *POSITION, *keep, "line", F.try_parse_json(F.col("line")).alias("_v"))
+    # The parse runs inside a one-element explode: a Generate is a plan node
+    # that filters on the parsed fields cannot be pushed below, so the
+    # optimizer never substitutes (and so repeats) the parse inside a
+    # pushed-down predicate. Each line is parsed exactly once.
+    parsed = spread(nonblank(lines)).select(
+        *POSITION, *keep, "line",
+        F.explode(F.array(F.try_parse_json(F.col("line")))).alias("_v"))
     is_object = (F.col("_v").isNotNull()
                  & F.col("line").rlike(r"^\s*\{")
                  & F.col("line").rlike(r"\}\s*$"))
     return parsed.withColumn("_is_object", is_object)
 
 
+def _stage(df: DataFrame, name: str, fields: list[Column]) -> DataFrame:
+    """Compute ``fields`` once per row behind a plan barrier, then flatten them.
+
+    The fields are built inside a one-element explode. Predicates on them
+    (such as "the line is valid") stay above that node, so the optimizer
+    substitutes only cheap struct-field reads into them, never the field
+    expressions themselves.
+    """
+    staged = df.select("*", F.explode(F.array(F.struct(*fields))).alias(name))
+    return staged.select(*[c for c in df.columns], f"{name}.*")
+
+
 def with_field_facts(parsed: DataFrame) -> DataFrame:
     """Adds, per event key, its raw variant value and its JSON type name."""
-    cols = [F.col(c) for c in parsed.columns]
     v = F.col("_v")
     keys = STRING_FIELDS + ("timestamp", "price", "quantity")
-    for key in keys:
-        cols.append(F.when(F.col("_is_object"), _field(v, key)).alias(f"_raw_{key}"))
-    staged = parsed.select(*cols)
-    facts = [F.col(c) for c in staged.columns]
-    for key in keys:
-        raw = F.col(f"_raw_{key}")
-        facts.append(F.schema_of_variant(raw).alias(f"_type_{key}"))
-    return staged.select(*facts)
+    raw = _stage(parsed, "_raws", [
+        F.when(F.col("_is_object"), _field(v, key)).alias(f"_raw_{key}") for key in keys])
+    return _stage(raw, "_types", [
+        F.schema_of_variant(F.col(f"_raw_{key}")).alias(f"_type_{key}") for key in keys])
 
 
 def _string_value(key: str) -> Column:
@@ -81,18 +110,15 @@ def typed_lines(lines: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     line and ``event_id .. event_at`` as ``read_landing`` defines them.
     """
     staged = with_field_facts(parse_lines(lines, keep))
-    quantity_raw = F.col("_raw_quantity")
     qty_big = F.when(F.col("_type_quantity") == "BIGINT",
-                     F.try_variant_get(quantity_raw, "$", "long"))
-    typed = staged.select(
-        "*",
+                     F.try_variant_get(F.col("_raw_quantity"), "$", "long"))
+    return _stage(staged, "_typed", [
         *[_string_value(k).alias(k) for k in STRING_FIELDS],
         F.when(_is_number("price"),
                F.try_variant_get(F.col("_raw_price"), "$", "double")).alias("price"),
         F.when(qty_big.between(INT_MIN, INT_MAX), qty_big.cast("int")).alias("quantity"),
         iso_utc_timestamp(_string_value("timestamp")).alias("event_at"),
-    )
-    return typed
+    ])
 
 
 def read_landing(lines: DataFrame) -> DataFrame:

@@ -37,7 +37,8 @@ def build_session(master: str | None = None, app_name: str = "shopstream",
     ``checkpoint_dir`` is only applied when the cluster does not already name
     one in ``spark.checkpoint.dir``; on a cluster that folder is shared storage.
     """
-    builder = SparkSession.builder.appName(app_name).config("spark.ui.enabled", "false")
+    builder = (SparkSession.builder.appName(app_name).config("spark.ui.enabled", "false")
+               .config("spark.ui.showConsoleProgress", "false"))
     if master:
         builder = builder.master(master)
     if shuffle_partitions:
