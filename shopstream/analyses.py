@@ -112,6 +112,16 @@ def daily_revenue(spark: SparkSession, root: str) -> DataFrame:
     return _daily_revenue(_wh(spark, root)).orderBy("event_date")
 
 
+def funnel_conversion(spark: SparkSession, root: str) -> DataFrame:
+    """The daily session funnel mart as a rebuild would write it."""
+    return _funnel(_wh(spark, root)).orderBy("session_date")
+
+
+def product_daily(spark: SparkSession, root: str) -> DataFrame:
+    """The daily product mart as a rebuild would write it."""
+    return _product_daily(_wh(spark, root))
+
+
 def session_flags(spark: SparkSession, root: str) -> DataFrame:
     return marts.session_flags(_wh(spark, root).read("raw_events"))
 

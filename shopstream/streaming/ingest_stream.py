@@ -51,9 +51,13 @@ def ingest_listed_files(warehouse: Warehouse, listed: DataFrame, lines_source: D
     listed files' lines are taken, joined to their delivery time.
     """
     files = listed.select("file_name", "batch_id", "landed_at").dropDuplicates(["file_name"])
+    # A micro-batch lists at most ``maxFilesPerTrigger`` files, so their names
+    # are a bounded list; filtering on them prunes the landed-lines scan.
+    names = [r.file_name for r in files.select("file_name").collect()]
     delivered = small_side(files.select("file_name", "landed_at"))
-    lines = lines_source.join(delivered, "file_name", "inner").select(
-        "batch_id", "file_name", "line_no", "line", "landed_at")
+    lines = (lines_source.where(F.col("file_name").isin(names))
+             .join(delivered, "file_name", "inner")
+             .select("batch_id", "file_name", "line_no", "line", "landed_at"))
     units = files.select("file_name", "batch_id", F.col("file_name").alias("source_file"))
     result = load_lines(warehouse, lines, units, key="file_name", order=DELIVERY_ORDER,
                         load_id=load_id)
@@ -75,8 +79,6 @@ def start_stream_ingest(spark: SparkSession, warehouse: Warehouse, manifest_dir:
     token = stream_token(checkpoint)
 
     def handle(batch: DataFrame, epoch_id: int) -> None:
-        if batch.isEmpty():
-            return
         ingest_listed_files(warehouse, batch, lines_source, f"stream-{token}-{epoch_id:08d}",
                             maintainers)
 
