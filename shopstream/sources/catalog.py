@@ -15,7 +15,8 @@ from shopstream.sources.warehouse import Warehouse
 def read_products_csv(spark: SparkSession, path: str) -> DataFrame:
     """Read a catalog CSV (header ``product_id,product_category,price``) with
     an explicit schema; nothing is inferred."""
-    return spark.read.schema(PRODUCTS).option("header", "true").csv(path)
+    return (spark.read.schema(PRODUCTS).option("header", "true")
+            .option("quote", '"').option("escape", '"').csv(path))
 
 
 def load_products(warehouse: Warehouse, source: DataFrame) -> DataFrame:
