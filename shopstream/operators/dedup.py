@@ -37,25 +37,22 @@ def first_wins(valid: DataFrame, order: tuple[str, ...] = ("batch_id", "file_nam
     return agg.select(*out, "copies")
 
 
-def known_ids(loaded_ids: DataFrame, candidates: DataFrame,
-              broadcast_limit: int | None = None) -> DataFrame:
-    """Ids of ``candidates`` that already occur in ``loaded_ids``.
-
-    The loaded history only contributes its ``event_id`` column. When the
-    candidate id set is known to be small (``broadcast_limit`` is the checked
-    row count), it is broadcast into a semi join so the history is never
-    shuffled; otherwise both sides shuffle on ``event_id``.
-    """
-    ids = candidates.select("event_id")
-    if broadcast_limit is not None:
-        ids = F.broadcast(ids)
-    return loaded_ids.select("event_id").join(ids, "event_id", "left_semi")
-
-
 def not_yet_loaded(winners: DataFrame, loaded_ids: DataFrame,
-                   broadcast_limit: int | None = None) -> DataFrame:
-    """Winners whose id is absent from the loaded history (insert-if-absent)."""
-    existing = known_ids(loaded_ids, winners, broadcast_limit)
-    if broadcast_limit is not None:
-        existing = F.broadcast(existing)
-    return winners.join(existing, "event_id", "left_anti")
+                   small_candidates: DataFrame | None = None) -> DataFrame:
+    """Winners whose id is absent from the loaded history (insert-if-absent).
+
+    The history only contributes its ``event_id`` column. Without
+    ``small_candidates`` this is a plain anti join: the winners are already
+    hash-partitioned on ``event_id`` by the dedup aggregate, so only the
+    history's ids shuffle. When the caller passes ``small_candidates`` (the
+    load's candidate ids, materialised and counted below a broadcast limit),
+    the history is instead semi-joined against them broadcast, so it is
+    scanned but never shuffled, and the few ids it already holds are
+    broadcast into the anti join.
+    """
+    history = loaded_ids.select("event_id")
+    if small_candidates is None:
+        return winners.join(history, "event_id", "left_anti")
+    ids = F.broadcast(small_candidates.select("event_id").distinct())
+    existing = history.join(ids, "event_id", "left_semi")
+    return winners.join(F.broadcast(existing), "event_id", "left_anti")

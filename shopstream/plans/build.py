@@ -14,6 +14,7 @@ from shopstream.operators import marts, quality, reports
 from shopstream.session import ensure_checkpoint_dir
 from shopstream.sources.catalog import load_products
 from shopstream.sources.landing import Landing
+from shopstream.sources.staging import materialize
 from shopstream.sources.warehouse import Warehouse
 
 MART_ORDER = {
@@ -90,7 +91,7 @@ def quality_gate(warehouse: Warehouse, catalog_source: DataFrame | None = None,
     """
     build_marts(warehouse, catalog_source)
     ensure_checkpoint_dir(warehouse.spark)
-    report = quality.quality_report(read_gate_tables(warehouse)).checkpoint(eager=True)
+    report = materialize(quality.quality_report(read_gate_tables(warehouse)), "gate")
     if enforce:
         quality.enforce(report)
     return report

@@ -28,6 +28,7 @@ from shopstream.operators.loading import audit_counts, batch_sources
 from shopstream.operators.validation import checked_lines
 from shopstream.session import ensure_checkpoint_dir
 from shopstream.sources.landing import Landing
+from shopstream.sources.staging import materialize
 from shopstream.sources.warehouse import Warehouse, new_load_token, utc_now
 
 ARRIVAL_ORDER = ("batch_id", "file_name", "line_no")
@@ -65,17 +66,26 @@ def classify(lines: DataFrame, order: tuple[str, ...] = ARRIVAL_ORDER) -> DataFr
 
 def new_events(checked: DataFrame, history: DataFrame,
                order: tuple[str, ...] = ARRIVAL_ORDER,
-               broadcast_limit: int | None = None) -> DataFrame:
-    """First valid line of each id, minus the ids the history already holds."""
+               small_candidates: bool = False) -> DataFrame:
+    """First valid line of each id, minus the ids the history already holds.
+
+    ``small_candidates`` says ``checked`` is materialised and its valid ids
+    are few enough to broadcast (see ``not_yet_loaded``).
+    """
     valid = checked.where(F.col("error").isNull())
     return not_yet_loaded(first_wins(valid, order=order), history,
-                          broadcast_limit=broadcast_limit)
+                          small_candidates=valid if small_candidates else None)
 
 
 def dry_run_counts(lines: DataFrame, units: DataFrame, history: DataFrame,
                    key: str = "batch_id", order: tuple[str, ...] = ARRIVAL_ORDER) -> DataFrame:
-    """The per-unit counts a load would report, computed without writing."""
-    checked = classify(lines, order)
+    """The per-unit counts a load would report, computed without writing.
+
+    The classified lines feed both the line counts and the dedup, so they are
+    materialised once (a reliable checkpoint) instead of parsed twice.
+    """
+    ensure_checkpoint_dir(lines.sparkSession)
+    checked = materialize(classify(lines, order), "dry-run")
     return audit_counts(units, checked, new_events(checked, history, order), key=key)
 
 
@@ -94,11 +104,11 @@ def load_lines(warehouse: Warehouse, lines: DataFrame, units: DataFrame,
     ensure_checkpoint_dir(spark)
     load_id = load_id or new_load_token()
     as_of = as_of or utc_now()
-    checked = classify(lines, order).checkpoint(eager=True)
+    checked = materialize(classify(lines, order), "classified")
     valid_count = checked.where(F.col("error").isNull()).count()
     history = warehouse.read("raw_events", exclude_load=load_id)
-    limit = valid_count if valid_count <= BROADCAST_ID_LIMIT else None
-    new = new_events(checked, history, order, limit).checkpoint(eager=True)
+    new = materialize(new_events(checked, history, order,
+                                 small_candidates=valid_count <= BROADCAST_ID_LIMIT), "new-events")
 
     stamp = ts_literal(as_of)
     warehouse.append("raw_events", new.withColumnRenamed("event_at", "timestamp"), load_id)
@@ -124,9 +134,8 @@ def ingest_batch(warehouse: Warehouse, landing: Landing, batch_id: str,
     with _lock(warehouse, hold_lock, "ingest"):
         result = load_lines(warehouse, lines, units)
         # Pin the counts while the frames they derive from are current.
-        return result.counts.select(
-            "batch_id", "events_read", "events_loaded", "duplicates", "rejected"
-        ).checkpoint(eager=True)
+        return materialize(result.counts.select(
+            "batch_id", "events_read", "events_loaded", "duplicates", "rejected"), "counts")
 
 
 def write_audit(warehouse: Warehouse, result: LoadResult) -> DataFrame:

@@ -26,6 +26,7 @@ from pyspark.sql import functions as F
 from shopstream.operators import marts
 from shopstream.operators.joins import small_side
 from shopstream.session import ensure_checkpoint_dir
+from shopstream.sources.staging import materialize
 from shopstream.sources.warehouse import Warehouse
 
 
@@ -38,7 +39,7 @@ def _swap(warehouse: Warehouse, name: str, kept: DataFrame, fresh: DataFrame) ->
     """Replace mart ``name`` by ``kept`` plus ``fresh``, cutting lineage first
     because the new content is derived from the table being replaced."""
     ensure_checkpoint_dir(warehouse.spark)
-    merged = kept.unionByName(fresh).checkpoint(eager=True)
+    merged = materialize(kept.unionByName(fresh), f"mart-{name}")
     warehouse.replace(name, merged)
 
 
@@ -76,9 +77,10 @@ def update_funnel(warehouse: Warehouse, load_id: str) -> None:
                    F.max("has_add_to_cart").alias("has_add_to_cart"),
                    F.max("has_purchase").alias("has_purchase")))
     ensure_checkpoint_dir(warehouse.spark)
-    merged = merged.checkpoint(eager=True)
+    merged = materialize(merged, "sessions")
     dates = (before.select("session_date").unionByName(merged.select("session_date"))
-             .distinct().checkpoint(eager=True))
+             .distinct())
+    dates = materialize(dates, "session-dates")
 
     untouched = state.join(ids, state["session_id"].eqNullSafe(ids["session_id"]), "left_anti")
     _swap(warehouse, "session_flags", untouched, merged)

@@ -28,7 +28,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from shopstream.operators.joins import small_side
 from shopstream.plans.ingest import load_lines, write_audit
 from shopstream.schema import LANDING_FILES
 from shopstream.sources.warehouse import Warehouse
@@ -51,10 +50,11 @@ def ingest_listed_files(warehouse: Warehouse, listed: DataFrame, lines_source: D
     listed files' lines are taken, joined to their delivery time.
     """
     files = listed.select("file_name", "batch_id", "landed_at").dropDuplicates(["file_name"])
-    # A micro-batch lists at most ``maxFilesPerTrigger`` files, so their names
-    # are a bounded list; filtering on them prunes the landed-lines scan.
+    # A micro-batch lists at most ``maxFilesPerTrigger`` files: their names
+    # are a bounded list (filtering on them prunes the landed-lines scan) and
+    # their listing rows are safe to broadcast.
     names = [r.file_name for r in files.select("file_name").collect()]
-    delivered = small_side(files.select("file_name", "landed_at"))
+    delivered = F.broadcast(files.select("file_name", "landed_at"))
     lines = (lines_source.where(F.col("file_name").isin(names))
              .join(delivered, "file_name", "inner")
              .select("batch_id", "file_name", "line_no", "line", "landed_at"))
