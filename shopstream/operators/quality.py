@@ -162,27 +162,71 @@ def _count_row(check: str, table: str, column: str | None, df: DataFrame) -> Dat
         F.lit(column).cast("string").alias("column_name"), "failures")
 
 
+def _rows(agg: DataFrame, items: list[tuple[str, str, str | None, str]]) -> DataFrame:
+    """Unpivot a one-row aggregate into (check_name, table_name, column_name,
+    failures) rows; ``items`` names the aggregate column of each check."""
+    def lit(v):
+        return "CAST(NULL AS STRING)" if v is None else f"'{v}'"
+    pairs = ", ".join(f"{lit(c)}, {lit(t)}, {lit(col)}, CAST(`{a}` AS BIGINT)"
+                      for c, t, col, a in items)
+    return agg.select(F.expr(
+        f"stack({len(items)}, {pairs}) as (check_name, table_name, column_name, failures)"))
+
+
+def raw_event_checks(raw: DataFrame, products: DataFrame) -> DataFrame:
+    """The event-table checks in two passes over ``raw_events``.
+
+    One aggregate gives the NULL counts, the number of unexpected event types
+    and the cart-amount violations; one broadcast join with the catalog gives
+    the unknown-product rows and the mismatching category groups. The same
+    figures as ``check_not_null``, ``check_accepted_values``,
+    ``check_cart_amounts``, ``check_relationship`` and ``check_category_match``.
+    """
+    null_cols = dict(NOT_NULL)["raw_events"]
+    bad_cart = (F.col("event_type").isin(*CART_EVENT_TYPES)
+                & (F.col("price").isNull() | F.col("quantity").isNull()
+                   | (F.col("price") < 0) | (F.col("quantity") <= 0)))
+    bad_type = F.col("event_type").isNotNull() & ~F.col("event_type").isin(*EVENT_TYPES)
+    scan = raw.agg(
+        *[F.count_if(F.col(c).isNull()).alias(f"null_{c}") for c in null_cols],
+        F.count_distinct(F.when(bad_type, F.col("event_type"))).alias("accepted"),
+        F.count_if(bad_cart).alias("cart"))
+    catalog = small_side(products.select(
+        "product_id", F.col("product_category").alias("_catalog_category"),
+        F.lit(True).alias("_listed")))
+    joined = raw.select("product_id", "product_category").join(catalog, "product_id", "left")
+    mismatch = F.col("_listed") & ~F.col("product_category").eqNullSafe(F.col("_catalog_category"))
+    pairs = joined.agg(
+        F.count_if(F.col("product_id").isNotNull() & F.col("_listed").isNull()).alias("relationship"),
+        F.count_distinct(F.when(mismatch, F.struct("product_id", "product_category",
+                                                   "_catalog_category"))).alias("category"))
+    return _rows(scan, [("not_null", "raw_events", c, f"null_{c}") for c in null_cols]
+                 + [("accepted_values", "raw_events", "event_type", "accepted"),
+                    ("cart_amounts", "raw_events", None, "cart")]).unionByName(
+        _rows(pairs, [("relationship", "raw_events", "product_id", "relationship"),
+                      ("category_match", "raw_events", None, "category")]))
+
+
 def quality_report(tables: dict[str, DataFrame]) -> DataFrame:
     """The 31 checks: (check_name, table_name, column_name, failures).
 
     ``tables`` holds raw_events, quarantined_events, pipeline_runs, products
-    and the three marts.
+    and the three marts. The event table, by far the largest, is read in
+    three passes (see ``raw_event_checks``, plus the uniqueness check).
     """
     raw, products = tables["raw_events"], tables["products"]
-    not_null = check_not_null(tables).select(
-        F.lit("not_null").alias("check_name"), "table_name", "column_name",
-        F.col("null_rows").alias("failures"))
-    parts = [not_null]
+    parts = [raw_event_checks(raw, products)]
+    for t, cols in NOT_NULL:
+        if t == "raw_events":
+            continue
+        parts.append(null_counts(t, tables[t], cols).select(
+            F.lit("not_null").alias("check_name"), "table_name", "column_name",
+            F.col("null_rows").alias("failures")))
     for t, c in UNIQUE:
         parts.append(_count_row("unique", t, c, repeated_values(t, tables[t], c)))
-    for t, c, vals in ACCEPTED:
-        parts.append(_count_row("accepted_values", t, c,
-                                unexpected_values(t, tables[t], c, vals)))
-    parts.append(_count_row("relationship", "raw_events", "product_id",
-                            check_relationship(raw, products)))
-    parts.append(_count_row("cart_amounts", "raw_events", None, check_cart_amounts(raw)))
-    parts.append(_count_row("category_match", "raw_events", None,
-                            check_category_match(raw, products)))
+    parts.append(_count_row("accepted_values", "products", "product_category",
+                            unexpected_values("products", products, "product_category",
+                                              PRODUCT_CATEGORIES)))
     parts.append(_count_row("grain", "product_daily", None, check_grain(tables["product_daily"])))
     out = parts[0]
     for p in parts[1:]:

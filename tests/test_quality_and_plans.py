@@ -99,3 +99,30 @@ def test_catalog_join_is_broadcast_and_filters_reach_the_scan(spark, workdir):
     schemas = re.findall(r"ReadSchema: struct<([^>]*)>", plan)
     read = {tuple(sorted(f.split(":")[0] for f in s.split(","))) for s in schemas}
     assert ("event_type", "price", "product_id", "quantity", "timestamp") in read
+
+
+def test_fused_gate_equals_individual_checks(spark):
+    from compare import data_dir
+
+    from shopstream.analyses import _gate_tables
+    tables = _gate_tables(Warehouse(spark, data_dir("odd")))
+    raw, products = tables["raw_events"], tables["products"]
+    report = {(r.check_name, r.table_name, r.column_name): r.failures
+              for r in quality.quality_report(tables).collect()}
+    assert len(report) == 31
+    for r in quality.check_not_null(tables).collect():
+        assert report[("not_null", r.table_name, r.column_name)] == r.null_rows
+    unique = quality.check_unique(tables).collect()
+    for t, c in quality.UNIQUE:
+        assert report[("unique", t, c)] == sum(1 for r in unique if r.table_name == t)
+    accepted = quality.check_accepted_values(raw, products).collect()
+    for t, c, _ in quality.ACCEPTED:
+        assert report[("accepted_values", t, c)] == sum(1 for r in accepted if r.table_name == t)
+    assert report[("relationship", "raw_events", "product_id")] == \
+        quality.check_relationship(raw, products).count()
+    assert report[("cart_amounts", "raw_events", None)] == quality.check_cart_amounts(raw).count()
+    assert report[("category_match", "raw_events", None)] == \
+        quality.check_category_match(raw, products).count()
+    assert report[("grain", "product_daily", None)] == \
+        quality.check_grain(tables["product_daily"]).count()
+    assert sum(1 for v in report.values() if v > 0) >= 8
