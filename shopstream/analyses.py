@@ -2,8 +2,11 @@
 
 ``root`` is a warehouse folder holding ``<table>.parquet`` tables (events,
 logs, catalog, and the landing zone's ``landing_lines`` / ``landing_files``
-records). Nothing here writes: marts that an analysis needs are computed
-from the loaded events on the fly, exactly as a rebuild would write them.
+records). Nothing here writes. Dashboard reads use the warehouse's published
+daily marts when it has them (small, pre-aggregated tables re-summed on
+read); a warehouse without them gets the marts computed from its loaded
+events, exactly as a rebuild would write them. The catalog is the
+``products`` source table, or the published copy when there is no source.
 """
 
 from __future__ import annotations
@@ -109,33 +112,44 @@ def batch_audit_status(spark: SparkSession, root: str) -> DataFrame:
 
 def daily_revenue(spark: SparkSession, root: str) -> DataFrame:
     """The daily revenue mart as a rebuild would write it, ordered by date."""
-    return _daily_revenue(_wh(spark, root)).orderBy("event_date")
+    return marts.daily_revenue(_wh(spark, root).read("raw_events")).orderBy("event_date")
 
 
 def funnel_conversion(spark: SparkSession, root: str) -> DataFrame:
     """The daily session funnel mart as a rebuild would write it."""
-    return _funnel(_wh(spark, root)).orderBy("session_date")
+    return marts.funnel_conversion(_wh(spark, root).read("raw_events")).orderBy("session_date")
 
 
 def product_daily(spark: SparkSession, root: str) -> DataFrame:
     """The daily product mart as a rebuild would write it."""
-    return _product_daily(_wh(spark, root))
+    wh = _wh(spark, root)
+    return marts.product_daily(wh.read("raw_events"), _catalog(wh))
 
 
 def session_flags(spark: SparkSession, root: str) -> DataFrame:
     return marts.session_flags(_wh(spark, root).read("raw_events"))
 
 
+def _catalog(wh: Warehouse) -> DataFrame:
+    return wh.read("products") if wh.has("products") else wh.read("catalog_snapshot")
+
+
 def _daily_revenue(wh: Warehouse) -> DataFrame:
+    if wh.has("daily_revenue"):
+        return wh.read("daily_revenue")
     return marts.daily_revenue(wh.read("raw_events"))
 
 
 def _funnel(wh: Warehouse) -> DataFrame:
+    if wh.has("funnel_conversion"):
+        return wh.read("funnel_conversion")
     return marts.funnel_conversion(wh.read("raw_events"))
 
 
 def _product_daily(wh: Warehouse) -> DataFrame:
-    return marts.product_daily(wh.read("raw_events"), wh.read("products"))
+    if wh.has("product_daily"):
+        return wh.read("product_daily")
+    return marts.product_daily(wh.read("raw_events"), _catalog(wh))
 
 
 # Dashboard reads -----------------------------------------------------------
@@ -209,7 +223,7 @@ def sessions_crossing_midnight(spark: SparkSession, root: str) -> DataFrame:
 
 def revenue_gap(spark: SparkSession, root: str) -> DataFrame:
     wh = _wh(spark, root)
-    return diagnostics.revenue_gap(wh.read("raw_events"), wh.read("products"))
+    return diagnostics.revenue_gap(wh.read("raw_events"), _catalog(wh))
 
 
 def preview_report(spark: SparkSession, root: str) -> DataFrame:
@@ -253,14 +267,14 @@ def print_preview(report: DataFrame) -> str:
 # Data quality ----------------------------------------------------------------
 
 def _gate_tables(wh: Warehouse) -> dict[str, DataFrame]:
-    raw, products = wh.read("raw_events"), wh.read("products")
+    raw, products = wh.read("raw_events"), _catalog(wh)
     return {
         "raw_events": raw, "products": products,
         "quarantined_events": wh.read("quarantined_events"),
         "pipeline_runs": wh.read("pipeline_runs"),
-        "daily_revenue": marts.daily_revenue(raw),
-        "funnel_conversion": marts.funnel_conversion(raw),
-        "product_daily": marts.product_daily(raw, products),
+        "daily_revenue": _daily_revenue(wh),
+        "funnel_conversion": _funnel(wh),
+        "product_daily": _product_daily(wh),
     }
 
 
@@ -274,12 +288,12 @@ def check_unique(spark: SparkSession, root: str) -> DataFrame:
 
 def check_accepted_values(spark: SparkSession, root: str) -> DataFrame:
     wh = _wh(spark, root)
-    return quality.check_accepted_values(wh.read("raw_events"), wh.read("products"))
+    return quality.check_accepted_values(wh.read("raw_events"), _catalog(wh))
 
 
 def check_relationship(spark: SparkSession, root: str) -> DataFrame:
     wh = _wh(spark, root)
-    return quality.check_relationship(wh.read("raw_events"), wh.read("products"))
+    return quality.check_relationship(wh.read("raw_events"), _catalog(wh))
 
 
 def check_cart_amounts(spark: SparkSession, root: str) -> DataFrame:
@@ -288,7 +302,7 @@ def check_cart_amounts(spark: SparkSession, root: str) -> DataFrame:
 
 def check_category_match(spark: SparkSession, root: str) -> DataFrame:
     wh = _wh(spark, root)
-    return quality.check_category_match(wh.read("raw_events"), wh.read("products"))
+    return quality.check_category_match(wh.read("raw_events"), _catalog(wh))
 
 
 def check_grain(spark: SparkSession, root: str) -> DataFrame:

@@ -43,12 +43,17 @@ def compute_marts(raw_events: DataFrame, catalog: DataFrame) -> dict[str, DataFr
 def build_marts(warehouse: Warehouse, catalog_source: DataFrame | None = None) -> DataFrame:
     """Publish the catalog, expose staging views and replace the three marts.
 
-    ``catalog_source`` defaults to the warehouse's ``products`` table.
+    ``catalog_source`` defaults to the warehouse's ``products`` table; with
+    neither, the catalog published earlier is kept as it is.
     Returns ``(mart, row_count)`` for each mart written.
     """
     spark = warehouse.spark
-    source = catalog_source if catalog_source is not None else warehouse.read("products")
-    catalog = load_products(warehouse, source)
+    if catalog_source is not None:
+        catalog = load_products(warehouse, catalog_source)
+    elif warehouse.has("products"):
+        catalog = load_products(warehouse, warehouse.read("products"))
+    else:
+        catalog = warehouse.read("catalog_snapshot")
     register_staging_views(warehouse)
     raw = warehouse.read("raw_events")
     counts = []

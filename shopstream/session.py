@@ -31,11 +31,14 @@ def configure(spark: SparkSession) -> SparkSession:
 
 def build_session(master: str | None = None, app_name: str = "shopstream",
                   shuffle_partitions: int | None = None,
-                  checkpoint_dir: str | None = None) -> SparkSession:
+                  checkpoint_dir: str | None = None,
+                  driver_memory: str | None = None) -> SparkSession:
     """Create (or reuse) a session with the engine's settings.
 
     ``checkpoint_dir`` is only applied when the cluster does not already name
     one in ``spark.checkpoint.dir``; on a cluster that folder is shared storage.
+    ``driver_memory`` only takes effect when this call starts the JVM (local
+    mode runs every task inside the driver).
     """
     builder = (SparkSession.builder.appName(app_name).config("spark.ui.enabled", "false")
                .config("spark.ui.showConsoleProgress", "false"))
@@ -43,6 +46,8 @@ def build_session(master: str | None = None, app_name: str = "shopstream",
         builder = builder.master(master)
     if shuffle_partitions:
         builder = builder.config("spark.sql.shuffle.partitions", str(shuffle_partitions))
+    if driver_memory:
+        builder = builder.config("spark.driver.memory", driver_memory)
     for key, value in SESSION_CONFIG.items():
         builder = builder.config(key, value)
     spark = builder.getOrCreate()

@@ -42,12 +42,15 @@ def stream_token(checkpoint: str) -> str:
     return hashlib.sha1(checkpoint.encode()).hexdigest()[:10]
 
 
-def ingest_listed_files(warehouse: Warehouse, listed: DataFrame, lines_source: DataFrame,
+def ingest_listed_files(warehouse: Warehouse, listed: DataFrame,
+                        lines_source: DataFrame | Callable[[list[str]], DataFrame],
                         load_id: str, maintainers: tuple[MartMaintainer, ...] = ()) -> None:
     """Audited ingest of the files in ``listed``, one audit row per file.
 
-    ``lines_source`` holds landed lines for (at least) those files; only the
-    listed files' lines are taken, joined to their delivery time.
+    ``lines_source`` holds landed lines for (at least) those files, or is a
+    function from a list of file names to their lines (such as reading them
+    from the landing folder); only the listed files' lines are taken, joined
+    to their delivery time.
     """
     files = listed.select("file_name", "batch_id", "landed_at").dropDuplicates(["file_name"])
     # A micro-batch lists at most ``maxFilesPerTrigger`` files: their names
@@ -55,8 +58,9 @@ def ingest_listed_files(warehouse: Warehouse, listed: DataFrame, lines_source: D
     # their listing rows are safe to broadcast.
     names = [r.file_name for r in files.select("file_name").collect()]
     delivered = F.broadcast(files.select("file_name", "landed_at"))
-    lines = (lines_source.where(F.col("file_name").isin(names))
-             .join(delivered, "file_name", "inner")
+    source = lines_source(names) if callable(lines_source) else \
+        lines_source.where(F.col("file_name").isin(names))
+    lines = (source.join(delivered, "file_name", "inner")
              .select("batch_id", "file_name", "line_no", "line", "landed_at"))
     units = files.select("file_name", "batch_id", F.col("file_name").alias("source_file"))
     result = load_lines(warehouse, lines, units, key="file_name", order=DELIVERY_ORDER,
