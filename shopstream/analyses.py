@@ -152,6 +152,31 @@ def _product_daily(wh: Warehouse) -> DataFrame:
     return marts.product_daily(wh.read("raw_events"), _catalog(wh))
 
 
+def stg_events(spark: SparkSession, root: str) -> DataFrame:
+    """Staging view of the loaded events: ``timestamp`` named ``event_at``."""
+    return marts.stg_events(_wh(spark, root).read("raw_events"))
+
+
+def stg_quarantined_events(spark: SparkSession, root: str) -> DataFrame:
+    """Staging view of the rejects with their reasons."""
+    return _wh(spark, root).read("quarantined_events")
+
+
+def purchases(spark: SparkSession, root: str) -> DataFrame:
+    """Loaded events whose type is exactly ``purchase``."""
+    return marts.purchases(_wh(spark, root).read("raw_events"))
+
+
+def enrich_category(spark: SparkSession, root: str) -> DataFrame:
+    """Purchases with the catalog's category (unknown products dropped; a
+    product listed twice matches each listing)."""
+    from shopstream.operators.joins import with_dimension
+    wh = _wh(spark, root)
+    catalog = _catalog(wh).select("product_id",
+                                  F.col("product_category").alias("catalog_category"))
+    return with_dimension(marts.purchases(wh.read("raw_events")), catalog, "product_id")
+
+
 # Dashboard reads -----------------------------------------------------------
 
 def revenue_window(spark: SparkSession, root: str, days: int = 14) -> DataFrame:

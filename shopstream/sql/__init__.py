@@ -23,7 +23,8 @@ PLAIN = ("run_reject_rates", "recent_runs", "reject_rate_alert", "warehouse_prof
          "events_by_type", "top_categories", "list_batches", "batch_audit_status",
          "quarantine_by_reason", "sessions_crossing_midnight", "approx_daily_buyers",
          "approx_warehouse_profile", "check_accepted_values", "check_relationship",
-         "check_cart_amounts", "check_category_match", "dimension_drift", "load_products")
+         "check_cart_amounts", "check_category_match", "dimension_drift", "load_products",
+         "stg_events", "stg_quarantined_events", "purchases", "enrich_category")
 
 
 def _text(name: str) -> str:
