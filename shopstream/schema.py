@@ -117,6 +117,19 @@ SESSION_FLAGS = T.StructType([
     T.StructField("has_purchase", T.IntegerType()),
 ])
 
+# Streaming revenue state: exact per-date partial sums of each load, and the
+# distinct (date, buyer) pairs each load saw.
+REVENUE_PARTS = T.StructType([
+    T.StructField("event_date", T.DateType()),
+    T.StructField("num_purchases", T.LongType()),
+    T.StructField("gross", T.DecimalType(38, 8)),
+])
+
+BUYER_DAYS = T.StructType([
+    T.StructField("event_date", T.DateType()),
+    T.StructField("user_id", T.StringType()),
+])
+
 # Every table the warehouse knows, by name.
 TABLES = {
     "landing_lines": LANDING_LINES,
@@ -130,4 +143,6 @@ TABLES = {
     "funnel_conversion": FUNNEL_CONVERSION,
     "product_daily": PRODUCT_DAILY,
     "session_flags": SESSION_FLAGS,
+    "revenue_parts": REVENUE_PARTS,
+    "buyer_days": BUYER_DAYS,
 }

@@ -3,10 +3,16 @@
 After each micro-batch's load, only what the newly loaded events can change
 is recomputed:
 
-* revenue: the event dates of the new purchases. Their rows are rebuilt from
-  all loaded purchases of those dates (a date filter pushed into the event
-  scan) and swapped into the mart; other dates are untouched. A purchase
-  landing weeks late updates its own date, and no date is ever final.
+* revenue: each load records, in two small state tables written under its
+  own load id, the exact per-date purchase count and money sum of its new
+  purchases and the distinct (date, buyer) pairs it saw. The mart rows of
+  the dates it touched are rebuilt from those tables alone (sums of the
+  partials; distinct buyers over the pairs, read through a date-range
+  filter that skips row groups of other dates because pairs are stored
+  sorted by date) and swapped into the mart. The event table is never
+  rescanned. A purchase landing weeks late updates its own date, and no date
+  is ever final. Re-running a load rewrites its own partials, so a replayed
+  micro-batch changes nothing.
 * funnel: a per-session state table (start date and stage flags) is merged
   with the new events. The merge is ``min`` of dates and ``max`` of flags, so
   applying the same events twice (a replayed micro-batch) changes nothing.
@@ -23,6 +29,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from shopstream.functions.money import exact_money
 from shopstream.operators import marts
 from shopstream.operators.joins import small_side
 from shopstream.session import ensure_checkpoint_dir
@@ -43,9 +50,25 @@ def _swap(warehouse: Warehouse, name: str, kept: DataFrame, fresh: DataFrame) ->
     warehouse.replace(name, merged)
 
 
+def _record_revenue(warehouse: Warehouse, purchases: DataFrame, load_id: str) -> None:
+    day = F.to_date("timestamp").alias("event_date")
+    parts = purchases.groupBy(day).agg(
+        F.count(F.lit(1)).alias("num_purchases"),
+        F.sum(exact_money("price", "quantity")).cast("decimal(38,8)").alias("gross"))
+    warehouse.append("revenue_parts", parts, load_id)
+    pairs = purchases.where(F.col("user_id").isNotNull()).select(day, "user_id").distinct()
+    warehouse.append("buyer_days", pairs, load_id, sort_by=("event_date",))
+
+
 def init_marts(warehouse: Warehouse) -> None:
-    """Build revenue, session state and funnel from all events once."""
+    """Build revenue, session state and funnel from all events, once.
+
+    Does nothing when the state already exists (a restarted stream keeps it).
+    """
+    if warehouse.has("revenue_parts") or warehouse.has("session_flags"):
+        return
     raw = warehouse.read("raw_events")
+    _record_revenue(warehouse, marts.purchases(raw), "init")
     warehouse.replace("daily_revenue", marts.daily_revenue(raw))
     warehouse.replace("session_flags", marts.session_flags(raw))
     warehouse.replace("funnel_conversion",
@@ -53,15 +76,33 @@ def init_marts(warehouse: Warehouse) -> None:
 
 
 def update_daily_revenue(warehouse: Warehouse, load_id: str) -> None:
-    """Recompute the revenue rows of the dates this load added purchases to."""
-    new = marts.purchases(_loaded_by(warehouse, load_id))
-    dates = new.select(F.to_date("timestamp").alias("event_date")).distinct()
+    """Rebuild the revenue rows of the dates this load added purchases to."""
+    _record_revenue(warehouse, marts.purchases(_loaded_by(warehouse, load_id)), load_id)
+    mine = warehouse.read("revenue_parts").where(
+        F.col("_metadata.file_path").contains(f"/load_id={load_id}/"))
+    dates = materialize(mine.select("event_date").distinct(), "revenue-dates")
+    low, high = dates.agg(F.min("event_date"), F.max("event_date")).first()
     affected = small_side(dates)
-    raw = warehouse.read("raw_events").withColumn("_d", F.to_date("timestamp"))
-    touched = raw.join(affected, raw["_d"].eqNullSafe(affected["event_date"]), "left_semi")
-    fresh = marts.daily_revenue(touched.drop("_d"))
+
+    def on(df: DataFrame):
+        return df["event_date"].eqNullSafe(affected["event_date"])
+
+    parts = warehouse.read("revenue_parts")
+    sums = parts.join(affected, on(parts), "left_semi").groupBy("event_date").agg(
+        F.sum("num_purchases").cast("long").alias("num_purchases"),
+        F.sum("gross").cast("double").alias("gross_revenue"))
+    pairs = warehouse.read("buyer_days")
+    if low is not None:
+        in_range = F.col("event_date").between(low, high) | F.col("event_date").isNull()
+        pairs = pairs.where(in_range)
+    buyers = (pairs.join(affected, on(pairs), "left_semi").groupBy("event_date")
+              .agg(F.count_distinct("user_id").alias("num_purchasing_users")))
+    fresh = sums.join(buyers, sums["event_date"].eqNullSafe(buyers["event_date"]), "left").select(
+        sums["event_date"], "num_purchases",
+        F.coalesce("num_purchasing_users", F.lit(0)).cast("long").alias("num_purchasing_users"),
+        "gross_revenue")
     mart = warehouse.read("daily_revenue")
-    kept = mart.join(affected, mart["event_date"].eqNullSafe(affected["event_date"]), "left_anti")
+    kept = mart.join(affected, on(mart), "left_anti")
     _swap(warehouse, "daily_revenue", kept, fresh)
 
 
