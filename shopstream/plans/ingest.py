@@ -28,7 +28,7 @@ from shopstream.operators.loading import audit_counts, batch_sources
 from shopstream.operators.validation import checked_lines
 from shopstream.session import ensure_checkpoint_dir
 from shopstream.sources.landing import Landing
-from shopstream.sources.staging import materialize
+from shopstream.sources.staging import materialize, remove_stages
 from shopstream.sources.warehouse import Warehouse, new_load_token, utc_now
 
 ARRIVAL_ORDER = ("batch_id", "file_name", "line_no")
@@ -104,11 +104,13 @@ def load_lines(warehouse: Warehouse, lines: DataFrame, units: DataFrame,
     ensure_checkpoint_dir(spark)
     load_id = load_id or new_load_token()
     as_of = as_of or utc_now()
-    checked = materialize(classify(lines, order), "classified")
+    stages: list[str] = []
+    checked = materialize(classify(lines, order), "classified", stages)
     valid_count = checked.where(F.col("error").isNull()).count()
     history = warehouse.read("raw_events", exclude_load=load_id)
     new = materialize(new_events(checked, history, order,
-                                 small_candidates=valid_count <= BROADCAST_ID_LIMIT), "new-events")
+                                 small_candidates=valid_count <= BROADCAST_ID_LIMIT),
+                      "new-events", stages)
 
     stamp = ts_literal(as_of)
     warehouse.append("raw_events", new.withColumnRenamed("event_at", "timestamp"), load_id)
@@ -117,7 +119,9 @@ def load_lines(warehouse: Warehouse, lines: DataFrame, units: DataFrame,
         stamp.alias("quarantined_at"))
     warehouse.append("quarantined_events", rejects, load_id)
 
-    counts = audit_counts(units, checked, new, key=key)
+    # The counts are one row per unit; pinning them lets the large stages go.
+    counts = materialize(audit_counts(units, checked, new, key=key), "counts")
+    remove_stages(spark, stages)
     return LoadResult(counts=counts, load_id=load_id, as_of=as_of)
 
 
@@ -134,8 +138,8 @@ def ingest_batch(warehouse: Warehouse, landing: Landing, batch_id: str,
     with _lock(warehouse, hold_lock, "ingest"):
         result = load_lines(warehouse, lines, units)
         # Pin the counts while the frames they derive from are current.
-        return materialize(result.counts.select(
-            "batch_id", "events_read", "events_loaded", "duplicates", "rejected"), "counts")
+        return result.counts.select(
+            "batch_id", "events_read", "events_loaded", "duplicates", "rejected")
 
 
 def write_audit(warehouse: Warehouse, result: LoadResult) -> DataFrame:

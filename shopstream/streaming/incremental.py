@@ -33,7 +33,7 @@ from shopstream.functions.money import exact_money
 from shopstream.operators import marts
 from shopstream.operators.joins import small_side
 from shopstream.session import ensure_checkpoint_dir
-from shopstream.sources.staging import materialize
+from shopstream.sources.staging import materialize, remove_stages
 from shopstream.sources.warehouse import Warehouse
 
 
@@ -46,8 +46,10 @@ def _swap(warehouse: Warehouse, name: str, kept: DataFrame, fresh: DataFrame) ->
     """Replace mart ``name`` by ``kept`` plus ``fresh``, cutting lineage first
     because the new content is derived from the table being replaced."""
     ensure_checkpoint_dir(warehouse.spark)
-    merged = materialize(kept.unionByName(fresh), f"mart-{name}")
+    stages: list[str] = []
+    merged = materialize(kept.unionByName(fresh), f"mart-{name}", stages)
     warehouse.replace(name, merged)
+    remove_stages(warehouse.spark, stages)
 
 
 def _record_revenue(warehouse: Warehouse, purchases: DataFrame, load_id: str) -> None:
@@ -80,7 +82,8 @@ def update_daily_revenue(warehouse: Warehouse, load_id: str) -> None:
     _record_revenue(warehouse, marts.purchases(_loaded_by(warehouse, load_id)), load_id)
     mine = warehouse.read("revenue_parts").where(
         F.col("_metadata.file_path").contains(f"/load_id={load_id}/"))
-    dates = materialize(mine.select("event_date").distinct(), "revenue-dates")
+    stages: list[str] = []
+    dates = materialize(mine.select("event_date").distinct(), "revenue-dates", stages)
     low, high = dates.agg(F.min("event_date"), F.max("event_date")).first()
     affected = small_side(dates)
 
@@ -104,6 +107,7 @@ def update_daily_revenue(warehouse: Warehouse, load_id: str) -> None:
     mart = warehouse.read("daily_revenue")
     kept = mart.join(affected, on(mart), "left_anti")
     _swap(warehouse, "daily_revenue", kept, fresh)
+    remove_stages(warehouse.spark, stages)
 
 
 def update_funnel(warehouse: Warehouse, load_id: str) -> None:
@@ -118,10 +122,11 @@ def update_funnel(warehouse: Warehouse, load_id: str) -> None:
                    F.max("has_add_to_cart").alias("has_add_to_cart"),
                    F.max("has_purchase").alias("has_purchase")))
     ensure_checkpoint_dir(warehouse.spark)
-    merged = materialize(merged, "sessions")
+    stages: list[str] = []
+    merged = materialize(merged, "sessions", stages)
     dates = (before.select("session_date").unionByName(merged.select("session_date"))
              .distinct())
-    dates = materialize(dates, "session-dates")
+    dates = materialize(dates, "session-dates", stages)
 
     untouched = state.join(ids, state["session_id"].eqNullSafe(ids["session_id"]), "left_anti")
     _swap(warehouse, "session_flags", untouched, merged)
@@ -135,3 +140,4 @@ def update_funnel(warehouse: Warehouse, load_id: str) -> None:
     kept = mart.join(affected, mart["session_date"].eqNullSafe(affected["session_date"]),
                      "left_anti")
     _swap(warehouse, "funnel_conversion", kept, fresh)
+    remove_stages(warehouse.spark, stages)
