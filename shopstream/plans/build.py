@@ -17,10 +17,12 @@ from shopstream.sources.landing import Landing
 from shopstream.sources.staging import materialize
 from shopstream.sources.warehouse import Warehouse
 
+# Order of rows within each written mart file: by date, and the product mart
+# then by revenue, highest first.
 MART_ORDER = {
-    "daily_revenue": ("event_date",),
-    "funnel_conversion": ("session_date",),
-    "product_daily": ("event_date", "product_id"),
+    "daily_revenue": (F.col("event_date"),),
+    "funnel_conversion": (F.col("session_date"),),
+    "product_daily": (F.col("event_date"), F.col("gross_revenue").desc_nulls_last()),
 }
 
 
@@ -123,6 +125,24 @@ def latest_batch(landing: Landing) -> str | None:
     return landing.files.agg(F.max("batch_id")).first()[0]
 
 
+def land_and_load(warehouse: Warehouse, landing_root: str, events: DataFrame,
+                  batch_id: str | None = None, catalog_source: DataFrame | None = None,
+                  enforce: bool = False) -> DataFrame:
+    """Land ``events`` as a new batch, ingest it with audit, rebuild, gate.
+
+    Stops at the first failing step; returns the gate's report.
+    """
+    from shopstream.sources.jsonl import default_batch_id, land_batch
+    from shopstream.sources.landing import list_landing_files, read_landing_folder
+    spark = warehouse.spark
+    batch_id = batch_id or default_batch_id()
+    land_batch(events, landing_root, batch_id)
+    files = list_landing_files(spark, landing_root).where(F.col("batch_id") == batch_id)
+    names = [r.file_name for r in files.select("file_name").collect()]
+    landing = Landing(read_landing_folder(spark, landing_root, names=names), files)
+    return run_daily_load(warehouse, landing, batch_id, catalog_source, enforce)
+
+
 def run_daily_load(warehouse: Warehouse, landing: Landing, batch_id: str | None = None,
                    catalog_source: DataFrame | None = None, enforce: bool = False) -> DataFrame:
     """Scheduled load: audited ingest of one batch, rebuild, gate.

@@ -101,3 +101,18 @@ def test_landed_purchase_round_trip_keeps_amounts(spark, workdir):
            __import__("json").dumps(event("e8")) + "\n")
     row = read_landing(landing_from_folder(spark, root).lines).where("event_id = 'e9'").first()
     assert (row.price, row.quantity) == (0.1, 3)
+
+
+def test_land_and_load_runs_one_batch_end_to_end(spark, workdir):
+    from shopstream.plans.build import land_and_load
+    events = raw_df(spark, [
+        ("e1", "purchase", "u1", "s1", "p1", "books", 4.0, 2, dt.datetime(2026, 7, 28, 10)),
+        ("e2", "page_view", "u1", "s1", "p1", "books", None, None, dt.datetime(2026, 7, 28, 9))])
+    wh = Warehouse(spark, f"{workdir}/wh")
+    report = land_and_load(wh, f"{workdir}/landing", events, "20260728T120000",
+                           catalog_source=products_df(spark, [("p1", "books", 4.0)]))
+    assert {r.failures for r in report.collect()} == {0}
+    run = wh.read("pipeline_runs").first()
+    assert (run.batch_id, run.events_loaded, run.source_file) == \
+        ("20260728T120000", 2, "events_20260728T120000.jsonl")
+    assert wh.read("daily_revenue").first().gross_revenue == 8.0
