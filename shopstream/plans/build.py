@@ -18,14 +18,19 @@ from shopstream.sources.staging import materialize
 from shopstream.sources.warehouse import Warehouse
 
 # Order of rows within each written mart file: by date, and the product mart
-# then by revenue, highest first.
+# then by revenue, highest first ("-" marks a descending column).
 MART_ORDER = {
-    "daily_revenue": (F.col("event_date"),),
-    "funnel_conversion": (F.col("session_date"),),
-    "product_daily": (F.col("event_date"), F.col("gross_revenue").desc_nulls_last()),
+    "daily_revenue": ("event_date",),
+    "funnel_conversion": ("session_date",),
+    "product_daily": ("event_date", "-gross_revenue"),
 }
 
 
+def mart_order(name: str) -> tuple:
+    return tuple(F.col(c[1:]).desc_nulls_last() if c.startswith("-") else F.col(c)
+                 for c in MART_ORDER[name])
+
+
 def register_staging_views(warehouse: Warehouse) -> None:
     """Expose staging views: events with ``event_at``, runs with reject rates."""
     marts.stg_events(warehouse.read("raw_events")).createOrReplaceTempView("stg_events")
@@ -60,7 +65,7 @@ def build_marts(warehouse: Warehouse, catalog_source: DataFrame | None = None) -
     raw = warehouse.read("raw_events")
     counts = []
     for name, df in compute_marts(raw, catalog).items():
-        warehouse.replace(name, df, sort_by=MART_ORDER[name])
+        warehouse.replace(name, df, sort_by=mart_order(name))
         counts.append((name, warehouse.read(name).count()))
     return spark.createDataFrame(counts, "mart string, row_count long")
 
@@ -76,7 +81,7 @@ def refresh_mart(warehouse: Warehouse, name: str) -> DataFrame:
         df = marts.product_daily(raw, warehouse.read("products"))
     else:
         raise ValueError(f"unknown mart {name}")
-    warehouse.replace(name, df, sort_by=MART_ORDER[name])
+    warehouse.replace(name, df, sort_by=mart_order(name))
     return warehouse.read(name)
 
 

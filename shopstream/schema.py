@@ -130,6 +130,15 @@ BUYER_DAYS = T.StructType([
     T.StructField("user_id", T.StringType()),
 ])
 
+# Streaming funnel state: per load, the change it makes to each date's counts.
+FUNNEL_PARTS = T.StructType([
+    T.StructField("session_date", T.DateType()),
+    T.StructField("total_sessions", T.LongType()),
+    T.StructField("sessions_with_page_view", T.LongType()),
+    T.StructField("sessions_with_add_to_cart", T.LongType()),
+    T.StructField("sessions_with_purchase", T.LongType()),
+])
+
 # Every table the warehouse knows, by name.
 TABLES = {
     "landing_lines": LANDING_LINES,
@@ -145,4 +154,6 @@ TABLES = {
     "session_flags": SESSION_FLAGS,
     "revenue_parts": REVENUE_PARTS,
     "buyer_days": BUYER_DAYS,
+    "session_parts": SESSION_FLAGS,
+    "funnel_parts": FUNNEL_PARTS,
 }

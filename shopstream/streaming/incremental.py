@@ -13,15 +13,18 @@ is recomputed:
   rescanned. A purchase landing weeks late updates its own date, and no date
   is ever final. Re-running a load rewrites its own partials, so a replayed
   micro-batch changes nothing.
-* funnel: a per-session state table (start date and stage flags) is merged
-  with the new events. The merge is ``min`` of dates and ``max`` of flags, so
-  applying the same events twice (a replayed micro-batch) changes nothing.
-  A late event earlier than a session's known start moves the session to
-  the earlier date; both the old and the new date are recomputed.
-
-The state and marts are small compared with the events (one row per
-session, one per date). Before the first micro-batch they are built once
-from the whole event table.
+* funnel: each load records the session partials of its new events (first
+  date and stage flags per session). A session's state is the merge of all
+  its partials (``min`` of dates, ``max`` of flags). For the sessions a load
+  touches, their state before and after it gives the load's change to each
+  date's funnel counts (new contributions minus old ones), recorded under
+  the load's id; a date's counts are the sum of all loads' changes. A late
+  event earlier than a session's known start moves the session: it leaves
+  the later date and joins the earlier one. Nothing is rewritten in full,
+  and a replayed micro-batch rewrites only its own rows.
+
+Before the first micro-batch the state is built once from the whole event
+table, under the load id ``init``.
 """
 
 from __future__ import annotations
@@ -30,8 +33,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shopstream.functions.money import exact_money
+from shopstream.functions.rates import rounded_rate
 from shopstream.operators import marts
 from shopstream.operators.joins import small_side
+from shopstream.schema import SESSION_FLAGS
 from shopstream.session import ensure_checkpoint_dir
 from shopstream.sources.staging import materialize, remove_stages
 from shopstream.sources.warehouse import Warehouse
@@ -62,19 +67,29 @@ def _record_revenue(warehouse: Warehouse, purchases: DataFrame, load_id: str) ->
     warehouse.append("buyer_days", pairs, load_id, sort_by=("event_date",))
 
 
+def _funnel_counts(flags: DataFrame, sign: int = 1) -> DataFrame:
+    """Per session date, ``sign`` times the funnel counts of ``flags``."""
+    return flags.groupBy("session_date").agg(
+        (F.count(F.lit(1)) * sign).cast("long").alias("total_sessions"),
+        (F.sum("has_page_view") * sign).cast("long").alias("sessions_with_page_view"),
+        (F.sum("has_add_to_cart") * sign).cast("long").alias("sessions_with_add_to_cart"),
+        (F.sum("has_purchase") * sign).cast("long").alias("sessions_with_purchase"))
+
+
 def init_marts(warehouse: Warehouse) -> None:
     """Build revenue, session state and funnel from all events, once.
 
     Does nothing when the state already exists (a restarted stream keeps it).
     """
-    if warehouse.has("revenue_parts") or warehouse.has("session_flags"):
+    if warehouse.has("revenue_parts") or warehouse.has("session_parts"):
         return
     raw = warehouse.read("raw_events")
     _record_revenue(warehouse, marts.purchases(raw), "init")
     warehouse.replace("daily_revenue", marts.daily_revenue(raw))
-    warehouse.replace("session_flags", marts.session_flags(raw))
-    warehouse.replace("funnel_conversion",
-                      marts.funnel_from_sessions(warehouse.read("session_flags")))
+    warehouse.append("session_parts", marts.session_flags(raw), "init")
+    sessions = warehouse.read("session_parts")
+    warehouse.append("funnel_parts", _funnel_counts(sessions), "init")
+    warehouse.replace("funnel_conversion", marts.funnel_from_sessions(sessions))
 
 
 def update_daily_revenue(warehouse: Warehouse, load_id: str) -> None:
@@ -110,34 +125,56 @@ def update_daily_revenue(warehouse: Warehouse, load_id: str) -> None:
     remove_stages(warehouse.spark, stages)
 
 
-def update_funnel(warehouse: Warehouse, load_id: str) -> None:
-    """Merge this load's events into the session state; refresh touched dates."""
-    delta = marts.session_flags(_loaded_by(warehouse, load_id))
-    state = warehouse.read("session_flags")
-    ids = delta.select("session_id")
-    before = state.join(ids, state["session_id"].eqNullSafe(ids["session_id"]), "left_semi")
-    merged = (before.unionByName(delta).groupBy("session_id")
-              .agg(F.min("session_date").alias("session_date"),
-                   F.max("has_page_view").alias("has_page_view"),
-                   F.max("has_add_to_cart").alias("has_add_to_cart"),
-                   F.max("has_purchase").alias("has_purchase")))
-    ensure_checkpoint_dir(warehouse.spark)
-    stages: list[str] = []
-    merged = materialize(merged, "sessions", stages)
-    dates = (before.select("session_date").unionByName(merged.select("session_date"))
-             .distinct())
-    dates = materialize(dates, "session-dates", stages)
+def _merge(partials: DataFrame) -> DataFrame:
+    return partials.groupBy("session_id").agg(
+        F.min("session_date").alias("session_date"),
+        F.max("has_page_view").alias("has_page_view"),
+        F.max("has_add_to_cart").alias("has_add_to_cart"),
+        F.max("has_purchase").alias("has_purchase"))
 
-    untouched = state.join(ids, state["session_id"].eqNullSafe(ids["session_id"]), "left_anti")
-    _swap(warehouse, "session_flags", untouched, merged)
 
+def update_funnel(warehouse: Warehouse, load_id: str) -> None:
+    """Record this load's sessions and its change to the funnel counts, then
+    rebuild the funnel rows of the dates it changed."""
+    warehouse.append("session_parts", marts.session_flags(_loaded_by(warehouse, load_id)), load_id)
+    marker = f"/load_id={load_id}/"
+    parts = warehouse.read("session_parts")
+    mine = parts.where(F.col("_metadata.file_path").contains(marker))
+    stages: list[str] = []
+    ids = materialize(mine.select("session_id").distinct(), "funnel-sessions", stages)
+    touched = parts.join(ids, parts["session_id"].eqNullSafe(ids["session_id"]), "left_semi")
+    touched = materialize(touched.select(
+        *SESSION_FLAGS.fieldNames(), F.col("_metadata.file_path").contains(marker).alias("_mine")),
+        "funnel-partials", stages)
+    before = _merge(touched.where(~F.col("_mine")).drop("_mine"))
+    after = _merge(touched.drop("_mine"))
+    change = (_funnel_counts(after).unionByName(_funnel_counts(before, -1))
+              .groupBy("session_date").agg(*[
+                  F.sum(c).cast("long").alias(c) for c in
+                  ("total_sessions", "sessions_with_page_view", "sessions_with_add_to_cart",
+                   "sessions_with_purchase")]))
+    warehouse.append("funnel_parts", change, load_id)
+
+    dates = materialize(warehouse.read("funnel_parts")
+                        .where(F.col("_metadata.file_path").contains(marker))
+                        .select("session_date").distinct(), "funnel-dates", stages)
     affected = small_side(dates)
-    new_state = warehouse.read("session_flags")
-    on_dates = new_state.join(
-        affected, new_state["session_date"].eqNullSafe(affected["session_date"]), "left_semi")
-    fresh = marts.funnel_from_sessions(on_dates)
+    totals = warehouse.read("funnel_parts")
+    on_dates = totals.join(
+        affected, totals["session_date"].eqNullSafe(affected["session_date"]), "left_semi")
+    counts = on_dates.groupBy("session_date").agg(*[
+        F.sum(c).cast("long").alias(c) for c in
+        ("total_sessions", "sessions_with_page_view", "sessions_with_add_to_cart",
+         "sessions_with_purchase")]).where(F.col("total_sessions") > 0)
+    fresh = counts.select(
+        "*",
+        rounded_rate("sessions_with_add_to_cart", "sessions_with_page_view")
+        .alias("view_to_cart_rate"),
+        rounded_rate("sessions_with_purchase", "sessions_with_add_to_cart")
+        .alias("cart_to_purchase_rate"))
     mart = warehouse.read("funnel_conversion")
     kept = mart.join(affected, mart["session_date"].eqNullSafe(affected["session_date"]),
                      "left_anti")
     _swap(warehouse, "funnel_conversion", kept, fresh)
     remove_stages(warehouse.spark, stages)
+
