@@ -28,17 +28,22 @@ def _field(v: Column, key: str) -> Column:
     return F.try_variant_get(v, f"$.{key}", "variant")
 
 
+# Most partitions a spread creates: enough to keep a large cluster's cores
+# busy on one small batch without scattering it into thousands of tiny tasks.
+MAX_SPREAD = 256
+
+
 def spread(df: DataFrame) -> DataFrame:
     """Round-robin ``df`` over the cluster when it arrives in too few partitions.
 
     Parsing is CPU-bound; a landing table stored as one large row group
     would otherwise be parsed by a single task. Inputs already split at least
-    as finely as the cluster's default parallelism are left alone, so large
-    landing zones take no extra shuffle.
+    as finely as the cluster's default parallelism (capped at MAX_SPREAD) are
+    left alone, so large landing zones take no extra shuffle.
     """
     spark = df.sparkSession
     try:
-        wanted = spark.sparkContext.defaultParallelism
+        wanted = min(spark.sparkContext.defaultParallelism, MAX_SPREAD)
         have = df.rdd.getNumPartitions()
     except Exception:
         return df

@@ -140,3 +140,14 @@ def test_profile_counts(spark):
     assert (p.total_events, p.unique_users, p.unique_sessions, p.quarantined) == (2, 2, 2, 1)
     top = reports.top_categories(raw).collect()
     assert [(r.rank, r.product_category, r.events) for r in top] == [(1, "books", 2)]
+
+
+def test_preview_lists_totals_types_and_categories(spark, workdir):
+    from shopstream import analyses
+    raw = raw_df(spark, [ev("e1", "page_view", T(2026, 7, 1), user="u1", session="s1"),
+                         ev("e2", "purchase", T(2026, 7, 1), user="u2", session="s2", price=1.0,
+                            quantity=1)])
+    raw.write.parquet(f"{workdir}/raw_events.parquet")
+    text = analyses.print_preview(analyses.preview_report(spark, workdir))
+    assert "total_events: 2" in text and "quarantined: 0" in text
+    assert "purchase: 1" in text and "books: 2" in text
