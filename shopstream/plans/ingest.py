@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 from shopstream.operators.dedup import first_wins, not_yet_loaded
 from shopstream.operators.loading import audit_counts, batch_sources
 from shopstream.operators.validation import checked_lines
-from shopstream.session import ensure_checkpoint_dir
+from shopstream.session import checkpoint_root, ensure_checkpoint_dir
 from shopstream.sources.landing import Landing
 from shopstream.sources.staging import materialize, remove_stages
 from shopstream.sources.warehouse import Warehouse, new_load_token, utc_now
@@ -82,10 +82,12 @@ def dry_run_counts(lines: DataFrame, units: DataFrame, history: DataFrame,
     """The per-unit counts a load would report, computed without writing.
 
     The classified lines feed both the line counts and the dedup, so they are
-    materialised once (a reliable checkpoint) instead of parsed twice.
+    staged once (when the session names a shared checkpoint folder) instead
+    of parsed twice.
     """
-    ensure_checkpoint_dir(lines.sparkSession)
-    checked = materialize(classify(lines, order), "dry-run")
+    checked = classify(lines, order)
+    if checkpoint_root(lines.sparkSession):
+        checked = materialize(checked, "dry-run")
     return audit_counts(units, checked, new_events(checked, history, order), key=key)
 
 
