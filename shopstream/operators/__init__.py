@@ -1,0 +1 @@
+"""DataFrame operators: parse, validate, dedup, aggregate, check."""

@@ -1,0 +1 @@
+"""Jobs that load, rebuild and check the warehouse."""

@@ -1,0 +1 @@
+"""Storage: landing zone, warehouse tables, catalog files, stages."""

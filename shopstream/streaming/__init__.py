@@ -1,0 +1 @@
+"""Continuous ingest and incremental mart maintenance."""
