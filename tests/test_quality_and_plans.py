@@ -126,3 +126,19 @@ def test_fused_gate_equals_individual_checks(spark):
     assert report[("grain", "product_daily", None)] == \
         quality.check_grain(tables["product_daily"]).count()
     assert sum(1 for v in report.values() if v > 0) >= 8
+
+
+def test_history_lookup_reads_only_ids_and_batch_filter_reaches_scan(spark, workdir):
+    from conftest import event
+
+    from shopstream.plans.ingest import classify, new_events
+    raw, _ = faulty(spark)
+    raw.write.parquet(f"{workdir}/raw_events.parquet")
+    lines_df(spark, {"b1": [event("e1")], "b2": [event("e9")]}).write.parquet(
+        f"{workdir}/landing_lines.parquet")
+    wh = Warehouse(spark, workdir)
+    lines = spark.read.parquet(f"{workdir}/landing_lines.parquet").where("batch_id = 'b2'")
+    plan = plan_text(new_events(classify(lines), wh.read("raw_events")))
+    assert "EqualTo(batch_id,b2)" in plan
+    schemas = re.findall(r"ReadSchema: struct<([^>]*)>", plan)
+    assert "event_id:string" in schemas
