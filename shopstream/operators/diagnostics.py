@@ -22,7 +22,8 @@ from shopstream.operators.marts import purchases
 
 def late_arrivals(valid: DataFrame) -> DataFrame:
     """Per batch: valid lines, lines dated before the batch's day, worst lateness."""
-    batch_date = F.to_date(F.substring("batch_id", 1, 8), "yyyyMMdd")
+    # A malformed batch id gives a NULL date rather than failing the job.
+    batch_date = F.to_date(F.try_to_timestamp(F.substring("batch_id", 1, 8), F.lit("yyyyMMdd")))
     days_late = F.datediff(batch_date, F.to_date("event_at"))
     return (valid.groupBy("batch_id")
             .agg(F.count(F.lit(1)).alias("valid_lines"),
