@@ -33,11 +33,14 @@ def python_repr(text: Column) -> Column:
     """Render a string the way Python's repr() does for printable text.
 
     Single quotes unless the text holds a single quote and no double quote;
-    backslash, tab, newline and carriage return are escaped.
+    backslash, tab, newline and carriage return are escaped, and other ASCII
+    control characters are shown as ``\\xNN``.
     """
     escaped = F.regexp_replace(text, r"\\", r"\\\\")
     for char, code in (("\t", "t"), ("\n", "n"), ("\r", "r")):
         escaped = F.regexp_replace(escaped, char, "\\\\" + code)
+    for code in [*range(0x00, 0x09), 0x0B, 0x0C, *range(0x0E, 0x20), 0x7F]:
+        escaped = F.replace(escaped, F.lit(chr(code)), F.lit(f"\\x{code:02x}"))
     use_double = F.instr(text, "'") > 0
     use_double = use_double & (F.instr(text, '"') == 0)
     single = F.concat(F.lit("'"), F.regexp_replace(escaped, "'", r"\\'"), F.lit("'"))

@@ -104,3 +104,8 @@ def test_strings_are_kept_exactly(spark):
     item = event(product_category=" Küche ", user_id="Ué")
     row = read_landing(lines_df(spark, {"b1": [item]})).first()
     assert row.product_category == " Küche " and row.user_id == "Ué"
+
+
+def test_control_characters_are_shown_like_python(spark):
+    odd = "pur\x01chase\x7f"
+    assert errors(spark, [event(event_type=odd)]) == [f"unknown event_type: {odd!r}"]
