@@ -6,6 +6,7 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -24,7 +25,7 @@ def held_out(doc_id: str = "doc_id") -> Column:
 
 def bounded(batch: pa.RecordBatch, column: int, chunk_bytes: int) -> Iterator[pa.RecordBatch]:
     """Cut a batch so that each part holds at most ``chunk_bytes`` of text, or one row."""
-    sizes = np.asarray(pa.compute.binary_length(batch.column(column)).fill_null(0), dtype=np.int64)
+    sizes = np.asarray(pc.binary_length(batch.column(column)).fill_null(0), dtype=np.int64)
     start, held = 0, 0
     for row, size in enumerate(sizes.tolist()):
         if row > start and held + size > chunk_bytes:
