@@ -14,6 +14,7 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 import numpy as np
+import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -155,6 +156,17 @@ def identify(docs: DataFrame, model: LanguageModel, keep: list[str]) -> DataFram
     return map_texts(docs, lambda texts: list(predict(shared.value, texts)), _FIELDS, keep)
 
 
+def language_of(docs: DataFrame, model: LanguageModel) -> Column:
+    """The predicted language of ``docs.text`` as a column; other columns stay in the JVM."""
+    shared = docs.sparkSession.sparkContext.broadcast(model)
+
+    @F.pandas_udf("string")
+    def guess(texts: pd.Series) -> pd.Series:
+        return pd.Series(predict(shared.value, texts.tolist())[0], dtype=object)
+
+    return guess(docs["text"])
+
+
 def document_languages(spark: SparkSession, folder: str) -> DataFrame:
     """The predicted language of every document, learned from three quarters of them."""
     docs = read_table(spark, folder, "documents")

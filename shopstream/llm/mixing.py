@@ -49,8 +49,8 @@ def targets(sizes: DataFrame, weights: tuple[int, ...] = (1, 2, 3), max_epochs:
 
 
 def mix(docs: DataFrame, weights: tuple[int, ...] = (1, 2, 3), max_epochs: int = 3,
-        seed: int = 17) -> DataFrame:
-    """``doc_id``, ``source``, ``size``, ``source_size``, ``target`` and ``taken``, in words.
+        seed: int = 17, keep: tuple[str, ...] = ()) -> DataFrame:
+    """``doc_id``, ``size``, ``source_size``, ``target`` and ``taken``, in words, beside ``keep``.
 
     ``taken`` divided by ``size`` is how often the mix repeats a document. The
     choice depends on the seed and the ids only, so reruns agree. A null source
@@ -59,7 +59,7 @@ def mix(docs: DataFrame, weights: tuple[int, ...] = (1, 2, 3), max_epochs: int =
     seeded order is cut into bins, whose totals are known before their rows.
     """
     order = F.xxhash64(F.lit(seed), "doc_id")
-    rows = materialize(docs.select("doc_id", "source", word_count("text").alias("size"),
+    rows = materialize(docs.select("doc_id", *keep, "source", word_count("text").alias("size"),
                                    order.alias("place"))
                        .withColumn("bin", F.pmod("place", F.lit(BINS))), "words")
     bins = rows.groupBy("source", "bin").agg(F.sum("size").alias("bin_size"))
@@ -77,10 +77,31 @@ def mix(docs: DataFrame, weights: tuple[int, ...] = (1, 2, 3), max_epochs: int =
     before = F.col("start") + F.sum("size").over(within) - F.col("size")
     part = F.least(F.greatest(left - before, F.lit(0)), F.col("size"))
     return (rows.alias("r").join(starts.alias("s"), same)
-            .select("doc_id", "r.source", "size", "source_size", "target",
+            .select("doc_id", *keep, "size", "source_size", "target",
                     (epochs * F.col("size") + part).cast("long").alias("taken")))
 
 
+def first_words(text: Column | str, count: Column) -> Column:
+    """The text up to the end of its ``count``-th word."""
+    pattern = F.concat(F.lit(r"^(?:[\x20\x09-\x0D]*+[^\x20\x09-\x0D]++){"), count.cast("string"), F.lit("}+"))
+    return F.call_function("regexp_extract", F.col(text), pattern, F.lit(0))
+
+
+def repeat_documents(docs: DataFrame, **settings) -> DataFrame:
+    """The mix itself: a row for each time a document is taken, with its columns.
+
+    The last document taken of a source may be cut after the words still wanted.
+    """
+    whole = docs.select("doc_id", "source", "text", F.struct("*").alias("document"))
+    taken = mix(whole, keep=("document",), **settings).where(F.col("taken") > 0)
+    rounds = F.sequence(F.lit(0).cast("long"), F.ceil(F.col("taken") / F.col("size")) - 1)
+    copies = (taken.withColumn("_round", F.explode(rounds))
+              .select("document.*", F.least(F.col("taken") - F.col("_round") * F.col("size"),
+                                            F.col("size")).alias("_words"), F.col("size").alias("_size")))
+    cut = F.when(F.col("_words") < F.col("_size"), first_words("text", F.col("_words")))
+    return copies.withColumn("text", cut.otherwise(F.col("text"))).select(*docs.columns)
+
+
 def document_mix(spark: SparkSession, folder: str) -> DataFrame:
     """How many words of each document the weighted mix of all sources takes."""
     return (mix(read_table(spark, folder, "documents"))

@@ -19,7 +19,7 @@ from dataclasses import dataclass
 import numpy as np
 import pandas as pd
 import xxhash
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -189,6 +189,18 @@ def group_near_duplicates(docs: DataFrame, words: int = 3, distance: int = 3) ->
     return marked.join(groups, "bits").select("doc_id", "bits", "component_id")
 
 
+def keep_one_of_each(docs: DataFrame, words: int = 3, distance: int = 3) -> DataFrame:
+    """The documents without near duplicates: of each group, the one with the smallest id.
+
+    Of rows that repeat an id, one stays.
+    """
+    groups = group_near_duplicates(docs, words, distance)
+    first = groups.where(F.col("doc_id") == F.col("component_id")).select("doc_id")
+    one = F.row_number().over(Window.partitionBy("doc_id").orderBy("doc_id"))
+    return (docs.join(first, "doc_id", "left_semi").withColumn("_copy", one)
+            .where(F.col("_copy") == 1).select(*docs.columns))
+
+
 def document_groups(spark: SparkSession, folder: str) -> DataFrame:
     """Fingerprint and near-duplicate group of every document."""
     found = group_near_duplicates(read_table(spark, folder, "documents"))
