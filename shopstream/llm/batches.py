@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 CHUNK_BYTES = 1 << 22
+BATCH_ROWS = 1000
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -23,6 +24,15 @@ def held_out(doc_id: str = "doc_id") -> Column:
     return F.crc32(F.col(doc_id).cast("string").cast("binary")) % 4 == 2
 
 
+def limit_batches(spark: SparkSession) -> None:
+    """Send few rows at a time to Python, since each may hold a long text.
+
+    Spark's default of 10,000 rows suits numbers; with texts, a batch and its copies
+    in Python take several hundred MB. The setting stays for the session.
+    """
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", str(BATCH_ROWS))
+
+
 def bounded(batch: pa.RecordBatch, column: int, chunk_bytes: int) -> Iterator[pa.RecordBatch]:
     """Cut a batch so that each part holds at most ``chunk_bytes`` of text, or one row."""
     sizes = np.asarray(pc.binary_length(batch.column(column)).fill_null(0), dtype=np.int64)
@@ -45,6 +55,7 @@ def map_texts(df: DataFrame, compute: Callable[..., list], fields: list[T.Struct
     ``texts`` and returns a list of values or an array for each field. Only
     the named columns travel to Python, so other columns may bear any name.
     """
+    limit_batches(df.sparkSession)
     texts = texts or ["text"]
     source = df.select(*[F.col(c).alias(f"k{i}") for i, c in enumerate(keep)],
                        *[F.col(c).cast("string").alias(f"t{i}") for i, c in enumerate(texts)])

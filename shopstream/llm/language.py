@@ -11,6 +11,7 @@ and a batch of windows takes two matrix products.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -19,7 +20,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from shopstream.llm.batches import held_out, map_texts, read_table
+from shopstream.llm.batches import held_out, limit_batches, map_texts, read_table
 
 UNDETERMINED = "und"
 
@@ -111,24 +112,33 @@ def predict(model: LanguageModel, texts: list[str | None]) -> tuple[list[str], n
     score = np.zeros(len(texts))
     if not model.languages:
         return names.tolist(), score
-    todo = np.flatnonzero(has_letter)
-    data = [prepare(texts[i]) for i in todo]
-    total = np.zeros((len(todo), len(model.languages)))
-    windows = np.array([-(-(len(d) + max(ORDERS)) // WINDOW_BYTES) for d in data], dtype=np.int64)
-    first = 0
-    while first < len(todo):  # about 256 windows at a time
-        last = first + max(1, int(np.searchsorted(np.cumsum(windows[first:]), 256, side="right")))
-        rows, owner = presence(data[first:last])
-        near = kernel(rows, model.landmarks)
-        np.add.at(total, first + owner, (near @ model.weights) * np.sqrt(rows.sum(axis=1))[:, None])
-        first = last
-    best = total.argmax(axis=1)
-    positive = np.maximum(total, 0)
-    names[todo] = np.array(model.languages, dtype=object)[best]
-    score[todo] = positive.max(axis=1) / np.maximum(positive.sum(axis=1), 1e-12)
+    for block in _blocks(np.flatnonzero(has_letter), texts):
+        rows, owner = presence([data for _, data in block])
+        scores = (kernel(rows, model.landmarks) @ model.weights) * np.sqrt(rows.sum(axis=1))[:, None]
+        total = np.zeros((len(block), len(model.languages)))
+        np.add.at(total, owner, scores)  # a text's windows count by what they hold
+        at = [i for i, _ in block]
+        positive = np.maximum(total, 0)
+        names[at] = np.array(model.languages, dtype=object)[total.argmax(axis=1)]
+        score[at] = positive.max(axis=1) / np.maximum(positive.sum(axis=1), 1e-12)
     return names.tolist(), np.clip(score, 0, 1)
 
 
+def _blocks(places: np.ndarray, texts: list[str | None],
+            most: int = 64 * WINDOW_BYTES) -> Iterator[list[tuple[int, bytes]]]:
+    """The prepared texts at these places, in blocks of about ``most`` bytes."""
+    block, held = [], 0
+    for i in places.tolist():
+        data = prepare(texts[i])
+        if block and held + len(data) > most:
+            yield block
+            block, held = [], 0
+        block.append((i, data))
+        held += len(data)
+    if block:
+        yield block
+
+
 def learn_languages(docs: DataFrame, usable: Column, per_language: int = 400,
                     max_chars: int = 20_000) -> LanguageModel:
     """Fit on at most ``per_language`` documents of each language.
@@ -158,6 +168,7 @@ def identify(docs: DataFrame, model: LanguageModel, keep: list[str]) -> DataFram
 
 def language_of(docs: DataFrame, model: LanguageModel) -> Column:
     """The predicted language of ``docs.text`` as a column; other columns stay in the JVM."""
+    limit_batches(docs.sparkSession)
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
     @F.pandas_udf("string")

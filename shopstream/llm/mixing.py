@@ -48,37 +48,71 @@ def targets(sizes: DataFrame, weights: tuple[int, ...] = (1, 2, 3), max_epochs:
             .select("source", "source_size", "target"))
 
 
+def _sized(docs: DataFrame, seed: int) -> DataFrame:
+    """The documents with their number of words and their place in the seeded order."""
+    return (docs.withColumn("_size", word_count("text"))
+            .withColumn("_place", F.xxhash64(F.lit(seed), "doc_id")))
+
+
+def plan(sized: DataFrame, weights: tuple[int, ...] = (1, 2, 3), max_epochs: int = 3) -> DataFrame:
+    """What to take of each source: one row a source, however many documents it has.
+
+    All documents are taken ``epochs`` times, those before ``last_place`` in the
+    seeded order once more, and the one at that place only ``last_words`` of its
+    words. No task holds a whole source: the order is cut into bins, whose totals
+    are known before their rows. ``sized`` is read twice; pass a stored table.
+    """
+    rows = sized.select("source", "_size", "_place", F.pmod("_place", F.lit(BINS)).alias("bin"))
+    bins = rows.groupBy("source", "bin").agg(F.sum("_size").alias("bin_size"))
+    goals = targets(bins.groupBy("source").agg(F.sum("bin_size").alias("source_size")),
+                    weights, max_epochs)
+    epochs = F.floor(F.col("target") / F.greatest("source_size", F.lit(1)))
+    goals = (goals.withColumn("epochs", epochs)
+             .withColumn("left", F.round(F.col("target") - epochs * F.col("source_size")).cast("long")))
+    upto = Window.partitionBy("source").orderBy("bin").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    last_bin = (bins.withColumn("start", F.sum("bin_size").over(upto) - F.col("bin_size")).alias("b")
+                .join(goals.alias("g"), F.col("b.source").eqNullSafe(F.col("g.source")))
+                .where((F.col("start") < F.col("left")) & (F.col("left") <= F.col("start") + F.col("bin_size")))
+                .select("b.source", "bin", "start", "left"))
+    within = (Window.partitionBy("source", "bin").orderBy("_place")
+              .rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    same = F.col("r.source").eqNullSafe(F.col("l.source")) & (F.col("r.bin") == F.col("l.bin"))
+    last = (rows.alias("r").join(last_bin.alias("l"), same)
+            .select("r.source", "r.bin", "_place", "_size", "left", "start")
+            .withColumn("before", F.col("start") + F.sum("_size").over(within) - F.col("_size"))
+            .where((F.col("before") < F.col("left")) & (F.col("left") <= F.col("before") + F.col("_size")))
+            .select("source", F.col("bin").alias("last_bin"), F.col("_place").alias("last_place"),
+                    (F.col("left") - F.col("before")).alias("last_words")))
+    return (goals.alias("g").join(last.alias("l"), F.col("g.source").eqNullSafe(F.col("l.source")), "left")
+            .select("g.source", "source_size", "target", "epochs", "last_bin", "last_place", "last_words"))
+
+
+def _apply(sized: DataFrame, goals: DataFrame) -> DataFrame:
+    """Add the source's goal and the words taken of each document as ``_goal`` and ``_taken``."""
+    goal = goals.select(F.struct("*").alias("_goal"))
+    bin_ = F.pmod("_place", F.lit(BINS))
+    earlier = (bin_ < F.col("_goal.last_bin")) | (
+        (bin_ == F.col("_goal.last_bin")) & (F.col("_place") < F.col("_goal.last_place")))
+    part = (F.when(earlier, F.col("_size"))
+            .when(F.col("_place") == F.col("_goal.last_place"), F.least("_size", "_goal.last_words"))
+            .otherwise(F.lit(0)))
+    return (sized.join(goal, sized["source"].eqNullSafe(F.col("_goal.source")))
+            .withColumn("_taken", (F.col("_goal.epochs") * F.col("_size") + part).cast("long")))
+
+
 def mix(docs: DataFrame, weights: tuple[int, ...] = (1, 2, 3), max_epochs: int = 3,
-        seed: int = 17, keep: tuple[str, ...] = ()) -> DataFrame:
-    """``doc_id``, ``size``, ``source_size``, ``target`` and ``taken``, in words, beside ``keep``.
+        seed: int = 17) -> DataFrame:
+    """``doc_id``, ``size``, ``source_size``, ``target`` and ``taken``, in words.
 
     ``taken`` divided by ``size`` is how often the mix repeats a document. The
     choice depends on the seed and the ids only, so reruns agree. A null source
     is a source of its own. Texts without words are never taken. Rows that
-    repeat an id are separate documents. No task holds a whole source: the
-    seeded order is cut into bins, whose totals are known before their rows.
+    repeat an id share one place in the order and are taken alike.
     """
-    order = F.xxhash64(F.lit(seed), "doc_id")
-    rows = materialize(docs.select("doc_id", *keep, "source", word_count("text").alias("size"),
-                                   order.alias("place"))
-                       .withColumn("bin", F.pmod("place", F.lit(BINS))), "words")
-    bins = rows.groupBy("source", "bin").agg(F.sum("size").alias("bin_size"))
-    goals = targets(bins.groupBy("source").agg(F.sum("bin_size").alias("source_size")),
-                    weights, max_epochs)
-    earlier = Window.partitionBy("source").orderBy("bin").rowsBetween(Window.unboundedPreceding, -1)
-    starts = (bins.withColumn("start", F.coalesce(F.sum("bin_size").over(earlier), F.lit(0)))
-              .alias("b").join(goals.alias("g"), F.col("b.source").eqNullSafe(F.col("g.source")))
-              .select("b.source", "bin", "start", "source_size", "target"))
-    within = (Window.partitionBy("r.source", "r.bin").orderBy("place", "doc_id", "size")
-              .rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    same = F.col("r.source").eqNullSafe(F.col("s.source")) & (F.col("r.bin") == F.col("s.bin"))
-    epochs = F.floor(F.col("target") / F.greatest("source_size", F.lit(1)))
-    left = F.round(F.col("target") - epochs * F.col("source_size")).cast("long")
-    before = F.col("start") + F.sum("size").over(within) - F.col("size")
-    part = F.least(F.greatest(left - before, F.lit(0)), F.col("size"))
-    return (rows.alias("r").join(starts.alias("s"), same)
-            .select("doc_id", *keep, "size", "source_size", "target",
-                    (epochs * F.col("size") + part).cast("long").alias("taken")))
+    sized = materialize(_sized(docs, seed).select("doc_id", "source", "_size", "_place"), "words")
+    return _apply(sized, plan(sized, weights, max_epochs)).select(
+        "doc_id", F.col("_size").alias("size"), "_goal.source_size", "_goal.target",
+        F.col("_taken").alias("taken"))
 
 
 def first_words(text: Column | str, count: Column) -> Column:
@@ -87,19 +121,21 @@ def first_words(text: Column | str, count: Column) -> Column:
     return F.call_function("regexp_extract", F.col(text), pattern, F.lit(0))
 
 
-def repeat_documents(docs: DataFrame, **settings) -> DataFrame:
+def repeat_documents(docs: DataFrame, weights: tuple[int, ...] = (1, 2, 3), max_epochs: int = 3,
+                     seed: int = 17) -> DataFrame:
     """The mix itself: a row for each time a document is taken, with its columns.
 
     The last document taken of a source may be cut after the words still wanted.
+    Texts are never shuffled; only the plan is joined to them.
     """
-    whole = docs.select("doc_id", "source", "text", F.struct("*").alias("document"))
-    taken = mix(whole, keep=("document",), **settings).where(F.col("taken") > 0)
-    rounds = F.sequence(F.lit(0).cast("long"), F.ceil(F.col("taken") / F.col("size")) - 1)
+    stored = materialize(_sized(docs, seed).select("source", "_size", "_place"), "words")
+    taken = _apply(_sized(docs, seed), plan(stored, weights, max_epochs)).where(F.col("_taken") > 0)
+    rounds = F.sequence(F.lit(0).cast("long"), F.ceil(F.col("_taken") / F.col("_size")) - 1)
     copies = (taken.withColumn("_round", F.explode(rounds))
-              .select("document.*", F.least(F.col("taken") - F.col("_round") * F.col("size"),
-                                            F.col("size")).alias("_words"), F.col("size").alias("_size")))
+              .withColumn("_words", F.col("_taken") - F.col("_round") * F.col("_size")))
     cut = F.when(F.col("_words") < F.col("_size"), first_words("text", F.col("_words")))
-    return copies.withColumn("text", cut.otherwise(F.col("text"))).select(*docs.columns)
+    return copies.withColumn("text", cut.otherwise(F.col("text"))).select(
+        *[copies[c] if c != "text" else F.col(c) for c in docs.columns])
 
 
 def document_mix(spark: SparkSession, folder: str) -> DataFrame:

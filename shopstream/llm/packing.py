@@ -23,12 +23,12 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shopstream.llm.batches import bounded, read_table
+from shopstream.llm.batches import bounded, limit_batches, read_table
 from shopstream.llm.tokens import word_tokenizer
 
 WINDOW = 2048
 END = 1
-BLOCK_TOKENS = 4_000_000
+BLOCK_TOKENS = 1_000_000
 
 
 def combinations(lengths: np.ndarray, window: int, third: int = 8) -> np.ndarray:
@@ -115,6 +115,7 @@ def pack(docs: DataFrame, tokenizer: str, window: int = WINDOW, end: int = END,
     schema = ("doc_id long, start long, length long, doc_tokens long, sequence_id long, "
               "offset long, ids binary")
     names = ["doc_id", "start", "length", "doc_tokens", "sequence_id", "offset", "ids"]
+    limit_batches(docs.sparkSession)
     closing = np.array([end], dtype="<u4").tobytes()
 
     def place(doc_ids: list[int], data: list[bytes], first: int) -> tuple[pa.RecordBatch, int]:

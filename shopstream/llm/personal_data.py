@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from shopstream.llm.batches import read_table
 from shopstream.llm.spans import apart, count_kind, listed, matches, replace_spans
-from shopstream.sources.staging import materialize
+from shopstream.sources.staging import materialize, remove_stages
 
 KINDS = ("email", "ip", "card", "phone")
 
@@ -83,7 +83,7 @@ def _judged(kind: str, spans: str | Column, strict: Column | None = None) -> Col
 
 def candidates(docs: DataFrame, keep: list[str]) -> DataFrame:
     """The ``keep`` columns with ``strict`` and ``loose`` spans, stored for the passes that follow."""
-    text = F.col("text")
+    text, passing = F.col("text"), []
     raw = materialize(docs.select(
         *keep,
         matches("text", EMAIL, text.contains("@")).alias("_email"),
@@ -91,7 +91,7 @@ def candidates(docs: DataFrame, keep: list[str]) -> DataFrame:
         matches("text", CARD, text.rlike(r"[0-9](?:[\x20-]?[0-9]){12}")).alias("_card"),
         matches("text", PHONE, text.contains("+")).alias("_phone"),
         matches("text", SPELLED_EMAIL, text.contains("at)") | text.contains("at]")).alias("_spelled"),
-        matches("text", LOCAL_PHONE, text.rlike(r"[0-9]{3}[\x20.-][0-9]{4}")).alias("_local")), "spans")
+        matches("text", LOCAL_PHONE, text.rlike(r"[0-9]{3}[\x20.-][0-9]{4}")).alias("_local")), "spans", passing)
     number_like = F.filter("_card", lambda s: _digits(s["value"]).between(13, 19))
     judged = raw.select(
         *keep, F.concat(*[_judged(k, f"_{k}") for k in ("email", "ip", "phone")],
@@ -101,8 +101,10 @@ def candidates(docs: DataFrame, keep: list[str]) -> DataFrame:
     parted = judged.select(
         *keep, F.array_sort(F.filter("_found", lambda s: s["sure"])).alias("strict"),
         F.concat(F.filter("_found", lambda s: ~s["sure"] & (s["kind"] == "card")), "_more").alias("_more"))
-    return materialize(parted.select(*keep, "strict", apart(F.col("_more"), F.col("strict"))
-                                     .alias("loose")), "judged")
+    stored = materialize(parted.select(*keep, "strict", apart(F.col("_more"), F.col("strict"))
+                                       .alias("loose")), "judged")
+    remove_stages(docs.sparkSession, passing)
+    return stored
 
 
 def estimate(counts: dict[str, int], rounds: int = 50) -> dict[str, float]:

@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from shopstream.llm.batches import read_table
 from shopstream.llm.spans import apart, count_kind, listed, matches
-from shopstream.sources.staging import materialize
+from shopstream.sources.staging import materialize, remove_stages
 
 KINDS = ("assign", "access", "hex", "random")
 
@@ -108,13 +108,13 @@ def find_secrets(docs: DataFrame, keep: list[str]) -> DataFrame:
     ``strict`` spans match a known form and always stay; ``spans`` adds the
     random tokens outside them. Null and empty texts have no span.
     """
-    text = F.col("text")
+    text, passing = F.col("text"), []
     announced = text.rlike(r"(?i)(?:password|passwd|secret|token|api_?key)[\"']?\x20*[:=]")
     raw = materialize(docs.select(
         *keep, matches("text", ASSIGN, announced).alias("_assign"),
         matches("text", ACCESS, text.contains("AKIA")).alias("_access"),
         matches("text", HEX, text.rlike("[0-9a-f]{32}")).alias("_hex"),
-        matches("text", TOKEN, text.rlike(TOKEN)).alias("_random")), "tokens")
+        matches("text", TOKEN, text.rlike(TOKEN)).alias("_random")), "tokens", passing)
     long_enough = {
         "assign": lambda s: F.length(F.regexp_extract(s["value"], ASSIGNED, 1)) >= 8,
         "access": lambda s: F.length(s["value"]) >= 16, "hex": lambda s: F.lit(True)}
@@ -123,6 +123,7 @@ def find_secrets(docs: DataFrame, keep: list[str]) -> DataFrame:
     sure = raw.select(*keep, F.array_sort(strict).alias("strict"), "_random")
     tested = materialize(sure.select(*keep, "strict", F.transform(
         apart(F.col("_random"), F.col("strict")), _tested).alias("loose")), "tested")
+    remove_stages(docs.sparkSession, passing)
     binned = (tested.select(F.explode("loose").alias("s"))
               .groupBy("s.size", "s.evidence").count().collect())  # bounded by the bins
     limits = discoveries({(r["size"], r["evidence"]): r["count"] for r in binned})

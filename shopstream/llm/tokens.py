@@ -20,7 +20,7 @@ PATTERN = (r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+"
            r"|\s+(?!\S)|\s+")
 _WIDE_SPACE = re.compile(r" \s|[^\S ] ")
 _SAFE_SPACE = re.compile(r"(?<=\S) (?=\S)")
-KEPT_WORDS = 300_000
+KEPT_WORDS = 200_000
 
 
 def byte_symbols() -> dict[str, int]:
