@@ -158,10 +158,16 @@ def near_links(points: DataFrame, distance: int = 3, shard_rows: int = 4096,
 
     def deal(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            parts = halves(batch["bits"].to_numpy())
-            for side, (tree, first) in enumerate(shared.value):
-                for leaf, at in route(tree, parts[side], np.arange(len(batch)), slack):
-                    yield batch.iloc[at].assign(shard=first + leaf, side=side)
+            rows, shards, sides = [], [], []
+            for side, half in enumerate(halves(batch["bits"].to_numpy())):
+                tree, first = shared.value[side]
+                for leaf, at in route(tree, half, np.arange(len(batch)), slack):
+                    rows.append(at)
+                    shards.append(np.full(len(at), first + leaf))
+                    sides.append(np.full(len(at), side))
+            if rows:
+                yield batch.iloc[np.concatenate(rows)].assign(
+                    shard=np.concatenate(shards), side=np.concatenate(sides))
 
     def join(group: pd.DataFrame) -> pd.DataFrame:
         group = group.sort_values("first", kind="stable")
