@@ -29,6 +29,10 @@ from shopstream.sources.landing import landing_from_folder, read_landing_folder
 from shopstream.sources.warehouse import Warehouse
 
 
+# Reports are printed whole.
+ALL_ROWS = 1_000_000_000
+
+
 def _parser() -> argparse.ArgumentParser:
     p = argparse.ArgumentParser(prog="shopstream", description=__doc__.split("\n")[0])
     p.add_argument("command", choices=["ingest", "replay", "rebuild", "daily", "build", "gate",
@@ -93,10 +97,10 @@ def main(argv: list[str] | None = None) -> int:
             params = {k: v for k, v in (("days", args.days), ("limit", args.limit),
                                         ("since", args.since)) if v is not None}
             out = getattr(analyses, args.analysis)(spark, wh.root, **params)
-        out.show(100, truncate=False)
+        out.show(ALL_ROWS, truncate=False)
         return 0
     except QualityGateFailed as failed:
-        failed.report.show(100, truncate=False)
+        failed.report.show(ALL_ROWS, truncate=False)
         print(failed, file=sys.stderr)
         return 1
 

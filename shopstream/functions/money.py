@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 # Scale kept for unit prices; more than enough for stored prices, which carry
 # at most a handful of decimals.
-PRICE_TYPE = "decimal(20,8)"
+PRICE_TYPE = "decimal(27,8)"
 QUANTITY_TYPE = "decimal(10,0)"
 SUM_TYPE = "decimal(38,8)"
 
@@ -25,9 +25,17 @@ def exact_money(price: Column | str, quantity: Column | str) -> Column:
     return price.try_cast(PRICE_TYPE) * quantity.try_cast(QUANTITY_TYPE)
 
 
-def money_sum(amount: Column) -> Column:
-    """Exact sum of decimal amounts, returned as double (NULL if all NULL)."""
-    return money_to_double(F.sum(amount))
+def money_sum(price: str, quantity: str) -> Column:
+    """Sum of price * quantity as double; NULL if no row has both.
+
+    The sum is exact, except for prices of 1e19 or more: no decimal holds those,
+    so they are added as doubles.
+    """
+    exact = exact_money(price, quantity)
+    rough = F.when(exact.isNull(), F.col(price) * F.col(quantity))
+    exact_part, rough_part = money_to_double(F.sum(exact)), F.sum(rough)
+    return F.when(rough_part.isNull(), exact_part).otherwise(
+        rough_part + F.coalesce(exact_part, F.lit(0.0)))
 
 
 def money_to_double(amount: Column) -> Column:

@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shopstream.functions.money import exact_money, money_sum
+from shopstream.functions.money import money_sum
 from shopstream.functions.rates import rounded_rate
 from shopstream.operators.joins import with_dimension
 
@@ -34,7 +34,7 @@ def daily_revenue(raw_events: DataFrame) -> DataFrame:
             .groupBy(F.to_date("timestamp").alias("event_date"))
             .agg(F.count(F.lit(1)).alias("num_purchases"),
                  F.count_distinct("user_id").alias("num_purchasing_users"),
-                 money_sum(exact_money("price", "quantity")).alias("gross_revenue")))
+                 money_sum("price", "quantity").alias("gross_revenue")))
 
 
 def _flag(event_type: str):
@@ -87,4 +87,4 @@ def product_daily(raw_events: DataFrame, products: DataFrame) -> DataFrame:
                      F.col("catalog_category").alias("product_category"))
             .agg(F.count(F.lit(1)).alias("num_purchases"),
                  F.sum("quantity").cast("long").alias("units_sold"),
-                 money_sum(exact_money("price", "quantity")).alias("gross_revenue")))
+                 money_sum("price", "quantity").alias("gross_revenue")))

@@ -59,9 +59,10 @@ def parse_lines(lines: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     """Non-blank lines with their JSON parsed once into ``_v``.
 
     Keeps the position columns, any ``keep`` columns, the raw ``line`` and a
-    flag ``_is_object`` telling whether the line is exactly one JSON object
-    (the parser accepts trailing text after the closing brace, so the braces
-    are checked on the text as well).
+    flag ``_is_object`` telling whether the line is exactly one JSON object.
+    The parser ignores what follows the first value. So a line with text after
+    a closing bracket must also parse as the only item of an array and as the
+    only member of an object; no second value or stray bracket passes both.
     """
     # The parse runs inside a one-element explode: a Generate is a plan node
     # that filters on the parsed fields cannot be pushed below, so the
@@ -70,9 +71,11 @@ def parse_lines(lines: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     parsed = spread(nonblank(lines)).select(
         *POSITION, *keep, "line",
         F.explode(F.array(F.try_parse_json(F.col("line")))).alias("_v"))
-    is_object = (F.col("_v").isNotNull()
-                 & F.col("line").rlike(r"^\s*\{")
-                 & F.col("line").rlike(r"\}\s*$"))
+    line = F.col("line")
+    alone = (F.try_parse_json(F.concat(F.lit("["), line, F.lit("]"))).isNotNull()
+             & F.try_parse_json(F.concat(F.lit('{"v":'), line, F.lit("}"))).isNotNull())
+    is_object = (F.col("_v").isNotNull() & line.rlike(r"^\s*\{") & line.rlike(r"\}\s*$")
+                 & F.when(line.rlike(r"[}\]]\s*\S"), alone).otherwise(F.lit(True)))
     return parsed.withColumn("_is_object", is_object)
 
 

@@ -169,12 +169,16 @@ def audited_ingest(warehouse: Warehouse, landing: Landing, batch_id: str,
 
 
 def select_batches(landing: Landing, since: str | None) -> tuple[DataFrame, DataFrame]:
-    """Lines and batch list of the landed batches with id >= ``since``."""
+    """Lines and batch list of the listed batches with id >= ``since``.
+
+    Lines of a batch that the listing doesn't have are left for a later replay.
+    """
     files, lines = landing.files, landing.lines
     if since is not None:
         files = files.where(F.col("batch_id") >= F.lit(since))
         lines = lines.where(F.col("batch_id") >= F.lit(since))
-    return lines, batch_sources(files)
+    listed = files.select("batch_id").distinct()
+    return lines.join(listed, "batch_id", "left_semi").select(*lines.columns), batch_sources(files)
 
 
 def replay_landing(warehouse: Warehouse, landing: Landing, since: str | None = None,

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shopstream.schema import PRODUCTS
@@ -41,22 +41,33 @@ def export_products(products: DataFrame, out_file: str) -> DataFrame:
     spark = products.sparkSession
     if path_exists(spark, out_file):
         raise FileExistsError(out_file)
-    ordered = (products.select("product_id", "product_category", "price")
-               .repartition(1)
-               .sortWithinPartitions(F.col("product_id").asc_nulls_first(),
-                                     F.col("product_category").asc_nulls_first(),
-                                     F.col("price").asc_nulls_first())
-               .select("product_id", "product_category",
-                       F.col("price").cast("string").alias("price")))
+    names = ("product_id", "product_category", "price")
+    header = spark.createDataFrame([(0, ",".join(names))], "part int, line string")
+    fields = [_csv_field(F.col(names[0])), _csv_field(F.col(names[1])), _plain_number("price")]
+    rows = products.select(F.lit(1).alias("part"), *names, F.concat_ws(",", *fields).alias("line"))
+    ordered = (header.unionByName(rows, allowMissingColumns=True).repartition(1)
+               .sortWithinPartitions("part", *[F.col(n).asc_nulls_first() for n in names])
+               .select("line"))
     staging = f"{out_file}.parts-{uuid.uuid4().hex[:8]}"
-    (ordered.write.mode("errorifexists")
-     .option("header", "true").option("lineSep", "\n")
-     .option("quote", '"').option("escape", '"').option("encoding", "UTF-8")
-     .csv(staging))
+    ordered.write.mode("errorifexists").option("lineSep", "\n").text(staging)
     _promote_single_part(spark, staging, out_file)
     return numbered_lines(spark, [out_file]).select("line_no", "line")
 
 
+def _csv_field(value: Column) -> Column:
+    """The text as it is, quoted only if it holds a comma, quote or line break."""
+    quoted = F.concat(F.lit('"'), F.replace(value, F.lit('"'), F.lit('""')), F.lit('"'))
+    return F.coalesce(F.when(value.rlike('[,"\\r\\n]'), quoted).otherwise(value), F.lit(""))
+
+
+def _plain_number(name: str) -> Column:
+    """A double without exponent and with at least one decimal; empty for NULL."""
+    text = F.col(name).cast("string")
+    digits = F.regexp_replace(text.try_cast("decimal(38,15)").cast("string"), "0+$", "")
+    plain = F.when(digits.endswith("."), F.concat(digits, F.lit("0"))).otherwise(digits)
+    return F.coalesce(F.when(text.contains("E"), F.coalesce(plain, text)).otherwise(text), F.lit(""))
+
+
 def _promote_single_part(spark: SparkSession, staging: str, target: str) -> None:
     """Move the one part file the writer produced to ``target`` and remove the
     staging folder this function created."""

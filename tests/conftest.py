@@ -1,15 +1,13 @@
-"""Shared fixtures: one local Spark session and small input builders."""
+"""Shared fixtures: one local Spark session and scratch folders."""
 
 from __future__ import annotations
 
-import json
 import os
 import tempfile
 
 import pytest
 from pyspark.sql import SparkSession
 
-from shopstream.schema import LANDING_FILES, LANDING_LINES, PRODUCTS, RAW_EVENTS
 from shopstream.session import build_session
 
 
@@ -28,48 +26,3 @@ def spark() -> SparkSession:
 @pytest.fixture()
 def workdir():
     return tempfile.mkdtemp(prefix="shopstream-case-")
-
-
-def event(event_id="e1", event_type="page_view", user_id="u1", session_id="s1",
-          product_id="p1", product_category="books",
-          timestamp="2026-07-28T00:00:00+00:00", **extra) -> dict:
-    """A landed event as a dict; made up for the test."""
-    row = {"event_id": event_id, "event_type": event_type, "user_id": user_id,
-           "session_id": session_id, "product_id": product_id,
-           "product_category": product_category, "timestamp": timestamp}
-    row.update(extra)
-    return row
-
-
-def purchase(event_id="e2", price=19.99, quantity=2, **kw) -> dict:
-    return event(event_id=event_id, event_type="purchase", price=price, quantity=quantity, **kw)
-
-
-def as_line(obj) -> str:
-    return obj if isinstance(obj, str) else json.dumps(obj)
-
-
-def lines_df(spark, batches: dict[str, list]):
-    """Landing lines for ``{batch_id: [event dict or raw text, ...]}``."""
-    rows = []
-    for batch_id, items in batches.items():
-        for i, item in enumerate(items, start=1):
-            rows.append((batch_id, f"events_{batch_id}.jsonl", i, as_line(item)))
-    return spark.createDataFrame(rows, LANDING_LINES)
-
-
-def files_df(spark, batches: dict[str, int], landed=None):
-    """Landing listing: ``{batch_id: size_bytes}`` in delivery order."""
-    import datetime as dt
-    base = landed or dt.datetime(2026, 8, 1)
-    rows = [(f"events_{b}.jsonl", b, size, base + dt.timedelta(minutes=i))
-            for i, (b, size) in enumerate(batches.items())]
-    return spark.createDataFrame(rows, LANDING_FILES)
-
-
-def raw_df(spark, rows: list[tuple]):
-    return spark.createDataFrame(rows, RAW_EVENTS)
-
-
-def products_df(spark, rows: list[tuple]):
-    return spark.createDataFrame(rows, PRODUCTS)

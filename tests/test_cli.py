@@ -5,10 +5,22 @@ from __future__ import annotations
 import json
 import os
 
-from conftest import event, purchase
+from builders import event as any_event
+from builders import purchase as any_purchase
 
 from shopstream.__main__ import main
 
+CATALOGED = {"product_id": "P1", "product_category": "books"}
+
+
+def event(*args, **fields):
+    return any_event(*args, **CATALOGED | fields)
+
+
+def purchase(*args, **fields):
+    return any_purchase(*args, **CATALOGED | fields)
+
+
 
 def test_ingest_build_gate_and_report(spark, workdir, capsys):
     landing = os.path.join(workdir, "landing")

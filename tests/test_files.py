@@ -6,7 +6,7 @@ import datetime as dt
 import os
 
 import pytest
-from conftest import event, products_df, purchase, raw_df
+from builders import event, products_df, purchase, raw_df
 from pyspark.sql import functions as F
 
 from shopstream.operators.parsing import read_landing
@@ -116,3 +116,10 @@ def test_land_and_load_runs_one_batch_end_to_end(spark, workdir):
     assert (run.batch_id, run.events_loaded, run.source_file) == \
         ("20260728T120000", 2, "events_20260728T120000.jsonl")
     assert wh.read("daily_revenue").first().gross_revenue == 8.0
+
+
+def test_catalog_export_keeps_text_and_plain_prices(spark, workdir):
+    catalog = products_df(spark, [("#1", " books ", 1e7), ("", None, 0.0001), ("a\"b", "x,y", None)])
+    lines = [r.line for r in export_products(catalog, f"{workdir}/catalog.csv").orderBy("line_no").collect()]
+    assert lines == ["product_id,product_category,price", ",,0.0001", "#1, books ,10000000.0",
+                     '"a""b","x,y",']

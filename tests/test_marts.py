@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from conftest import products_df, raw_df
+from builders import products_df, raw_df
 
 from shopstream.operators import marts, reports
 
@@ -151,3 +151,11 @@ def test_preview_lists_totals_types_and_categories(spark, workdir):
     text = analyses.print_preview(analyses.preview_report(spark, workdir))
     assert "total_events: 2" in text and "quarantined: 0" in text
     assert "purchase: 1" in text and "books: 2" in text
+
+
+def test_very_large_prices_count(spark):
+    raw = raw_df(spark, [ev("a", "purchase", T(2026, 7, 1, 9), price=2e12, quantity=1),
+                         ev("b", "purchase", T(2026, 7, 1, 9), price=1.0, quantity=1),
+                         ev("c", "purchase", T(2026, 7, 2, 9), price=1e25, quantity=2)])
+    rows = marts.daily_revenue(raw).orderBy("event_date").collect()
+    assert [r.gross_revenue for r in rows] == [2e12 + 1, 2e25]

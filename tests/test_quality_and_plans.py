@@ -6,7 +6,7 @@ import datetime as dt
 import re
 
 import pytest
-from conftest import lines_df, products_df, purchase, raw_df
+from builders import lines_df, products_df, purchase, raw_df
 
 from shopstream.operators import marts, quality
 from shopstream.operators.dedup import first_wins
@@ -129,7 +129,7 @@ def test_fused_gate_equals_individual_checks(spark):
 
 
 def test_history_lookup_reads_only_ids_and_batch_filter_reaches_scan(spark, workdir):
-    from conftest import event
+    from builders import event
 
     from shopstream.plans.ingest import classify, new_events
     raw, _ = faulty(spark)

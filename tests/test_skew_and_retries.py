@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from conftest import event, files_df, lines_df, purchase, raw_df
+from builders import event, files_df, lines_df, purchase, raw_df
 
 from shopstream.operators import marts
 from shopstream.operators.dedup import first_wins

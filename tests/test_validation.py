@@ -4,8 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-import pytest
-from conftest import event, lines_df, purchase
+from builders import as_line, event, lines_df, purchase
 
 from shopstream.operators.parsing import read_landing
 from shopstream.operators.validation import validate_lines
@@ -20,16 +19,28 @@ def test_valid_view_and_purchase(spark):
     assert errors(spark, [event(), purchase()]) == [None, None]
 
 
-@pytest.mark.parametrize("item, message", [
-    ({k: v for k, v in event().items() if k != "user_id"}, "event e1 missing fields: ['user_id']"),
-    (event(event_type="refund"), "unknown event_type: 'refund'"),
-    ({k: v for k, v in purchase().items() if k != "price"},
-     "event e2 is purchase but missing price/quantity"),
-    (purchase(price=-5.0), "event e2 has negative price"),
-    (purchase(quantity=0), "event e2 has non-positive quantity"),
-])
-def test_each_rule_in_turn(spark, item, message):
-    assert errors(spark, [item]) == [message]
+def test_messages_of_one_mixed_batch(spark):
+    # A made-up batch in which every second line breaks a rule.
+    no_amounts = event("c3", "add_to_cart", quantity=1)
+    anonymous = event("c5")
+    del anonymous["product_id"], anonymous["timestamp"]
+    batch = [event("c0"), event("c1", "wishlist"), purchase("c2"), no_amounts, event("c4"), anonymous,
+             event("c6", "add_to_cart", price=0.01, quantity=1),
+             event("c7", "add_to_cart", price=-0.01, quantity=1),
+             purchase("c8", quantity=500), purchase("c9", quantity=-2)]
+    assert errors(spark, batch) == [
+        None, "unknown event_type: 'wishlist'",
+        None, "event c3 is add_to_cart but missing price/quantity",
+        None, "event c5 missing fields: ['product_id', 'timestamp']",
+        None, "event c7 has negative price",
+        None, "event c9 has non-positive quantity"]
+
+
+def test_a_line_holds_exactly_one_object(spark):
+    # Made-up lines: a second value, stray text or a stray bracket after a valid event.
+    good = as_line(event(ctx={"screen": [1, 2]}, note="a } b"))
+    bad = [good + good, good + " junk }", good + "]}", good + "}", good + "," + good]
+    assert errors(spark, [good, *bad]) == [None] + ["malformed JSON"] * 5
 
 
 def test_missing_fields_listed_in_order_with_unknown_id(spark):
