@@ -185,11 +185,12 @@ def group_near_duplicates(docs: DataFrame, words: int = 3, distance: int = 3) ->
     """``doc_id``, ``bits`` and ``component_id``, the smallest id reachable over links.
 
     Null and empty texts share fingerprint 0 and are linked like any other.
-    Repeated rows give repeated rows with one component.
+    Repeated rows give repeated rows with one component. A document without an id
+    belongs to the component of its fingerprint, which is null if no other has an id.
     """
     marked = materialize(fingerprint(docs, ["doc_id"], words), "simhash")
     points = materialize(marked.groupBy("bits").agg(F.min("doc_id").alias("first")), "points")
-    roots = connected_components(near_links(points, distance))
+    roots = connected_components(near_links(points.where(F.col("first").isNotNull()), distance))
     groups = (points.join(roots, points["first"] == roots["node"], "left")
               .select("bits", F.coalesce("root", "first").alias("component_id")))
     return marked.join(groups, "bits").select("doc_id", "bits", "component_id")
@@ -198,13 +199,14 @@ def group_near_duplicates(docs: DataFrame, words: int = 3, distance: int = 3) ->
 def keep_one_of_each(docs: DataFrame, words: int = 3, distance: int = 3) -> DataFrame:
     """The documents without near duplicates: of each group, the one with the smallest id.
 
-    Of rows that repeat an id, one stays.
+    Of rows that repeat an id, one stays. Rows without an id all stay.
     """
     groups = group_near_duplicates(docs, words, distance)
     first = groups.where(F.col("doc_id") == F.col("component_id")).select("doc_id")
     one = F.row_number().over(Window.partitionBy("doc_id").orderBy("doc_id"))
-    return (docs.join(first, "doc_id", "left_semi").withColumn("_copy", one)
+    kept = (docs.join(first, "doc_id", "left_semi").withColumn("_copy", one)
             .where(F.col("_copy") == 1).select(*docs.columns))
+    return kept.unionByName(docs.where(F.col("doc_id").isNull()))
 
 
 def document_groups(spark: SparkSession, folder: str) -> DataFrame:

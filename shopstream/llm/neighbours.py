@@ -169,19 +169,20 @@ def _upto(count: int) -> Column:
     return F.sequence(F.lit(0).cast("long"), F.lit(count - 1).cast("long"))
 
 
-def nearest(vectors: DataFrame, is_query: Column, count: int = 20, shards: int = 12,
-            query_block: int = 20_000) -> DataFrame:
+def nearest(vectors: DataFrame, is_query: Column, count: int = 20, least_shards: int = 12,
+            shard_rows: int = 100_000, query_block: int = 20_000) -> DataFrame:
     """``query_id``, ``rank`` (from 1), ``vec_id`` and ``score`` for rows of ``vectors(vec_id, embedding)``.
 
     Rows that match ``is_query`` are searched among all others. Vectors that are
     null, zero, or hold a null or non-finite component take no part. Ties go to
     the smaller id, and scores are computed in double precision. With few
-    candidates a query gets fewer rows. More ``shards`` bound the memory of a task
-    (a shard is held by one), and blocks of queries spread the search.
+    candidates a query gets fewer rows. One task holds a shard, so their number
+    grows with the table; blocks of queries spread the search.
     """
     rows = materialize(vectors.where(usable()).select(
         "vec_id", F.col("embedding").cast("array<double>").alias("embedding"),
         is_query.alias("asks")), "vectors")
+    shards = max(least_shards, -(-rows.count() // shard_rows))
     alike = Window.partitionBy("embedding").orderBy("vec_id")
     members = (rows.select("vec_id", "embedding", F.row_number().over(alike).alias("copy"))
                .where(F.col("copy") <= count + 1)

@@ -14,7 +14,7 @@ import re
 from dataclasses import dataclass
 
 import numpy as np
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -101,13 +101,13 @@ def learn_toxicity(docs: DataFrame, labels: DataFrame, usable: Column, per_class
     whose frequency differs most between them, and all identity terms. With
     labels of one class only, or none, every text gets the same score.
     """
-    by_hash = Window.partitionBy("toxic").orderBy(F.xxhash64("doc_id"), "doc_id")
     known = labels.where(usable & F.col("toxic").isin(0, 1)).select("doc_id", "toxic")
     share = {r["toxic"]: r["count"] for r in known.groupBy("toxic").count().collect()}
     if len(share) < 2:
         return ToxicityModel({}, -6.0 if not share.get(1) else 6.0)
-    chosen = (known.withColumn("place", F.row_number().over(by_hash))
-              .where(F.col("place") <= per_class).select("doc_id", "toxic"))
+    first = [known.where(F.col("toxic") == side).orderBy(F.xxhash64("doc_id"), "doc_id").limit(per_class)
+             for side in (0, 1)]  # each task sorts out its own first rows, however large the class
+    chosen = first[0].unionByName(first[1])
     sample = materialize(docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id"), "labelled")
     found = map_texts(sample, lambda texts: [[sorted(words(t)) for t in texts]],
                       [T.StructField("words", T.ArrayType(T.StringType()))], ["toxic"])
