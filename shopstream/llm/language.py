@@ -175,7 +175,8 @@ def language_of(docs: DataFrame, model: LanguageModel) -> Column:
     def guess(texts: pd.Series) -> pd.Series:
         return pd.Series(predict(shared.value, texts.tolist())[0], dtype=object)
 
-    return guess(docs["text"])
+    # A filter on the language would otherwise be pushed below it and predict a second time.
+    return guess.asNondeterministic()(docs["text"])
 
 
 def document_languages(spark: SparkSession, folder: str) -> DataFrame:
