@@ -14,11 +14,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shopstream.operators import diagnostics, marts, quality, reports
+from shopstream.operators import diagnostics, marts, monitoring, quality, reports, shoppers
 from shopstream.operators.dedup import first_wins, not_yet_loaded
 from shopstream.operators.loading import replay_totals as sum_replay
 from shopstream.operators.parsing import read_landing as parse_landing
-from shopstream.operators.validation import checked_lines, validate_lines as classify_lines
+from shopstream.operators.quarantine import recheck
+from shopstream.operators.validation import checked_lines, reject_reasons
+from shopstream.operators.validation import validate_lines as classify_lines
 from shopstream.plans.ingest import dry_run_counts, select_batches
 from shopstream.sources.landing import Landing, landing_from_tables
 from shopstream.sources.warehouse import Warehouse
@@ -76,7 +78,7 @@ def new_events(spark: SparkSession, root: str) -> DataFrame:
 
 
 def reject_reason_counts(spark: SparkSession, root: str) -> DataFrame:
-    return diagnostics.reject_reason_counts(checked_lines(_landing(spark, root).lines))
+    return diagnostics.reject_reason_counts(reject_reasons(_landing(spark, root).lines))
 
 
 def late_arrivals(spark: SparkSession, root: str) -> DataFrame:
@@ -337,3 +339,49 @@ def check_grain(spark: SparkSession, root: str) -> DataFrame:
 def dimension_drift(spark: SparkSession, root: str) -> DataFrame:
     wh = _wh(spark, root)
     return quality.dimension_drift(wh.read("products"), wh.read("catalog_snapshot"))
+
+
+# Shoppers, monitoring and quarantine --------------------------------------
+
+def session_length_distribution(spark: SparkSession, root: str) -> DataFrame:
+    """Quantiles of session duration and length per session date."""
+    return shoppers.session_length_distribution(_wh(spark, root).read("raw_events"))
+
+
+def shopper_retention(spark: SparkSession, root: str) -> DataFrame:
+    """Weekly cohorts of shoppers and the share active in each later week."""
+    return shoppers.shopper_retention(_wh(spark, root).read("raw_events"))
+
+
+def shopper_category_affinity(spark: SparkSession, root: str) -> DataFrame:
+    """How strongly each shopper favours each catalog category."""
+    wh = _wh(spark, root)
+    return shoppers.shopper_category_affinity(wh.read("raw_events"), _catalog(wh))
+
+
+def product_category_drift(spark: SparkSession, root: str) -> DataFrame:
+    """Events whose category differs from the catalog of their time."""
+    wh = _wh(spark, root)
+    return monitoring.product_category_drift(wh.read("raw_events"), wh.read("catalog_history"))
+
+
+def daily_load_lag(spark: SparkSession, root: str) -> DataFrame:
+    """Delay from landing to ingest and from ingest to the marts, per batch."""
+    wh = _wh(spark, root)
+    return monitoring.daily_load_lag(_landing(spark, root).files, wh.read("pipeline_runs"),
+                                     wh.read("mart_refreshes"))
+
+
+def mart_freshness_volume(spark: SparkSession, root: str, min_ratio: float = 0.5) -> DataFrame:
+    """Missing, stale or thin mart dates over the days of the audit log."""
+    wh = _wh(spark, root)
+    return monitoring.mart_freshness_volume(_daily_revenue(wh), _funnel(wh), _product_daily(wh),
+                                            wh.read("pipeline_runs"), min_ratio)
+
+
+def quarantine_replay(spark: SparkSession, root: str) -> DataFrame:
+    """Every quarantined text under today's rules: still rejected, duplicate, or loads."""
+    wh = _wh(spark, root)
+    rejects = wh.read("quarantined_events").unionByName(wh.read("quarantine_archive"))
+    return recheck(rejects, wh.read("raw_events")).select(
+        "raw_event", "rejects", "event_id", "current_error", "outcome")

@@ -37,3 +37,14 @@ def utc_date(ts: Column | str) -> Column:
     """Calendar date of a UTC TIMESTAMP_NTZ."""
     ts = F.col(ts) if isinstance(ts, str) else ts
     return F.to_date(ts)
+
+
+def seconds_between(earlier: str, later: str) -> Column:
+    """Whole seconds from one TIMESTAMP_NTZ to a later one, whatever the session zone."""
+    gap = F.col(later) - F.col(earlier)
+
+    def part(unit: str) -> Column:
+        return F.extract(F.lit(unit), gap)
+
+    return (part("DAY") * 86400 + part("HOUR") * 3600 + part("MINUTE") * 60
+            + F.floor(part("SECOND"))).cast("long")

@@ -78,11 +78,12 @@ def quarantine_by_reason(quarantined: DataFrame) -> DataFrame:
         F.count("raw_event").alias("distinct_lines"))
 
 
-def reject_reason_counts(checked: DataFrame) -> DataFrame:
-    """Rejected lines per batch and rule, with the rule's share of the batch."""
-    keyed = checked.select("batch_id", F.when(F.col("error").isNotNull(),
-                                              reason_of(F.col("error"))).alias("reason"))
-    per_reason = keyed.groupBy("batch_id", "reason").agg(F.count(F.lit(1)).alias("rejected"))
+def reject_reason_counts(reasons: DataFrame) -> DataFrame:
+    """Rejected lines per batch and rule, with the rule's share of the batch.
+
+    ``reasons`` holds the batch of every line and the rule it fails, if any.
+    """
+    per_reason = reasons.groupBy("batch_id", "reason").agg(F.count(F.lit(1)).alias("rejected"))
     batch_total = F.sum("rejected").over(Window.partitionBy("batch_id"))
     return (per_reason.select("*", batch_total.alias("_lines"))
             .where(F.col("reason").isNotNull())

@@ -63,8 +63,8 @@ def _present(key: str) -> Column:
     return F.col(f"_raw_{key}").isNotNull()
 
 
-def error_expr() -> Column:
-    """The first failing rule's message, NULL for a valid line."""
+def _rules() -> list[tuple[Column, str, Column]]:
+    """The rules in order: when a line fails, the rule's name, and the message."""
     event_id_text = F.when(_present("event_id"), _value_text("event_id", quoted=False)) \
         .otherwise(F.lit("<unknown>"))
     missing = F.array_compact(F.array(*[
@@ -80,23 +80,34 @@ def error_expr() -> Column:
     amounts_msg = F.concat(F.lit("event "), event_id_text, F.lit(" is "), event_type,
                            F.lit(" but missing price/quantity"))
 
-    price_bad_type = _present("price") & F.col("price").isNull()
-    quantity_bad_type = _present("quantity") & F.col("quantity").isNull()
-
-    return (
-        F.when(~F.col("_is_object"), F.lit("malformed JSON"))
-        .when(F.size(missing) > 0, missing_msg)
-        .when(~known_type, type_msg)
-        .when(is_cart & (~_present("price") | ~_present("quantity")), amounts_msg)
-        .when(price_bad_type, F.lit("invalid price"))
-        .when(is_cart & (F.col("price") < 0),
-              F.concat(F.lit("event "), event_id_text, F.lit(" has negative price")))
-        .when(quantity_bad_type, F.lit("invalid quantity"))
-        .when(is_cart & (F.col("quantity") <= 0),
-              F.concat(F.lit("event "), event_id_text, F.lit(" has non-positive quantity")))
-        .when(F.col("event_id").isNull(), F.lit("null event_id"))
-        .when(F.col("event_at").isNull(), F.lit("invalid timestamp"))
-    )
+    def has(what: str) -> Column:
+        return F.concat(F.lit("event "), event_id_text, F.lit(f" has {what}"))
+
+    return [
+        (~F.col("_is_object"), "malformed JSON", F.lit("malformed JSON")),
+        (F.size(missing) > 0, "missing fields", missing_msg),
+        (~known_type, "unknown event_type", type_msg),
+        (is_cart & (~_present("price") | ~_present("quantity")), "missing price/quantity",
+         amounts_msg),
+        (_present("price") & F.col("price").isNull(), "invalid price", F.lit("invalid price")),
+        (is_cart & (F.col("price") < 0), "negative price", has("negative price")),
+        (_present("quantity") & F.col("quantity").isNull(), "invalid quantity",
+         F.lit("invalid quantity")),
+        (is_cart & (F.col("quantity") <= 0), "non-positive quantity",
+         has("non-positive quantity")),
+        (F.col("event_id").isNull(), "null event_id", F.lit("null event_id")),
+        (F.col("event_at").isNull(), "invalid timestamp", F.lit("invalid timestamp")),
+    ]
+
+
+def error_expr() -> Column:
+    """The first failing rule's message, NULL for a valid line."""
+    return F.coalesce(*[F.when(fails, message) for fails, _, message in _rules()])
+
+
+def reason_expr() -> Column:
+    """The first failing rule's name, whatever ids the line holds; NULL for a valid line."""
+    return F.coalesce(*[F.when(fails, F.lit(name)) for fails, name, _ in _rules()])
 
 
 def checked_lines(lines: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
@@ -112,6 +123,6 @@ def validate_lines(lines: DataFrame) -> DataFrame:
     return checked_lines(lines).select("file_name", "line_no", "batch_id", "event_id", "error")
 
 
-def split_valid(checked: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Split checked lines into (valid, rejected) by their error column."""
-    return checked.where(F.col("error").isNull()), checked.where(F.col("error").isNotNull())
+def reject_reasons(lines: DataFrame) -> DataFrame:
+    """Every non-blank landed line's batch and the rule it fails (NULL if valid)."""
+    return typed_lines(lines).select("batch_id", reason_expr().alias("reason"))

@@ -139,8 +139,25 @@ FUNNEL_PARTS = T.StructType([
     T.StructField("sessions_with_purchase", T.LongType()),
 ])
 
+# The category a product has from a moment on, until its next row.
+CATALOG_HISTORY = T.StructType([
+    T.StructField("product_id", T.StringType()),
+    T.StructField("product_category", T.StringType()),
+    T.StructField("valid_from", T.TimestampNTZType()),
+])
+
+# One row per mart and rebuild; a failed rebuild has no end.
+MART_REFRESHES = T.StructType([
+    T.StructField("mart", T.StringType()),
+    T.StructField("started_at", T.TimestampNTZType()),
+    T.StructField("finished_at", T.TimestampNTZType()),
+])
+
 # Every table the warehouse knows, by name.
 TABLES = {
+    "catalog_history": CATALOG_HISTORY,
+    "mart_refreshes": MART_REFRESHES,
+    "quarantine_archive": QUARANTINED_EVENTS,
     "landing_lines": LANDING_LINES,
     "landing_files": LANDING_FILES,
     "raw_events": RAW_EVENTS,

@@ -18,13 +18,23 @@ LANDING = ("read_landing", "validate_lines", "dedup_first_wins", "new_events", "
 MART_READS = ("daily_revenue", "session_flags", "funnel_conversion", "product_daily",
               "revenue_window", "funnel_window", "funnel_totals", "product_rollup",
               "top_products", "headline_kpis", "check_not_null", "check_unique", "check_grain",
-              "revenue_gap")
+              "revenue_gap", "mart_freshness_volume")
 PLAIN = ("run_reject_rates", "recent_runs", "reject_rate_alert", "warehouse_profile",
          "events_by_type", "top_categories", "list_batches", "batch_audit_status",
          "quarantine_by_reason", "sessions_crossing_midnight", "approx_daily_buyers",
          "approx_warehouse_profile", "check_accepted_values", "check_relationship",
          "check_cart_amounts", "check_category_match", "dimension_drift", "load_products",
-         "stg_events", "stg_quarantined_events", "purchases", "enrich_category")
+         "stg_events", "stg_quarantined_events", "purchases", "enrich_category",
+         "session_length_distribution", "shopper_retention", "shopper_category_affinity",
+         "product_category_drift", "daily_load_lag")
+# Quarantined texts take the place of the landed lines.
+QUARANTINE = """texts AS (
+    SELECT raw_event, count(*) AS rejects, min(quarantined_at) AS since
+    FROM (SELECT * FROM quarantined_events UNION ALL BY NAME SELECT * FROM quarantine_archive)
+    GROUP BY raw_event
+), landing_lines AS (
+    SELECT '' AS batch_id, '' AS file_name, 1 AS line_no, raw_event AS line FROM texts
+)"""
 
 
 def _text(name: str) -> str:
@@ -50,8 +60,10 @@ def statement(name: str) -> str:
         return _with(f"checked AS (\n{_body('landing_checked')}\n)", _body(name))
     if name in MART_READS:
         return _with(_body("marts_base"), _body(name))
+    if name == "quarantine_replay":
+        return _with(f"{QUARANTINE}, checked AS (\n{_body('landing_checked')}\n)", _body(name))
     return _body(name)
 
 
 def statements() -> dict[str, str]:
-    return {n: statement(n) for n in LANDING + MART_READS + PLAIN}
+    return {n: statement(n) for n in LANDING + MART_READS + PLAIN + ("quarantine_replay",)}

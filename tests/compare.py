@@ -11,7 +11,8 @@ from decimal import Decimal
 import duckdb
 
 TABLES = ("landing_lines", "landing_files", "raw_events", "products", "catalog_snapshot",
-          "pipeline_runs", "quarantined_events")
+          "pipeline_runs", "quarantined_events", "quarantine_archive",
+          "catalog_history", "mart_refreshes")
 
 
 def data_dir(scale: str) -> str:
