@@ -79,17 +79,18 @@ def _funnel_counts(flags: DataFrame, sign: int = 1) -> DataFrame:
 def init_marts(warehouse: Warehouse) -> None:
     """Build revenue, session state and funnel from all events, once.
 
-    Does nothing when the state already exists (a restarted stream keeps it).
+    Does nothing when the state is complete (a restarted stream keeps it). The
+    funnel's counts are written last; without them, an interrupted set-up starts anew.
     """
-    if warehouse.has("revenue_parts") or warehouse.has("session_parts"):
+    if warehouse.finished("funnel_parts", "init"):
         return
     raw = warehouse.read("raw_events")
     _record_revenue(warehouse, marts.purchases(raw), "init")
     warehouse.replace("daily_revenue", marts.daily_revenue(raw))
     warehouse.append("session_parts", marts.session_flags(raw), "init")
     sessions = warehouse.read("session_parts")
-    warehouse.append("funnel_parts", _funnel_counts(sessions), "init")
     warehouse.replace("funnel_conversion", marts.funnel_from_sessions(sessions))
+    warehouse.append("funnel_parts", _funnel_counts(sessions), "init")
 
 
 def update_daily_revenue(warehouse: Warehouse, load_id: str) -> None:

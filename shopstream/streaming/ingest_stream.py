@@ -83,8 +83,10 @@ def start_stream_ingest(spark: SparkSession, warehouse: Warehouse, manifest_dir:
     token = stream_token(checkpoint)
 
     def handle(batch: DataFrame, epoch_id: int) -> None:
-        ingest_listed_files(warehouse, batch, lines_source, f"stream-{token}-{epoch_id:08d}",
-                            maintainers)
+        # Spark runs one query at a time on a checkpoint, so a lock of this stream is a stale one.
+        with warehouse.writer_lock(f"stream-{token}", resume=True):
+            ingest_listed_files(warehouse, batch, lines_source, f"stream-{token}-{epoch_id:08d}",
+                                maintainers)
 
     listing = (spark.readStream.schema(LANDING_FILES)
                .option("maxFilesPerTrigger", files_per_trigger)
