@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from shopstream.llm.batches import read_table
+from shopstream.operators.joins import small_side
 from shopstream.sources.staging import materialize
 
 WORD = r"[^\x20\x09-\x0D]+"
@@ -88,8 +89,11 @@ def plan(sized: DataFrame, weights: tuple[int, ...] = (1, 2, 3), max_epochs: int
 
 
 def _apply(sized: DataFrame, goals: DataFrame) -> DataFrame:
-    """Add the source's goal and the words taken of each document as ``_goal`` and ``_taken``."""
-    goal = goals.select(F.struct("*").alias("_goal"))
+    """Add the source's goal and the words taken of each document as ``_goal`` and ``_taken``.
+
+    The goals are stored, so that their number is known before they are broadcast.
+    """
+    goal = small_side(materialize(goals, "goals").select(F.struct("*").alias("_goal")))
     bin_ = F.pmod("_place", F.lit(BINS))
     earlier = (bin_ < F.col("_goal.last_bin")) | (
         (bin_ == F.col("_goal.last_bin")) & (F.col("_place") < F.col("_goal.last_place")))
