@@ -4,6 +4,8 @@
     python -m shopstream replay   --warehouse W --landing L [--since 20250620]
     python -m shopstream rebuild  --warehouse W --landing L --catalog products.csv
     python -m shopstream daily    --warehouse W --landing L [--batch ID]
+    python -m shopstream catch-up --warehouse W --landing L         # batches never loaded
+    python -m shopstream reload-quarantine --warehouse W
     python -m shopstream build    --warehouse W [--catalog products.csv]
     python -m shopstream gate     --warehouse W
     python -m shopstream stream   --warehouse W --landing L --manifest M --checkpoint C
@@ -19,6 +21,7 @@ from __future__ import annotations
 
 import argparse
 import sys
+from datetime import timedelta
 
 from shopstream import analyses
 from shopstream.operators.quality import QualityGateFailed
@@ -35,7 +38,8 @@ ALL_ROWS = 1_000_000_000
 
 def _parser() -> argparse.ArgumentParser:
     p = argparse.ArgumentParser(prog="shopstream", description=__doc__.split("\n")[0])
-    p.add_argument("command", choices=["ingest", "replay", "rebuild", "daily", "build", "gate",
+    p.add_argument("command", choices=["ingest", "replay", "rebuild", "daily", "catch-up",
+                                       "reload-quarantine", "build", "gate",
                                        "stream", "preview", "report"])
     p.add_argument("analysis", nargs="?", help="analysis name for the report command")
     p.add_argument("--warehouse", required=True)
@@ -47,6 +51,8 @@ def _parser() -> argparse.ArgumentParser:
     p.add_argument("--checkpoint", help="stream checkpoint folder (stream)")
     p.add_argument("--days", type=int)
     p.add_argument("--limit", type=int)
+    p.add_argument("--lock-expiry-hours", type=float,
+                   help="take over a writer lock older than this, left by a killed job")
     p.add_argument("--master")
     return p
 
@@ -54,7 +60,9 @@ def _parser() -> argparse.ArgumentParser:
 def main(argv: list[str] | None = None) -> int:
     args = _parser().parse_intermixed_args(argv)
     spark = build_session(args.master)
-    wh = Warehouse(spark, args.warehouse)
+    expiry = args.lock_expiry_hours
+    wh = Warehouse(spark, args.warehouse,
+                   lock_expiry=None if expiry is None else timedelta(hours=expiry))
     catalog = read_products_csv(spark, args.catalog) if args.catalog else None
 
     def landing():
@@ -71,13 +79,17 @@ def main(argv: list[str] | None = None) -> int:
         elif args.command == "rebuild":
             if catalog is None:
                 raise SystemExit("--catalog is required to rebuild")
-            out = build.rebuild_from_landing(wh, landing(), catalog, args.since, enforce=True)
+            out = build.rebuild_from_landing(wh, landing(), catalog, args.since)
         elif args.command == "daily":
-            out = build.run_daily_load(wh, landing(), args.batch, catalog, enforce=True)
+            out = build.run_daily_load(wh, landing(), args.batch, catalog)
+        elif args.command == "catch-up":
+            out = build.catch_up_load(wh, landing(), catalog)
+        elif args.command == "reload-quarantine":
+            out = build.reload_quarantine(wh, catalog)
         elif args.command == "build":
             out = build.build_marts(wh, catalog)
         elif args.command == "gate":
-            out = build.quality_gate(wh, catalog, enforce=True)
+            out = build.quality_gate(wh, catalog)
         elif args.command == "stream":
             from shopstream.streaming.ingest_stream import run_stream_ingest
             if not (args.landing and args.manifest and args.checkpoint):
@@ -87,7 +99,7 @@ def main(argv: list[str] | None = None) -> int:
             def lines(names):
                 return read_landing_folder(spark, root, names=names)
             out = run_stream_ingest(spark, wh, args.manifest, lines, args.checkpoint)
-            build.quality_gate(wh, catalog, enforce=True)
+            build.quality_gate(wh, catalog)
         elif args.command == "preview":
             print(analyses.print_preview(analyses.preview_report(spark, wh.root)))
             return 0

@@ -114,25 +114,23 @@ def revenue_gap(raw_events: DataFrame, products: DataFrame) -> DataFrame:
     buys = purchases(raw_events).where(F.to_date("timestamp").isNotNull()).select(
         F.to_date("timestamp").alias("event_date"), "product_id",
         exact_money("price", "quantity").alias("_amount"))
-    catalog_ids = small_side(products.select("product_id").where(
-        F.col("product_id").isNotNull()).distinct())
-    listings = small_side(products.select("product_id").where(F.col("product_id").isNotNull())
+    listings = small_side(products.where(F.col("product_id").isNotNull())
                           .groupBy("product_id").agg(F.count(F.lit(1)).alias("_listings")))
-    daily = buys.groupBy("event_date").agg(F.sum("_amount").alias("_daily"))
-    product = (buys.join(listings, "product_id", "inner")
-               .groupBy("event_date")
-               .agg(F.sum(F.col("_amount") * F.col("_listings")).alias("_product")))
-    unmatched = (buys.join(catalog_ids, "product_id", "left_anti")
-                 .groupBy("event_date").agg(F.count(F.lit(1)).alias("unmatched_purchases")))
-    dates = daily.select("event_date").unionByName(product.select("event_date")).distinct()
-    joined = dates.join(daily, "event_date", "left").join(product, "event_date", "left") \
-        .join(unmatched, "event_date", "left")
-    d = F.coalesce(F.col("_daily"), F.lit(0).cast("decimal(38,8)"))
-    p = F.coalesce(F.col("_product"), F.lit(0).cast("decimal(38,8)"))
-    return joined.select(
-        "event_date", d.cast("double").alias("daily_gross"), p.cast("double").alias("product_gross"),
-        (d - p).cast("double").alias("gap"),
-        F.coalesce(F.col("unmatched_purchases"), F.lit(0)).cast("long").alias("unmatched_purchases"))
+    # Few counts of listings occur, and a sum for each keeps the money exact.
+    sums = buys.join(listings, "product_id", "left").groupBy("event_date", "_listings").agg(
+        F.sum("_amount").alias("_gross"), F.count(F.lit(1)).alias("_rows"))
+    listed = F.when(F.col("_listings") == 1, F.col("_gross")).otherwise(
+        (F.col("_gross") * F.col("_listings")).cast("decimal(38,8)"))
+    zero = F.lit(0).cast("decimal(38,8)")
+    totals = sums.groupBy("event_date").agg(
+        F.coalesce(F.sum("_gross").cast("decimal(38,8)"), zero).alias("_daily"),
+        F.coalesce(F.sum(listed).cast("decimal(38,8)"), zero).alias("_product"),
+        F.coalesce(F.sum(F.when(F.col("_listings").isNull(), F.col("_rows"))), F.lit(0))
+        .alias("unmatched_purchases"))
+    return totals.select(
+        "event_date", F.col("_daily").cast("double").alias("daily_gross"),
+        F.col("_product").cast("double").alias("product_gross"),
+        (F.col("_daily") - F.col("_product")).cast("double").alias("gap"), "unmatched_purchases")
 
 
 # Fields compared between a landed winner and the stored event, in report order.

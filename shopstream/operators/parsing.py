@@ -28,26 +28,19 @@ def _field(v: Column, key: str) -> Column:
     return F.try_variant_get(v, f"$.{key}", "variant")
 
 
-# Most partitions a spread creates: enough to keep a large cluster's cores
-# busy on one small batch without scattering it into thousands of tiny tasks.
-MAX_SPREAD = 256
+# What one task reads of a table by default.
+SPLIT_BYTES = 128 << 20
 
 
 def spread(df: DataFrame) -> DataFrame:
-    """Round-robin ``df`` over the cluster when it arrives in too few partitions.
+    """Deal a small ``df`` over all cores, since parsing costs more than moving it.
 
-    Parsing is CPU-bound; a landing table stored as one large row group
-    would otherwise be parsed by a single task. Inputs already split at least
-    as finely as the cluster's default parallelism (capped at MAX_SPREAD) are
-    left alone, so large landing zones take no extra shuffle.
+    A table stored as one row group would otherwise be parsed by a single task.
+    An input of at least one full read split for each core is left where it is.
     """
-    spark = df.sparkSession
-    try:
-        wanted = min(spark.sparkContext.defaultParallelism, MAX_SPREAD)
-        have = df.rdd.getNumPartitions()
-    except Exception:
-        return df
-    return df.repartition(wanted) if have < wanted else df
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    size = df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+    return df.repartition(cores) if size < SPLIT_BYTES * cores else df
 
 
 def nonblank(lines: DataFrame) -> DataFrame:

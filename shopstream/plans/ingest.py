@@ -25,8 +25,10 @@ from pyspark.sql import functions as F
 
 from shopstream.operators.dedup import first_wins, not_yet_loaded
 from shopstream.operators.loading import audit_counts, batch_sources
+from shopstream.operators.parsing import TYPED_FIELDS
+from shopstream.operators.quarantine import recheck
 from shopstream.operators.validation import checked_lines
-from shopstream.session import checkpoint_root, ensure_checkpoint_dir
+from shopstream.session import ensure_checkpoint_dir
 from shopstream.sources.landing import Landing
 from shopstream.sources.staging import materialize, remove_stages
 from shopstream.sources.warehouse import Warehouse, new_load_token, utc_now
@@ -82,13 +84,14 @@ def dry_run_counts(lines: DataFrame, units: DataFrame, history: DataFrame,
     """The per-unit counts a load would report, computed without writing.
 
     The classified lines feed both the line counts and the dedup, so they are
-    staged once (when the session names a shared checkpoint folder) instead
-    of parsed twice.
+    staged instead of parsed twice, until the counts are known.
     """
-    checked = classify(lines, order)
-    if checkpoint_root(lines.sparkSession):
-        checked = materialize(checked, "dry-run")
-    return audit_counts(units, checked, new_events(checked, history, order), key=key)
+    stages: list[str] = []
+    checked = materialize(classify(lines, order), "dry-run", stages)
+    counts = materialize(
+        audit_counts(units, checked, new_events(checked, history, order), key=key), "counts")
+    remove_stages(lines.sparkSession, stages)
+    return counts
 
 
 def load_lines(warehouse: Warehouse, lines: DataFrame, units: DataFrame,
@@ -134,11 +137,9 @@ def _lock(warehouse: Warehouse, hold: bool, owner: str):
 def ingest_batch(warehouse: Warehouse, landing: Landing, batch_id: str,
                  hold_lock: bool = True) -> DataFrame:
     """Load one batch (all its files); return its counts. No audit row."""
-    spark = warehouse.spark
-    lines = landing.lines.where(F.col("batch_id") == batch_id)
-    units = spark.createDataFrame([(batch_id,)], "batch_id string")
+    units = warehouse.spark.createDataFrame([(batch_id,)], "batch_id string")
     with _lock(warehouse, hold_lock, "ingest"):
-        result = load_lines(warehouse, lines, units)
+        result = load_lines(warehouse, landing.only(batch_id).lines, units)
         # Pin the counts while the frames they derive from are current.
         return result.counts.select(
             "batch_id", "events_read", "events_loaded", "duplicates", "rejected")
@@ -156,15 +157,12 @@ def write_audit(warehouse: Warehouse, result: LoadResult) -> DataFrame:
 
 def audited_ingest(warehouse: Warehouse, landing: Landing, batch_id: str,
                    hold_lock: bool = True) -> DataFrame:
-    """Ingest one batch and append its audit row (retries add another row)."""
-    spark = warehouse.spark
-    units = batch_sources(landing.files.where(F.col("batch_id") == batch_id))
-    fallback = spark.createDataFrame([(batch_id, f"events_{batch_id}.jsonl")],
-                                     "batch_id string, source_file string")
-    units = fallback.join(units, "batch_id", "left_anti").unionByName(units)
-    lines = landing.lines.where(F.col("batch_id") == batch_id)
+    """Ingest one landed batch and append its audit row (retries add another row)."""
+    batch = landing.only(batch_id)
+    if batch.files.isEmpty():
+        raise ValueError(f"no batch {batch_id!r} in the landing zone")
     with _lock(warehouse, hold_lock, "audited_ingest"):
-        result = load_lines(warehouse, lines, units)
+        result = load_lines(warehouse, batch.lines, batch_sources(batch.files))
         return write_audit(warehouse, result)
 
 
@@ -173,12 +171,10 @@ def select_batches(landing: Landing, since: str | None) -> tuple[DataFrame, Data
 
     Lines of a batch that the listing doesn't have are left for a later replay.
     """
-    files, lines = landing.files, landing.lines
-    if since is not None:
-        files = files.where(F.col("batch_id") >= F.lit(since))
-        lines = lines.where(F.col("batch_id") >= F.lit(since))
-    listed = files.select("batch_id").distinct()
-    return lines.join(listed, "batch_id", "left_semi").select(*lines.columns), batch_sources(files)
+    chosen = landing.since(since)
+    lines, listed = chosen.lines, chosen.files.select("batch_id").distinct()
+    return (lines.join(listed, "batch_id", "left_semi").select(*lines.columns),
+            batch_sources(chosen.files))
 
 
 def replay_landing(warehouse: Warehouse, landing: Landing, since: str | None = None,
@@ -193,3 +189,28 @@ def replay_landing(warehouse: Warehouse, landing: Landing, since: str | None = N
     with _lock(warehouse, hold_lock, "replay"):
         result = load_lines(warehouse, lines, units)
         return write_audit(warehouse, result)
+
+
+def reload_quarantine(warehouse: Warehouse, hold_lock: bool = True) -> DataFrame:
+    """Load the quarantined texts that pass today's rules; return the new events.
+
+    The attempt gets one audit row, which counts distinct texts. The quarantine
+    logs stay as they are, so a retry finds the loaded texts to be duplicates.
+    """
+    spark, load_id, as_of = warehouse.spark, new_load_token("quarantine"), utc_now()
+    rejects = warehouse.read("quarantined_events").unionByName(warehouse.read("quarantine_archive"))
+    stages: list[str] = []
+    with _lock(warehouse, hold_lock, "reload_quarantine"):
+        judged = materialize(recheck(rejects, warehouse.read("raw_events")), "recheck", stages)
+        loads = materialize(judged.where(F.col("outcome") == "loads").select(*TYPED_FIELDS),
+                            "reloaded")
+        warehouse.append("raw_events", loads.withColumnRenamed("event_at", "timestamp"), load_id)
+        counts = judged.agg(
+            F.count(F.lit(1)).alias("events_read"),
+            *[F.count_if(F.col("outcome") == outcome).alias(name) for outcome, name in
+              (("loads", "events_loaded"), ("duplicate", "duplicates"), ("rejected", "rejected"))])
+        warehouse.append("pipeline_runs", counts.select(
+            "*", F.lit(load_id).alias("batch_id"), F.lit("quarantined_events").alias("source_file"),
+            ts_literal(as_of).alias("ingested_at")), load_id)
+        remove_stages(spark, stages)
+    return loads

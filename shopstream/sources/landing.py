@@ -15,8 +15,11 @@ tables) or straight from a folder of files.
 
 from __future__ import annotations
 
+import re
+from collections.abc import Callable
 from dataclasses import dataclass
 from datetime import datetime, timezone
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -26,18 +29,61 @@ from shopstream.schema import LANDING_FILES, LANDING_LINES
 BATCH_NAME = r"^events_([^/]+)\.jsonl(/.*)?$"
 
 
+class LandedFile(NamedTuple):
+    """A row of the listing."""
+
+    file_name: str
+    batch_id: str
+    size_bytes: int
+    landed_at: datetime
+
+
 @dataclass
 class Landing:
     lines: DataFrame
     files: DataFrame
 
-    def since(self, batch_id: str | None) -> "Landing":
+    def since(self, batch_id: str | None) -> Landing:
         """Only batches with id >= ``batch_id`` (string order; prefixes work)."""
         if batch_id is None:
             return self
         return Landing(self.lines.where(F.col("batch_id") >= F.lit(batch_id)),
                        self.files.where(F.col("batch_id") >= F.lit(batch_id)))
 
+    def only(self, batch_id: str) -> Landing:
+        """One batch."""
+        return Landing(self.lines.where(F.col("batch_id") == F.lit(batch_id)),
+                       self.files.where(F.col("batch_id") == F.lit(batch_id)))
+
+    def among(self, batches: DataFrame) -> Landing:
+        """The batches whose id is in ``batches``."""
+        ids = batches.select("batch_id").distinct()
+        return Landing(self.lines.join(ids, "batch_id", "left_semi").select(*self.lines.columns),
+                       self.files.join(ids, "batch_id", "left_semi").select(*self.files.columns))
+
+
+class FolderLanding(Landing):
+    """A landing folder; batches are chosen by file name, before any file is read."""
+
+    def __init__(self, spark: SparkSession, root: str, listed: list[LandedFile]):
+        self._spark, self._root, self._listed = spark, root, listed
+        super().__init__(read_landing_folder(spark, root, [f.file_name for f in listed]),
+                         spark.createDataFrame(listed, LANDING_FILES))
+
+    def _where(self, wanted: Callable[[str], bool]) -> Landing:
+        return FolderLanding(self._spark, self._root,
+                             [f for f in self._listed if wanted(f.batch_id)])
+
+    def since(self, batch_id: str | None) -> Landing:
+        return self if batch_id is None else self._where(lambda b: b >= batch_id)
+
+    def only(self, batch_id: str) -> Landing:
+        return self._where(lambda b: b == batch_id)
+
+    def among(self, batches: DataFrame) -> Landing:
+        ids = {r.batch_id for r in batches.select("batch_id").distinct().collect()}
+        return self._where(ids.__contains__)
+
 
 def _read_table(spark: SparkSession, path: str, schema) -> DataFrame:
     from pyspark.errors import AnalysisException
@@ -63,34 +109,31 @@ def _hadoop_fs(spark: SparkSession, path: str):
     return jvm, p, p.getFileSystem(conf)
 
 
-def list_landing_files(spark: SparkSession, root: str) -> DataFrame:
-    """List ``events_*.jsonl`` files and folder parts under ``root``.
+def landed_files(spark: SparkSession, root: str) -> list[LandedFile]:
+    """Name, batch, size and time of each ``events_*.jsonl`` file or folder part.
 
-    Only file metadata (name, size, modification time) is listed on the
-    driver; a missing root lists nothing.
+    Only file metadata is listed, as any read of the folder does; a missing
+    root lists nothing.
     """
     root = root.rstrip("/")
     jvm, base, fs = _hadoop_fs(spark, root)
-    rows = []
+    found = []
     if fs.exists(base):
-        qualified_root = fs.makeQualified(base).toString().rstrip("/")
+        above = len(fs.makeQualified(base).toString().rstrip("/")) + 1
         for pattern in ("events_*.jsonl", "events_*.jsonl/*.jsonl"):
-            statuses = fs.globStatus(jvm.org.apache.hadoop.fs.Path(f"{root}/{pattern}"))
-            for st in statuses or []:
-                if st.isDirectory():
-                    continue
-                full = st.getPath().toString()
-                rel = full[len(qualified_root) + 1:] if full.startswith(qualified_root) else \
-                    st.getPath().getName()
-                landed = datetime.fromtimestamp(st.getModificationTime() / 1000.0,
-                                                tz=timezone.utc).replace(tzinfo=None)
-                rows.append((rel, int(st.getLen()), landed))
-    listing = spark.createDataFrame(rows, "file_name string, size_bytes long, landed_at timestamp_ntz")
-    return listing.select(
-        "file_name",
-        F.regexp_extract("file_name", BATCH_NAME, 1).alias("batch_id"),
-        "size_bytes", "landed_at",
-    ).where(F.col("batch_id") != "")
+            for status in fs.globStatus(jvm.org.apache.hadoop.fs.Path(f"{root}/{pattern}")) or []:
+                name = status.getPath().toString()[above:]
+                batch = re.match(BATCH_NAME, name)
+                if batch and not status.isDirectory():
+                    landed = datetime.fromtimestamp(status.getModificationTime() / 1000.0,
+                                                    tz=timezone.utc).replace(tzinfo=None)
+                    found.append(LandedFile(name, batch[1], int(status.getLen()), landed))
+    return found
+
+
+def list_landing_files(spark: SparkSession, root: str) -> DataFrame:
+    """The landed files of a folder, as a listing table."""
+    return spark.createDataFrame(landed_files(spark, root), LANDING_FILES)
 
 
 def path_exists(spark: SparkSession, path: str) -> bool:
@@ -126,17 +169,11 @@ def numbered_lines(spark: SparkSession, paths: list[str]) -> DataFrame:
         "line")
 
 
-def read_landing_folder(spark: SparkSession, root: str, files: DataFrame | None = None,
-                        names: list[str] | None = None) -> DataFrame:
-    """Read landed files into ``lines`` with exact 1-based line numbers."""
-    root = root.rstrip("/")
-    if names is None:
-        listing = files if files is not None else list_landing_files(spark, root)
-        names = [r.file_name for r in listing.select("file_name").collect()]
-    paths = [f"{root}/{n}" for n in names]
-    if not paths:
+def read_landing_folder(spark: SparkSession, root: str, names: list[str]) -> DataFrame:
+    """Lines of the named files under ``root``, with exact 1-based line numbers."""
+    if not names:
         return spark.createDataFrame([], LANDING_LINES)
-    numbered = numbered_lines(spark, paths)
+    numbered = numbered_lines(spark, [f"{root.rstrip('/')}/{n}" for n in names])
     rel = F.regexp_extract(F.col("_path"), r"(events_[^/]+\.jsonl(/[^/]+)?)$", 1)
     return numbered.select(
         F.regexp_extract(rel, BATCH_NAME, 1).alias("batch_id"),
@@ -148,6 +185,4 @@ def read_landing_folder(spark: SparkSession, root: str, files: DataFrame | None
 
 def landing_from_folder(spark: SparkSession, root: str) -> Landing:
     """The landing zone read straight from its folder of JSON-lines files."""
-    files = list_landing_files(spark, root)
-    names = [r.file_name for r in files.select("file_name").collect()]
-    return Landing(read_landing_folder(spark, root, names=names), files)
+    return FolderLanding(spark, root, landed_files(spark, root))

@@ -37,7 +37,6 @@ from shopstream.functions.rates import rounded_rate
 from shopstream.operators import marts
 from shopstream.operators.joins import small_side
 from shopstream.schema import SESSION_FLAGS
-from shopstream.session import ensure_checkpoint_dir
 from shopstream.sources.staging import materialize, remove_stages
 from shopstream.sources.warehouse import Warehouse
 
@@ -47,16 +46,6 @@ def _loaded_by(warehouse: Warehouse, load_id: str) -> DataFrame:
         F.col("_metadata.file_path").contains(f"/load_id={load_id}/"))
 
 
-def _swap(warehouse: Warehouse, name: str, kept: DataFrame, fresh: DataFrame) -> None:
-    """Replace mart ``name`` by ``kept`` plus ``fresh``, cutting lineage first
-    because the new content is derived from the table being replaced."""
-    ensure_checkpoint_dir(warehouse.spark)
-    stages: list[str] = []
-    merged = materialize(kept.unionByName(fresh), f"mart-{name}", stages)
-    warehouse.replace(name, merged)
-    remove_stages(warehouse.spark, stages)
-
-
 def _record_revenue(warehouse: Warehouse, purchases: DataFrame, load_id: str) -> None:
     day = F.to_date("timestamp").alias("event_date")
     parts = purchases.groupBy(day).agg(
@@ -122,7 +111,7 @@ def update_daily_revenue(warehouse: Warehouse, load_id: str) -> None:
         "gross_revenue")
     mart = warehouse.read("daily_revenue")
     kept = mart.join(affected, on(mart), "left_anti")
-    _swap(warehouse, "daily_revenue", kept, fresh)
+    warehouse.replace("daily_revenue", kept.unionByName(fresh))
     remove_stages(warehouse.spark, stages)
 
 
@@ -176,6 +165,6 @@ def update_funnel(warehouse: Warehouse, load_id: str) -> None:
     mart = warehouse.read("funnel_conversion")
     kept = mart.join(affected, mart["session_date"].eqNullSafe(affected["session_date"]),
                      "left_anti")
-    _swap(warehouse, "funnel_conversion", kept, fresh)
+    warehouse.replace("funnel_conversion", kept.unionByName(fresh))
     remove_stages(warehouse.spark, stages)
 

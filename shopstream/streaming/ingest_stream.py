@@ -21,7 +21,7 @@ daily marts current (see ``shopstream.streaming.incremental``).
 
 from __future__ import annotations
 
-import hashlib
+import json
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -37,9 +37,12 @@ DELIVERY_ORDER = ("landed_at", "file_name", "line_no")
 MartMaintainer = Callable[[Warehouse, str], None]
 
 
-def stream_token(checkpoint: str) -> str:
-    """A stable name for a stream, derived from its checkpoint location."""
-    return hashlib.sha1(checkpoint.encode()).hexdigest()[:10]
+def stream_token(spark: SparkSession, checkpoint: str) -> str:
+    """The id that Spark saved in the stream's checkpoint before its first batch.
+
+    Restarts keep it, and a new checkpoint at the same place gets another one.
+    """
+    return json.loads(spark.read.text(f"{checkpoint}/metadata").first().value)["id"]
 
 
 def ingest_listed_files(warehouse: Warehouse, listed: DataFrame,
@@ -80,9 +83,8 @@ def start_stream_ingest(spark: SparkSession, warehouse: Warehouse, manifest_dir:
     ``read_landing_folder`` over the landing root). With ``available_now``
     the query processes everything listed so far and stops.
     """
-    token = stream_token(checkpoint)
-
     def handle(batch: DataFrame, epoch_id: int) -> None:
+        token = stream_token(spark, checkpoint)
         # Spark runs one query at a time on a checkpoint, so a lock of this stream is a stale one.
         with warehouse.writer_lock(f"stream-{token}", resume=True):
             ingest_listed_files(warehouse, batch, lines_source, f"stream-{token}-{epoch_id:08d}",
@@ -92,8 +94,7 @@ def start_stream_ingest(spark: SparkSession, warehouse: Warehouse, manifest_dir:
                .option("maxFilesPerTrigger", files_per_trigger)
                .parquet(manifest_dir))
     writer = (listing.writeStream.foreachBatch(handle)
-              .option("checkpointLocation", checkpoint)
-              .queryName(f"shopstream_ingest_{token}"))
+              .option("checkpointLocation", checkpoint))
     writer = writer.trigger(availableNow=True) if available_now else \
         writer.trigger(processingTime="1 minute")
     return writer.start()
@@ -112,6 +113,5 @@ def run_stream_ingest(spark: SparkSession, warehouse: Warehouse, manifest_dir: s
     query.awaitTermination()
     if query.exception() is not None:
         raise query.exception()
-    token = stream_token(checkpoint)
     runs = warehouse.read("pipeline_runs")
-    return runs.where(F.col("_metadata.file_path").contains(f"/load_id=stream-{token}-"))
+    return runs.where(F.col("_metadata.file_path").contains(f"/load_id=stream-{query.id}-"))

@@ -57,7 +57,7 @@ def test_gate_reports_31_checks_and_can_fail_the_job(spark, workdir):
     spark.createDataFrame([], QUARANTINED_EVENTS).write.parquet(f"{base}/quarantined_events.parquet")
     wh = Warehouse(spark, f"{workdir}/wh", base=base)
     report = {(r.check_name, r.table_name, r.column_name): r.failures
-              for r in quality_gate(wh).collect()}
+              for r in quality_gate(wh, enforce=False).collect()}
     assert len(report) == 31
     assert report[("unique", "raw_events", "event_id")] == 1
     assert report[("unique", "products", "product_id")] == 1
@@ -65,7 +65,7 @@ def test_gate_reports_31_checks_and_can_fail_the_job(spark, workdir):
     assert report[("relationship", "raw_events", "product_id")] == 1
     assert report[("not_null", "daily_revenue", "event_date")] == 0
     with pytest.raises(quality.QualityGateFailed) as failed:
-        quality_gate(wh, enforce=True)
+        quality_gate(wh)
     assert len(failed.value.failing) >= 5
     assert wh.read("daily_revenue").count() == 1
 
