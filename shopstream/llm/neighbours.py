@@ -176,17 +176,18 @@ def nearest(vectors: DataFrame, is_query: Column, count: int = 20, least_shards:
     Rows that match ``is_query`` are searched among all others. Vectors that are
     null, zero, or hold a null or non-finite component take no part. Ties go to
     the smaller id, and scores are computed in double precision. With few
-    candidates a query gets fewer rows. One task holds a shard, so their number
+    candidates a query gets fewer rows. Repeated rows count once, and rows without
+    an id not at all. One task holds a shard, so their number
     grows with the table; blocks of queries spread the search.
     """
-    rows = materialize(vectors.where(usable()).select(
+    rows = materialize(vectors.where(usable() & F.col("vec_id").isNotNull()).select(
         "vec_id", F.col("embedding").cast("array<double>").alias("embedding"),
         is_query.alias("asks")), "vectors")
     shards = max(least_shards, -(-rows.count() // shard_rows))
     alike = Window.partitionBy("embedding").orderBy("vec_id")
-    members = (rows.select("vec_id", "embedding", F.row_number().over(alike).alias("copy"))
+    members = (rows.select("vec_id", "embedding", F.dense_rank().over(alike).alias("copy"))
                .where(F.col("copy") <= count + 1)
-               .groupBy("embedding").agg(F.sort_array(F.collect_list("vec_id")).alias("ids")))
+               .groupBy("embedding").agg(F.sort_array(F.collect_set("vec_id")).alias("ids")))
     dealt = members.withColumn("shard", F.pmod(F.xxhash64("embedding"), F.lit(shards)))
 
     def index(group: pd.DataFrame) -> pd.DataFrame:
@@ -196,7 +197,7 @@ def nearest(vectors: DataFrame, is_query: Column, count: int = 20, least_shards:
         return pd.DataFrame({"shard": [group["shard"].iloc[0]], "graph": [stored]})
 
     graphs = materialize(dealt.groupBy("shard").applyInPandas(index, "shard long, graph binary"), "graphs")
-    queries = rows.where("asks").select(F.col("vec_id").alias("query_id"), "embedding")
+    queries = rows.where("asks").select(F.col("vec_id").alias("query_id"), "embedding").distinct()
     blocks = max(1, -(-queries.count() // query_block))
     asked = (queries.withColumn("block", F.pmod(F.xxhash64("query_id"), F.lit(blocks)))
              .withColumn("shard", F.explode(_upto(shards))))

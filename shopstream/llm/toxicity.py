@@ -99,7 +99,7 @@ def learn_toxicity(docs: DataFrame, labels: DataFrame, usable: Column, per_class
     The sample holds the rows with the smallest hash of their id, weighted so
     that both classes count by their true share. Its vocabulary is the words
     whose frequency differs most between them, and all identity terms. With
-    labels of one class only, or none, every text gets the same score.
+    labels of one class only, or none with a text, every text gets the same score.
     """
     known = labels.where(usable & F.col("toxic").isin(0, 1)).select("doc_id", "toxic")
     share = {r["toxic"]: r["count"] for r in known.groupBy("toxic").count().collect()}
@@ -127,6 +127,8 @@ def learn_toxicity(docs: DataFrame, labels: DataFrame, usable: Column, per_class
     rows = map_texts(sample, lambda texts: [[sorted(place[w] for w in words(t) & place.keys())
                                              for t in texts]],
                      [T.StructField("has", T.ArrayType(T.IntegerType()))], ["doc_id", "toxic"]).collect()
+    if not rows:
+        return ToxicityModel({}, float(np.log(share[1] / share[0])))
     rows.sort(key=lambda r: (r.doc_id, r.toxic, r.has))
     toxic = np.array([r.toxic for r in rows], dtype=np.float64)
     weight = np.where(toxic == 1, share[1] / ones, share[0] / zeros)
