@@ -2,8 +2,9 @@
 
 A byte-level BPE splits a text before it merges anything, and always splits
 where a single space stands between two other characters. So a text can be
-cut there, and each distinct word needs to be encoded only once. This gives the
-ids that the ``tokenizers`` library gives for the same file.
+cut there, and each distinct word needs to be encoded only once. The file's added
+tokens, such as an end-of-text marker, are cut out first and have ids of their own.
+This gives the ids that the ``tokenizers`` library gives for the same file.
 """
 
 from __future__ import annotations
@@ -40,12 +41,16 @@ class WordTokenizer:
     def __init__(self, path: str) -> None:
         with open(path, encoding="utf-8") as file:
             spec = json.load(file)
-        special = {t["content"] for t in spec.get("added_tokens", []) if t.get("special")}
+        added = {t["content"]: t["id"] for t in spec.get("added_tokens", [])}
         symbols = byte_symbols()
         ranks = {bytes(symbols[c] for c in token): rank
-                 for token, rank in spec["model"]["vocab"].items() if token not in special}
+                 for token, rank in spec["model"]["vocab"].items() if token not in added}
         self._encoding = tiktoken.Encoding("words", pat_str=PATTERN, mergeable_ranks=ranks,
                                            special_tokens={})
+        self._added = {token: np.array([i], dtype="<u4").tobytes() for token, i in added.items()}
+        # Of two added tokens that start at the same place, the longer one counts.
+        longest_first = sorted(added, key=len, reverse=True)
+        self._marker = re.compile(f"({'|'.join(map(re.escape, longest_first))})") if added else None
         self._first: dict[str, bytes] = {}
         self._inner: dict[str, bytes] = {}
 
@@ -53,6 +58,12 @@ class WordTokenizer:
         return np.array(self._encoding.encode_ordinary(text), dtype="<u4").tobytes()
 
     def encode(self, text: str) -> bytes:
+        if not any(token in text for token in self._added):
+            return self._encode_plain(text)
+        return b"".join(self._added[part] if i % 2 else self._encode_plain(part)
+                        for i, part in enumerate(self._marker.split(text)))
+
+    def _encode_plain(self, text: str) -> bytes:
         if not text:
             return b""
         first, *rest = (_SAFE_SPACE.split(text) if _WIDE_SPACE.search(text) or text[0] == " "
