@@ -2,8 +2,9 @@
 
 Three patterns find the known forms. Any other long run of letters and digits is
 put to a battery of randomness tests, since keys are random and words, names and
-numbers are not. The characters decide the encoding (hexadecimal, base 32 or base
-64) and so the number each stands for. Tested are whether the numbers are spread
+numbers are not. The characters decide the encoding, the smallest alphabet that has
+them all (from hexadecimal to base 64, in either case), and so the number each
+stands for. Tested are whether the numbers are spread
 evenly (chi-squared), how often they cross the middle (runs), and whether each
 depends on the one before (serial correlation). The three probabilities are
 combined by Fisher's method. Over the whole corpus, the tokens that are not
@@ -34,50 +35,71 @@ HEX = r"(?<![0-9a-f])[0-9a-f]{32,}+"
 TOKEN = (r"(?<![A-Za-z0-9+/_-])(?=[A-Za-z+/_-]*+[0-9])(?=[0-9+/_-]*+[A-Za-z])"
          r"[A-Za-z0-9+/_-]{24,}+")
 
-ALPHABETS = {16: "0123456789abcdef", 32: "ABCDEFGHIJKLMNOPQRSTUVWXYZ234567",
-             64: "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789+/"}
+_DIGITS, _UPPER = "0123456789", "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
+_LOWER = _UPPER.lower()
+# Smallest first: characters drawn evenly from a larger alphabet that happen to lie
+# in a smaller one are spread evenly over that one, too.
+_CLEAR = _DIGITS + "ABCDEFGHJKMNPQRSTVWXYZ"  # base 32 without letters that look like others
+ALPHABETS = (_DIGITS + "abcdef", _DIGITS + "ABCDEF", _UPPER + "234567", _LOWER + "234567",
+             _CLEAR, _CLEAR.lower(), _DIGITS + _UPPER, _DIGITS + _LOWER,
+             _UPPER + _LOWER + _DIGITS, _UPPER + _LOWER + _DIGITS + "+/")
 CLASSES = 8
 FALSE_DISCOVERIES = 0.05
 
 
-def _numbers(value: Column) -> Column:
-    """What each character stands for in the inferred encoding, from 0 to just under 1."""
-    def coded(text: Column, base: int) -> Column:
-        return F.transform(F.split(text, "(?!^)(?!$)"), lambda c: (F.call_function(
-            "locate", c, F.lit(ALPHABETS[base])) - 1) / F.lit(float(base)))
+def _alphabet(value: Column) -> Column:
+    """The smallest alphabet that has all characters of the value."""
+    *smaller, largest = ALPHABETS
+    return F.coalesce(*[F.when(value.rlike(f"^[{letters}]+$"), F.lit(letters)) for letters in smaller],
+                      F.lit(largest))
 
-    return (F.when(value.rlike("^(?:[0-9a-f]+|[0-9A-F]+)$"), coded(F.lower(value), 16))
-            .when(value.rlike("^[A-Z2-7]+$"), coded(value, 32))
-            .otherwise(coded(F.translate(value, "-_", "+/"), 64)))
+
+def _numbers(value: Column, alphabet: Column) -> Column:
+    """The middle of each character's share of the range from 0 to 1, in alphabetical place."""
+    return F.transform(F.split(F.translate(value, "-_", "+/"), "(?!^)(?!$)"), lambda c: (
+        F.call_function("locate", c, alphabet) - 0.5) / F.length(alphabet))
+
+
+def _once(value: Column, use) -> Column:
+    """``use`` of the value, which is computed once however often it is used."""
+    return F.transform(F.array(value), use)[0]
 
 
 def _tail(z: Column) -> Column:
     """Probability that a standard normal value is above ``z``, by a logistic approximation."""
-    return 1 / (1 + F.exp(F.least(1.5976 * z + 0.07056 * z * z * z, F.lit(600.0))))
+    return _once(z, lambda z: 1 / (1 + F.exp(F.least(1.5976 * z + 0.07056 * z * z * z, F.lit(600.0)))))
 
 
 def _sum(values: Column, term) -> Column:
     return F.aggregate(values, F.lit(0.0), lambda total, x: total + term(x))
 
 
-def randomness(numbers: Column, count: Column) -> Column:
-    """Probability that random characters would look at least as little random."""
-    even = count / CLASSES
+def randomness(numbers: Column, count: Column, base: Column) -> Column:
+    """Probability that random characters would look at least as little random.
+
+    ``base`` is the size of the alphabet. Where the classes don't divide it, they
+    hold unequal numbers of characters, and as unequal counts are expected.
+    """
+    def expected(k: int) -> Column:
+        upto = [F.ceil(base * edge / CLASSES - 0.5) for edge in (k, k + 1)]
+        return count * (upto[1] - upto[0]) / base
+
     spread = reduce(Column.__add__, [
-        F.pow(F.size(F.filter(numbers, _in_class(k))) - even, F.lit(2)) / even for k in range(CLASSES)])
+        F.pow(F.size(F.filter(numbers, _in_class(k))) - expected(k), F.lit(2)) / expected(k)
+        for k in range(CLASSES)])
     free = CLASSES - 1
     spread_z = ((F.pow(spread / free, F.lit(1 / 3)) - (1 - 2 / (9 * free))) / math.sqrt(2 / (9 * free)))
     pairs = F.zip_with(F.slice(numbers, F.lit(1), count - 1), F.slice(numbers, F.lit(2), count - 1),
                        lambda a, b: F.struct(a.alias("a"), b.alias("b")))
     steps = count - 1
     crossings = F.size(F.filter(pairs, lambda p: (p["a"] < 0.5) != (p["b"] < 0.5)))
-    runs_z = F.abs(crossings - steps / 2) / F.sqrt(steps / 4)
+    # Crossings are whole numbers, so each stands for the half on either side.
+    runs_z = F.greatest(F.abs(crossings - steps / 2) - 0.5, F.lit(0.0)) / F.sqrt(steps / 4)
     # Uniform numbers have mean 1/2 and variance 1/12.
     serial_z = F.abs(_sum(pairs, lambda p: (p["a"] - 0.5) * (p["b"] - 0.5))) * 12 / F.sqrt(steps)
     logs = -2 * (F.log(_tail(spread_z)) + F.log(F.least(2 * _tail(runs_z), F.lit(1.0)))
                  + F.log(F.least(2 * _tail(serial_z), F.lit(1.0))))
-    half = logs / 2
-    return F.exp(-half) * (1 + half + half * half / 2)
+    return _once(logs / 2, lambda half: F.exp(-half) * (1 + half + half * half / 2))
 
 
 def _in_class(k: int):
@@ -122,7 +144,7 @@ def find_secrets(docs: DataFrame, keep: list[str]) -> DataFrame:
                         for kind, test in long_enough.items()])
     sure = raw.select(*keep, F.array_sort(strict).alias("strict"), "_random")
     tested = materialize(sure.select(*keep, "strict", F.transform(
-        apart(F.col("_random"), F.col("strict")), _tested).alias("loose")), "tested")
+        F.transform(apart(F.col("_random"), F.col("strict")), _decoded), _tested).alias("loose")), "tested")
     remove_stages(docs.sparkSession, passing)
     binned = (tested.select(F.explode("loose").alias("s"))
               .groupBy("s.size", "s.evidence").count().collect())  # bounded by the bins
@@ -138,10 +160,17 @@ def _named(kind: str):
                               s["stop"].alias("stop"), F.lit(kind).alias("kind"))
 
 
+def _decoded(span: Column) -> Column:
+    """The span with its alphabet, which is looked up once and not for each character."""
+    return F.struct(span["start"].alias("start"), span["stop"].alias("stop"),
+                    span["value"].alias("value"), _alphabet(span["value"]).alias("alphabet"))
+
+
 def _tested(span: Column) -> Column:
     """The span with its length class (powers of two) and the evidence against randomness."""
     length = F.length(span["value"])
-    chance = randomness(_numbers(span["value"]), length)
+    chance = _once(_numbers(span["value"], span["alphabet"]),
+                   lambda numbers: randomness(numbers, length, F.length(span["alphabet"])))
     return F.struct(span["start"].alias("start"), span["stop"].alias("stop"),
                     F.floor(F.log2(length)).cast("int").alias("size"),
                     F.floor(F.least(-10 * F.log10(F.greatest(chance, F.lit(1e-300))), F.lit(3000.0)))
