@@ -54,7 +54,8 @@ def words(text: str | None) -> set[str]:
 def swap_penalty(vocabulary: list[str], mentions: np.ndarray) -> np.ndarray:
     """Quadratic form of the score changes that swapping terms would cause.
 
-    ``mentions`` has the number of labelled texts with each word. A term that
+    ``mentions`` has the number of labelled texts with each word. A swap changes
+    the term and its beginnings, except for those that both terms share. What
     is not in the vocabulary has no weight, so swapping with it counts in full.
     """
     place = {word: i for i, word in enumerate(vocabulary)}
@@ -66,9 +67,8 @@ def swap_penalty(vocabulary: list[str], mentions: np.ndarray) -> np.ndarray:
             for other in group:
                 if other != term:
                     change = np.zeros(len(vocabulary))
-                    change[a] = 1
-                    if (b := place.get(other)) is not None:
-                        change[b] = -1
+                    change[[place[w] for w in words(term) - words(other) if w in place]] = 1
+                    change[[place[w] for w in words(other) - words(term) if w in place]] = -1
                     form += mentions[a] / (len(group) - 1) * np.outer(change, change)
     return form
 
@@ -118,7 +118,7 @@ def learn_toxicity(docs: DataFrame, labels: DataFrame, usable: Column, per_class
     named = [term for group in IDENTITY_TERMS for term in group]
     counted = (found.select("toxic", F.explode("words").alias("word")).groupBy("word")
                .agg(F.sum("toxic").alias("ones"), F.sum(1 - F.col("toxic")).alias("zeros"))
-               .where(F.col("ones") + F.col("zeros") >= 5)
+               .where((F.col("ones") + F.col("zeros") >= 5) | F.col("word").isin(named))
                .select("word", F.when(F.col("word").isin(named), F.lit(float("inf")))
                        .otherwise(apart / F.sqrt(pooled)).alias("signal")))
     vocabulary = [r.word for r in counted.orderBy(F.desc("signal"), "word")
