@@ -5,7 +5,8 @@ repeated more than ``max_epochs`` times. What a capped source can't give is
 shared among the others by weight, like water that fills vessels of different
 width and depth: all rise to one level, and the full ones stay full. Documents
 are then taken whole as often as the target allows, and once more in a seeded
-order until the target is reached; the last one of a source is taken in part.
+order until the target is reached. The last one of a source counts in part; the
+mix itself holds it whole or not at all, whichever comes nearer to the target.
 """
 
 from __future__ import annotations
@@ -119,27 +120,19 @@ def mix(docs: DataFrame, weights: tuple[int, ...] = (1, 2, 3), max_epochs: int =
         F.col("_taken").alias("taken"))
 
 
-def first_words(text: Column | str, count: Column) -> Column:
-    """The text up to the end of its ``count``-th word."""
-    pattern = F.concat(F.lit(r"^(?:[\x20\x09-\x0D]*+[^\x20\x09-\x0D]++){"), count.cast("string"), F.lit("}+"))
-    return F.call_function("regexp_extract", F.col(text), pattern, F.lit(0))
-
-
 def repeat_documents(docs: DataFrame, weights: tuple[int, ...] = (1, 2, 3), max_epochs: int = 3,
                      seed: int = 17) -> DataFrame:
     """The mix itself: a row for each time a document is taken, with its columns.
 
-    The last document taken of a source may be cut after the words still wanted.
-    Texts are never shuffled; only the plan is joined to them.
+    No text is cut: the last document taken of a source is added once more if at
+    least half of its words are still wanted. Texts are never shuffled; only the plan
+    is joined to them.
     """
     stored = materialize(_sized(docs, seed).select("source", "_size", "_place"), "words")
     taken = _apply(_sized(docs, seed), plan(stored, weights, max_epochs)).where(F.col("_taken") > 0)
-    rounds = F.sequence(F.lit(0).cast("long"), F.ceil(F.col("_taken") / F.col("_size")) - 1)
-    copies = (taken.withColumn("_round", F.explode(rounds))
-              .withColumn("_words", F.col("_taken") - F.col("_round") * F.col("_size")))
-    cut = F.when(F.col("_words") < F.col("_size"), first_words("text", F.col("_words")))
-    return copies.withColumn("text", cut.otherwise(F.col("text"))).select(
-        *[copies[c] if c != "text" else F.col(c) for c in docs.columns])
+    times = F.round(F.col("_taken") / F.greatest("_size", F.lit(1))).cast("int")
+    return (taken.where(times > 0).withColumn("_round", F.explode(F.sequence(F.lit(1), times)))
+            .select(*[taken[c] for c in docs.columns]))
 
 
 def document_mix(spark: SparkSession, folder: str) -> DataFrame:
