@@ -110,27 +110,37 @@ def sessions_crossing_midnight(raw_events: DataFrame) -> DataFrame:
 
 def revenue_gap(raw_events: DataFrame, products: DataFrame) -> DataFrame:
     """Per date: revenue mart total, product mart total, their gap, and the
-    purchases whose product the catalog join drops."""
+    purchases whose product the catalog join drops.
+
+    As in the marts, amounts that no decimal holds are added as doubles.
+    """
+    amount = exact_money("price", "quantity")
     buys = purchases(raw_events).where(F.to_date("timestamp").isNotNull()).select(
-        F.to_date("timestamp").alias("event_date"), "product_id",
-        exact_money("price", "quantity").alias("_amount"))
+        F.to_date("timestamp").alias("event_date"), "product_id", amount.alias("_amount"),
+        F.when(amount.isNull(), F.col("price") * F.col("quantity")).alias("_rough_amount"))
     listings = small_side(products.where(F.col("product_id").isNotNull())
                           .groupBy("product_id").agg(F.count(F.lit(1)).alias("_listings")))
     # Few counts of listings occur, and a sum for each keeps the money exact.
     sums = buys.join(listings, "product_id", "left").groupBy("event_date", "_listings").agg(
-        F.sum("_amount").alias("_gross"), F.count(F.lit(1)).alias("_rows"))
+        F.sum("_amount").alias("_gross"), F.count(F.lit(1)).alias("_rows"),
+        F.coalesce(F.sum("_rough_amount"), F.lit(0.0)).alias("_rough"))
+    times = F.coalesce("_listings", F.lit(0))
     listed = F.when(F.col("_listings") == 1, F.col("_gross")).otherwise(
         (F.col("_gross") * F.col("_listings")).cast("decimal(38,8)"))
     zero = F.lit(0).cast("decimal(38,8)")
     totals = sums.groupBy("event_date").agg(
         F.coalesce(F.sum("_gross").cast("decimal(38,8)"), zero).alias("_daily"),
         F.coalesce(F.sum(listed).cast("decimal(38,8)"), zero).alias("_product"),
+        F.sum("_rough").alias("_rough_daily"), F.sum(
+            F.when(times == 0, 0.0).otherwise(F.col("_rough") * times)).alias("_rough_product"),
+        F.sum(F.when(times == 1, 0.0).otherwise(F.col("_rough") * (1 - times))).alias("_rough_gap"),
         F.coalesce(F.sum(F.when(F.col("_listings").isNull(), F.col("_rows"))), F.lit(0))
         .alias("unmatched_purchases"))
     return totals.select(
-        "event_date", F.col("_daily").cast("double").alias("daily_gross"),
-        F.col("_product").cast("double").alias("product_gross"),
-        (F.col("_daily") - F.col("_product")).cast("double").alias("gap"), "unmatched_purchases")
+        "event_date", (F.col("_daily").cast("double") + F.col("_rough_daily")).alias("daily_gross"),
+        (F.col("_product").cast("double") + F.col("_rough_product")).alias("product_gross"),
+        ((F.col("_daily") - F.col("_product")).cast("double") + F.col("_rough_gap")).alias("gap"),
+        "unmatched_purchases")
 
 
 # Fields compared between a landed winner and the stored event, in report order.

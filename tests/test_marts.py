@@ -6,7 +6,7 @@ import datetime as dt
 
 from builders import products_df, raw_df
 
-from shopstream.operators import marts, reports
+from shopstream.operators import diagnostics, marts, reports
 
 T = dt.datetime
 
@@ -64,6 +64,16 @@ def test_money_sums_are_exact(spark):
     assert marts.daily_revenue(raw.repartition(7)).first().gross_revenue == 1.0
 
 
+def test_revenue_gap_counts_prices_that_no_decimal_holds(spark):
+    raw = raw_df(spark, [
+        ev(f"e{i}", "purchase", T(2026, 7, 28, 10), product=product, price=price, quantity=2)
+        for i, (product, price) in enumerate([("p1", 1e20), ("p9", 3e20), ("p1", 2.5)])])
+    catalog = products_df(spark, [("p1", "books", 2.5)])
+    row = diagnostics.revenue_gap(raw, catalog).first()
+    assert (row.daily_gross, row.product_gross, row.gap) == (8e20, 2e20, 6e20)
+    assert row.daily_gross == marts.daily_revenue(raw).first().gross_revenue
+
+
 def _ten_days(spark):
     rows = []
     for d in range(10):
