@@ -9,7 +9,7 @@ one row per input partition before the shuffle on ``event_id``.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shopstream.operators.parsing import TYPED_FIELDS
@@ -56,3 +56,13 @@ def not_yet_loaded(winners: DataFrame, loaded_ids: DataFrame,
     ids = F.broadcast(small_candidates.select("event_id").distinct())
     existing = history.join(ids, "event_id", "left_semi")
     return winners.join(F.broadcast(existing), "event_id", "left_anti")
+
+
+def not_in_index(winners: DataFrame, indexed: DataFrame, bucket: Column) -> DataFrame:
+    """Winners that a bucketed index of loaded ids lacks.
+
+    ``indexed`` has ``event_id`` and ``id_bucket``, and ``bucket`` computes the latter.
+    Only the winners are dealt to the buckets; the index is read where it lies.
+    """
+    return (winners.withColumn("id_bucket", bucket)
+            .join(indexed.hint("merge"), ["id_bucket", "event_id"], "left_anti").drop("id_bucket"))

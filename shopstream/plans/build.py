@@ -20,7 +20,7 @@ from shopstream.session import ensure_checkpoint_dir
 from shopstream.sources.catalog import load_products
 from shopstream.sources.landing import Landing, landing_from_folder
 from shopstream.sources.staging import materialize
-from shopstream.sources.warehouse import Warehouse, new_load_token
+from shopstream.sources.warehouse import Warehouse
 
 # Order of rows within each written mart file: by date, and the product mart
 # then by revenue, highest first ("-" marks a descending column).
@@ -74,9 +74,10 @@ def build_marts(warehouse: Warehouse, catalog_source: DataFrame | None = None) -
     register_staging_views(warehouse)
     raw = warehouse.read("raw_events")
     counts = []
-    for name, df in compute_marts(raw, catalog).items():
-        warehouse.replace(name, df, sort_by=mart_order(name))
-        counts.append((name, warehouse.read(name).count()))
+    with warehouse.transaction():
+        for name, df in compute_marts(raw, catalog).items():
+            warehouse.replace(name, df, sort_by=mart_order(name))
+            counts.append((name, warehouse.read(name).count()))
     return spark.createDataFrame(counts, "mart string, row_count long")
 
 
@@ -194,16 +195,16 @@ def catch_up_load(warehouse: Warehouse, landing: Landing, catalog_source: DataFr
     All missed batches are one load, as in a replay, and each gets its audit
     row. The marts before it are computed from the events it found.
     """
-    load_id = new_load_token("catch-up")
     with warehouse.writer_lock("catch_up_load"):
         status = batch_audit_status(landing.files, warehouse.read("pipeline_runs"))
         missed = landing.among(status.where("needs_ingest"))
+        events = warehouse.read("raw_events")
         if not missed.files.isEmpty():
-            ingest.write_audit(warehouse, ingest.load_lines(
-                warehouse, missed.lines, batch_sources(missed.files), load_id=load_id))
+            with warehouse.transaction():
+                ingest.write_audit(warehouse, ingest.load_lines(
+                    warehouse, missed.lines, batch_sources(missed.files)))
         report = quality_gate(warehouse, catalog_source, enforce=False)
-        before = compute_marts(warehouse.read("raw_events", exclude_load=load_id),
-                               warehouse.read("catalog_snapshot"))
+        before = compute_marts(events, warehouse.read("catalog_snapshot"))
         changes = [changed_dates(name, mart, warehouse.read(name)) for name, mart in before.items()]
         changes = materialize(reduce(DataFrame.unionAll, changes), "changed-dates")
     if enforce:

@@ -3,8 +3,8 @@
 One job handles any number of batches. All selected lines are parsed and
 validated in one narrow stage, the first valid copy of each id is found with
 one shuffle on ``event_id``, ids already in the warehouse are removed with a
-semi/anti join that only reads the history's ``event_id`` column, and then
-three appends follow: events, rejects, and the audit rows last. Per-batch
+join that only reads the history's ids, and then events, rejects and audit
+rows are appended in one transaction: readers see all of them or none. Per-batch
 counts come from the same materialised frames, so they match what was
 written even if the event table changes while the job runs.
 
@@ -23,12 +23,13 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shopstream.operators.dedup import first_wins, not_yet_loaded
+from shopstream.operators.dedup import first_wins, not_in_index, not_yet_loaded
 from shopstream.operators.loading import audit_counts, batch_sources
 from shopstream.operators.parsing import TYPED_FIELDS
 from shopstream.operators.quarantine import recheck
 from shopstream.operators.validation import checked_lines
 from shopstream.session import ensure_checkpoint_dir
+from shopstream.sources.id_index import add_ids, bucket_of, indexed_ids
 from shopstream.sources.landing import Landing
 from shopstream.sources.staging import materialize, remove_stages
 from shopstream.sources.warehouse import Warehouse, new_load_token, utc_now
@@ -112,17 +113,16 @@ def load_lines(warehouse: Warehouse, lines: DataFrame, units: DataFrame,
     stages: list[str] = []
     checked = materialize(classify(lines, order), "classified", stages)
     valid_count = checked.where(F.col("error").isNull()).count()
-    history = warehouse.read("raw_events", exclude_load=load_id)
-    new = materialize(new_events(checked, history, order,
-                                 small_candidates=valid_count <= BROADCAST_ID_LIMIT),
-                      "new-events", stages)
+    new = _not_yet_stored(warehouse, checked, valid_count, order, load_id, stages)
 
     stamp = ts_literal(as_of)
-    warehouse.append("raw_events", new.withColumnRenamed("event_at", "timestamp"), load_id)
     rejects = checked.where(F.col("error").isNotNull()).select(
         "event_id", F.col("line").alias("raw_event"), "error",
-        stamp.alias("quarantined_at"))
-    warehouse.append("quarantined_events", rejects, load_id)
+        stamp.alias("quarantined_at"), "batch_id")
+    with warehouse.transaction():
+        warehouse.append("raw_events", new.withColumnRenamed("event_at", "timestamp"), load_id)
+        warehouse.append("quarantined_events", rejects, load_id)
+        add_ids(warehouse, new, load_id)
 
     # The counts are one row per unit; pinning them lets the large stages go.
     counts = materialize(audit_counts(units, checked, new, key=key), "counts")
@@ -130,6 +130,21 @@ def load_lines(warehouse: Warehouse, lines: DataFrame, units: DataFrame,
     return LoadResult(counts=counts, load_id=load_id, as_of=as_of)
 
 
+def _not_yet_stored(warehouse: Warehouse, checked: DataFrame, valid_count: int, order: tuple[str, ...],
+                    load_id: str, stages: list[str]) -> DataFrame:
+    """The load's new events, compared with the id index or else with the event table."""
+    if warehouse.snapshot().id_buckets and warehouse.has("loaded_ids"):
+        valid = checked.where(F.col("error").isNull())
+        with indexed_ids(warehouse, valid, exclude_load=load_id) as ids:
+            return materialize(not_in_index(first_wins(valid, order=order), ids,
+                                            bucket_of(warehouse.snapshot().id_buckets)),
+                               "new-events", stages)
+    history = warehouse.read("raw_events", exclude_load=load_id)
+    return materialize(new_events(checked, history, order,
+                                  small_candidates=valid_count <= BROADCAST_ID_LIMIT),
+                       "new-events", stages)
+
+
 def _lock(warehouse: Warehouse, hold: bool, owner: str):
     return warehouse.writer_lock(owner) if hold else contextlib.nullcontext()
 
@@ -151,8 +166,7 @@ def write_audit(warehouse: Warehouse, result: LoadResult) -> DataFrame:
         "batch_id", "source_file", "events_read", "events_loaded", "duplicates",
         "rejected", ts_literal(result.as_of).alias("ingested_at"))
     warehouse.append("pipeline_runs", rows, result.load_id)
-    return warehouse.spark.read.schema(warehouse.schema("pipeline_runs")).parquet(
-        f"{warehouse.path('pipeline_runs')}/load_id={result.load_id}")
+    return warehouse.read("pipeline_runs", load_id=result.load_id)
 
 
 def audited_ingest(warehouse: Warehouse, landing: Landing, batch_id: str,
@@ -161,7 +175,7 @@ def audited_ingest(warehouse: Warehouse, landing: Landing, batch_id: str,
     batch = landing.only(batch_id)
     if batch.files.isEmpty():
         raise ValueError(f"no batch {batch_id!r} in the landing zone")
-    with _lock(warehouse, hold_lock, "audited_ingest"):
+    with _lock(warehouse, hold_lock, "audited_ingest"), warehouse.transaction():
         result = load_lines(warehouse, batch.lines, batch_sources(batch.files))
         return write_audit(warehouse, result)
 
@@ -186,7 +200,7 @@ def replay_landing(warehouse: Warehouse, landing: Landing, since: str | None = N
     batches in arrival order.
     """
     lines, units = select_batches(landing, since)
-    with _lock(warehouse, hold_lock, "replay"):
+    with _lock(warehouse, hold_lock, "replay"), warehouse.transaction():
         result = load_lines(warehouse, lines, units)
         return write_audit(warehouse, result)
 
@@ -200,11 +214,12 @@ def reload_quarantine(warehouse: Warehouse, hold_lock: bool = True) -> DataFrame
     spark, load_id, as_of = warehouse.spark, new_load_token("quarantine"), utc_now()
     rejects = warehouse.read("quarantined_events").unionByName(warehouse.read("quarantine_archive"))
     stages: list[str] = []
-    with _lock(warehouse, hold_lock, "reload_quarantine"):
+    with _lock(warehouse, hold_lock, "reload_quarantine"), warehouse.transaction():
         judged = materialize(recheck(rejects, warehouse.read("raw_events")), "recheck", stages)
         loads = materialize(judged.where(F.col("outcome") == "loads").select(*TYPED_FIELDS),
                             "reloaded")
         warehouse.append("raw_events", loads.withColumnRenamed("event_at", "timestamp"), load_id)
+        add_ids(warehouse, loads, load_id)
         counts = judged.agg(
             F.count(F.lit(1)).alias("events_read"),
             *[F.count_if(F.col("outcome") == outcome).alias(name) for outcome, name in

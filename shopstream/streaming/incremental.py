@@ -42,8 +42,7 @@ from shopstream.sources.warehouse import Warehouse
 
 
 def _loaded_by(warehouse: Warehouse, load_id: str) -> DataFrame:
-    return warehouse.read("raw_events").where(
-        F.col("_metadata.file_path").contains(f"/load_id={load_id}/"))
+    return warehouse.read("raw_events", load_id=load_id)
 
 
 def _record_revenue(warehouse: Warehouse, purchases: DataFrame, load_id: str) -> None:
@@ -68,25 +67,25 @@ def _funnel_counts(flags: DataFrame, sign: int = 1) -> DataFrame:
 def init_marts(warehouse: Warehouse) -> None:
     """Build revenue, session state and funnel from all events, once.
 
-    Does nothing when the state is complete (a restarted stream keeps it). The
-    funnel's counts are written last; without them, an interrupted set-up starts anew.
+    Does nothing when the state exists (a restarted stream keeps it). All of it
+    becomes visible at once, so an interrupted set-up starts anew.
     """
-    if warehouse.finished("funnel_parts", "init"):
+    if warehouse.has("funnel_parts"):
         return
     raw = warehouse.read("raw_events")
-    _record_revenue(warehouse, marts.purchases(raw), "init")
-    warehouse.replace("daily_revenue", marts.daily_revenue(raw))
-    warehouse.append("session_parts", marts.session_flags(raw), "init")
-    sessions = warehouse.read("session_parts")
-    warehouse.replace("funnel_conversion", marts.funnel_from_sessions(sessions))
-    warehouse.append("funnel_parts", _funnel_counts(sessions), "init")
+    with warehouse.transaction():
+        _record_revenue(warehouse, marts.purchases(raw), "init")
+        warehouse.replace("daily_revenue", marts.daily_revenue(raw))
+        warehouse.append("session_parts", marts.session_flags(raw), "init")
+        sessions = warehouse.read("session_parts")
+        warehouse.replace("funnel_conversion", marts.funnel_from_sessions(sessions))
+        warehouse.append("funnel_parts", _funnel_counts(sessions), "init")
 
 
 def update_daily_revenue(warehouse: Warehouse, load_id: str) -> None:
     """Rebuild the revenue rows of the dates this load added purchases to."""
     _record_revenue(warehouse, marts.purchases(_loaded_by(warehouse, load_id)), load_id)
-    mine = warehouse.read("revenue_parts").where(
-        F.col("_metadata.file_path").contains(f"/load_id={load_id}/"))
+    mine = warehouse.read("revenue_parts", load_id=load_id)
     stages: list[str] = []
     dates = materialize(mine.select("event_date").distinct(), "revenue-dates", stages)
     low, high = dates.agg(F.min("event_date"), F.max("event_date")).first()
@@ -129,7 +128,7 @@ def update_funnel(warehouse: Warehouse, load_id: str) -> None:
     warehouse.append("session_parts", marts.session_flags(_loaded_by(warehouse, load_id)), load_id)
     marker = f"/load_id={load_id}/"
     parts = warehouse.read("session_parts")
-    mine = parts.where(F.col("_metadata.file_path").contains(marker))
+    mine = warehouse.read("session_parts", load_id=load_id)
     stages: list[str] = []
     ids = materialize(mine.select("session_id").distinct(), "funnel-sessions", stages)
     touched = parts.join(ids, parts["session_id"].eqNullSafe(ids["session_id"]), "left_semi")
@@ -145,8 +144,7 @@ def update_funnel(warehouse: Warehouse, load_id: str) -> None:
                    "sessions_with_purchase")]))
     warehouse.append("funnel_parts", change, load_id)
 
-    dates = materialize(warehouse.read("funnel_parts")
-                        .where(F.col("_metadata.file_path").contains(marker))
+    dates = materialize(warehouse.read("funnel_parts", load_id=load_id)
                         .select("session_date").distinct(), "funnel-dates", stages)
     affected = small_side(dates)
     totals = warehouse.read("funnel_parts")

@@ -66,11 +66,11 @@ def ingest_listed_files(warehouse: Warehouse, listed: DataFrame,
     lines = (source.join(delivered, "file_name", "inner")
              .select("batch_id", "file_name", "line_no", "line", "landed_at"))
     units = files.select("file_name", "batch_id", F.col("file_name").alias("source_file"))
-    result = load_lines(warehouse, lines, units, key="file_name", order=DELIVERY_ORDER,
-                        load_id=load_id)
-    write_audit(warehouse, result)
-    for maintain in maintainers:
-        maintain(warehouse, load_id)
+    with warehouse.transaction():
+        write_audit(warehouse, load_lines(warehouse, lines, units, key="file_name",
+                                          order=DELIVERY_ORDER, load_id=load_id))
+        for maintain in maintainers:
+            maintain(warehouse, load_id)
 
 
 def start_stream_ingest(spark: SparkSession, warehouse: Warehouse, manifest_dir: str,
