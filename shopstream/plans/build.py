@@ -162,7 +162,7 @@ def run_daily_load(warehouse: Warehouse, landing: Landing, batch_id: str | None
     not attempted). The whole run holds the warehouse's writer lock, so only
     one run is active at a time.
     """
-    batch_id = batch_id or latest_batch(landing)
+    batch_id = batch_id or latest_batch(landing.without(warehouse.snapshot().withdrawn))
     if batch_id is None:
         raise RuntimeError("no landed batch to load")
     with warehouse.writer_lock("daily_load"):
@@ -196,6 +196,7 @@ def catch_up_load(warehouse: Warehouse, landing: Landing, catalog_source: DataFr
     row. The marts before it are computed from the events it found.
     """
     with warehouse.writer_lock("catch_up_load"):
+        landing = landing.without(warehouse.snapshot().withdrawn)
         status = batch_audit_status(landing.files, warehouse.read("pipeline_runs"))
         missed = landing.among(status.where("needs_ingest"))
         events = warehouse.read("raw_events")

@@ -153,6 +153,7 @@ def ingest_batch(warehouse: Warehouse, landing: Landing, batch_id: str,
                  hold_lock: bool = True) -> DataFrame:
     """Load one batch (all its files); return its counts. No audit row."""
     units = warehouse.spark.createDataFrame([(batch_id,)], "batch_id string")
+    landing = landing.without(warehouse.snapshot().withdrawn)
     with _lock(warehouse, hold_lock, "ingest"):
         result = load_lines(warehouse, landing.only(batch_id).lines, units)
         # Pin the counts while the frames they derive from are current.
@@ -172,7 +173,7 @@ def write_audit(warehouse: Warehouse, result: LoadResult) -> DataFrame:
 def audited_ingest(warehouse: Warehouse, landing: Landing, batch_id: str,
                    hold_lock: bool = True) -> DataFrame:
     """Ingest one landed batch and append its audit row (retries add another row)."""
-    batch = landing.only(batch_id)
+    batch = landing.without(warehouse.snapshot().withdrawn).only(batch_id)
     if batch.files.isEmpty():
         raise ValueError(f"no batch {batch_id!r} in the landing zone")
     with _lock(warehouse, hold_lock, "audited_ingest"), warehouse.transaction():
@@ -199,7 +200,7 @@ def replay_landing(warehouse: Warehouse, landing: Landing, since: str | None = N
     later ones because the first copy of an id is chosen over all selected
     batches in arrival order.
     """
-    lines, units = select_batches(landing, since)
+    lines, units = select_batches(landing.without(warehouse.snapshot().withdrawn), since)
     with _lock(warehouse, hold_lock, "replay"), warehouse.transaction():
         result = load_lines(warehouse, lines, units)
         return write_audit(warehouse, result)

@@ -55,6 +55,13 @@ class Landing:
         return Landing(self.lines.where(F.col("batch_id") == F.lit(batch_id)),
                        self.files.where(F.col("batch_id") == F.lit(batch_id)))
 
+    def without(self, batch_ids: list[str]) -> Landing:
+        """All batches but a few named ones."""
+        if not batch_ids:
+            return self
+        return Landing(self.lines.where(~F.col("batch_id").isin(batch_ids)),
+                       self.files.where(~F.col("batch_id").isin(batch_ids)))
+
     def among(self, batches: DataFrame) -> Landing:
         """The batches whose id is in ``batches``."""
         ids = batches.select("batch_id").distinct()
@@ -80,6 +87,9 @@ class FolderLanding(Landing):
     def only(self, batch_id: str) -> Landing:
         return self._where(lambda b: b == batch_id)
 
+    def without(self, batch_ids: list[str]) -> Landing:
+        return self._where(lambda b: b not in batch_ids) if batch_ids else self
+
     def among(self, batches: DataFrame) -> Landing:
         ids = {r.batch_id for r in batches.select("batch_id").distinct().collect()}
         return self._where(ids.__contains__)

@@ -55,7 +55,12 @@ def ingest_listed_files(warehouse: Warehouse, listed: DataFrame,
     from the landing folder); only the listed files' lines are taken, joined
     to their delivery time.
     """
-    files = listed.select("file_name", "batch_id", "landed_at").dropDuplicates(["file_name"])
+    snapshot = warehouse.snapshot()
+    stream, _, number = load_id.rpartition("-")
+    if number <= snapshot.merged.get(stream, ""):
+        return  # loaded before, and merged with other loads since
+    files = (listed.select("file_name", "batch_id", "landed_at").dropDuplicates(["file_name"])
+             .where(~F.col("batch_id").isin(snapshot.withdrawn)))
     # A micro-batch lists at most ``maxFilesPerTrigger`` files: their names
     # are a bounded list (filtering on them prunes the landed-lines scan) and
     # their listing rows are safe to broadcast.
