@@ -8,7 +8,11 @@
     python -m shopstream reload-quarantine --warehouse W
     python -m shopstream build    --warehouse W [--catalog products.csv]
     python -m shopstream gate     --warehouse W
-    python -m shopstream stream   --warehouse W --landing L --manifest M --checkpoint C
+    python -m shopstream stream   --warehouse W --landing L --checkpoint C  # whatever lands
+    python -m shopstream compact  --warehouse W                     # merge small files
+    python -m shopstream index    --warehouse W                     # index loaded ids
+    python -m shopstream withdraw --warehouse W --landing L --batch ID
+    python -m shopstream repair   --warehouse W --landing L         # put back lost rows
     python -m shopstream preview  --warehouse W
     python -m shopstream report   --warehouse W top_products --days 14 --limit 10
 
@@ -25,11 +29,13 @@ from datetime import timedelta
 
 from shopstream import analyses
 from shopstream.operators.quality import QualityGateFailed
-from shopstream.plans import build, ingest
+from shopstream.plans import build, ingest, maintenance
 from shopstream.session import build_session
+from shopstream.sources import id_index
 from shopstream.sources.catalog import read_products_csv
-from shopstream.sources.landing import landing_from_folder, read_landing_folder
+from shopstream.sources.landing import landing_from_folder
 from shopstream.sources.warehouse import Warehouse
+from shopstream.streaming import ingest_stream
 
 
 # Reports are printed whole.
@@ -40,14 +46,14 @@ def _parser() -> argparse.ArgumentParser:
     p = argparse.ArgumentParser(prog="shopstream", description=__doc__.split("\n")[0])
     p.add_argument("command", choices=["ingest", "replay", "rebuild", "daily", "catch-up",
                                        "reload-quarantine", "build", "gate",
-                                       "stream", "preview", "report"])
+                                       "stream", "compact", "index", "withdraw", "repair",
+                                       "preview", "report"])
     p.add_argument("analysis", nargs="?", help="analysis name for the report command")
     p.add_argument("--warehouse", required=True)
     p.add_argument("--landing")
     p.add_argument("--catalog", help="product catalog CSV to publish")
     p.add_argument("--batch")
     p.add_argument("--since")
-    p.add_argument("--manifest", help="folder of landing-listing Parquet files (stream)")
     p.add_argument("--checkpoint", help="stream checkpoint folder (stream)")
     p.add_argument("--days", type=int)
     p.add_argument("--limit", type=int)
@@ -91,15 +97,20 @@ def main(argv: list[str] | None = None) -> int:
         elif args.command == "gate":
             out = build.quality_gate(wh, catalog)
         elif args.command == "stream":
-            from shopstream.streaming.ingest_stream import run_stream_ingest
-            if not (args.landing and args.manifest and args.checkpoint):
-                raise SystemExit("stream needs --landing, --manifest and --checkpoint")
-            root = args.landing
-
-            def lines(names):
-                return read_landing_folder(spark, root, names=names)
-            out = run_stream_ingest(spark, wh, args.manifest, lines, args.checkpoint)
-            build.quality_gate(wh, catalog)
+            if not (args.landing and args.checkpoint):
+                raise SystemExit("stream needs --landing and --checkpoint")
+            out = ingest_stream.load_landing_folder(wh, args.landing, args.checkpoint, catalog)
+        elif args.command == "compact":
+            out = maintenance.compact_warehouse(wh)
+        elif args.command == "index":
+            print(f"event ids indexed in {id_index.build_id_index(wh)} buckets")
+            return 0
+        elif args.command == "withdraw":
+            if not args.batch:
+                raise SystemExit("--batch is required to withdraw one")
+            out = maintenance.withdraw_batch(wh, landing(), args.batch, catalog)
+        elif args.command == "repair":
+            out = maintenance.repair_warehouse(wh, landing(), catalog)
         elif args.command == "preview":
             print(analyses.print_preview(analyses.preview_report(spark, wh.root)))
             return 0

@@ -25,17 +25,25 @@ def exact_money(price: Column | str, quantity: Column | str) -> Column:
     return price.try_cast(PRICE_TYPE) * quantity.try_cast(QUANTITY_TYPE)
 
 
-def money_sum(price: str, quantity: str) -> Column:
-    """Sum of price * quantity as double; NULL if no row has both.
+def money_parts(price: str, quantity: str) -> tuple[Column, Column]:
+    """Sums of price * quantity that add up over groups: an exact one, and one as double.
 
-    The sum is exact, except for prices of 1e19 or more: no decimal holds those,
-    so they are added as doubles.
+    The second has the prices of 1e19 or more, which no decimal holds. Either is
+    null if it has no row.
     """
     exact = exact_money(price, quantity)
-    rough = F.when(exact.isNull(), F.col(price) * F.col(quantity))
-    exact_part, rough_part = money_to_double(F.sum(exact)), F.sum(rough)
-    return F.when(rough_part.isNull(), exact_part).otherwise(
-        rough_part + F.coalesce(exact_part, F.lit(0.0)))
+    return F.sum(exact), F.sum(F.when(exact.isNull(), F.col(price) * F.col(quantity)))
+
+
+def join_money(exact: Column, rough: Column) -> Column:
+    """The two parts of a sum as one double."""
+    return F.when(rough.isNull(), money_to_double(exact)).otherwise(
+        rough + F.coalesce(money_to_double(exact), F.lit(0.0)))
+
+
+def money_sum(price: str, quantity: str) -> Column:
+    """Sum of price * quantity as double, exact below prices of 1e19; NULL if no row has both."""
+    return join_money(*money_parts(price, quantity))
 
 
 def money_to_double(amount: Column) -> Column:

@@ -18,19 +18,21 @@ ISO_DATE_TIME = (
     r"^[0-9]{4}-[0-9]{2}-[0-9]{2}[T ][0-9]{2}:[0-9]{2}(:[0-9]{2}(\.[0-9]{1,9})?)?"
     r"([Zz]|[+-][0-9]{2}:[0-9]{2})?$"
 )
-HAS_ZONE = r"([Zz]|[+-][0-9]{2}:[0-9]{2})$"
+ZONE = r"([Zz]|[+-][0-9]{2}:[0-9]{2})$"
 
 
 def iso_utc_timestamp(text: Column) -> Column:
     """Parse ISO-8601 text to a UTC TIMESTAMP_NTZ; NULL when it is not one.
 
-    Text without a zone is taken as UTC; text with an offset is converted.
+    Text without a zone is taken as UTC. An offset, of 18 hours at most, is taken off
+    the wall clock, so the session's own zone and its summer time play no part.
     """
-    zoned = F.when(text.rlike(HAS_ZONE), text).otherwise(F.concat(text, F.lit("Z")))
-    instant = F.when(text.rlike(ISO_DATE_TIME), zoned.try_cast("timestamp"))
-    # Shift the instant to its UTC wall clock whatever the session zone is.
-    return F.convert_timezone(F.current_timezone(), F.lit("UTC"),
-                              instant.cast("timestamp_ntz"))
+    local = F.when(text.rlike(ISO_DATE_TIME), F.regexp_replace(text, ZONE, "").try_cast("timestamp_ntz"))
+    hours, minutes = (F.substring(text, at, 2).try_cast("int") for at in (-5, -2))
+    ahead = F.when((minutes < 60) & (hours * 60 + minutes <= 18 * 60), hours * 60 + minutes)
+    shift = F.when(F.substring(text, -6, 1) == "-", -ahead).otherwise(ahead)
+    return F.when(text.rlike(r"[+-][0-9]{2}:[0-9]{2}$"),
+                  local - F.make_dt_interval(F.lit(0), F.lit(0), shift)).otherwise(local)
 
 
 def utc_date(ts: Column | str) -> Column:

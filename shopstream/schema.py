@@ -123,6 +123,7 @@ REVENUE_PARTS = T.StructType([
     T.StructField("event_date", T.DateType()),
     T.StructField("num_purchases", T.LongType()),
     T.StructField("gross", T.DecimalType(38, 8)),
+    T.StructField("gross_rough", T.DoubleType()),
 ])
 
 BUYER_DAYS = T.StructType([

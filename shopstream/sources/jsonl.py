@@ -13,6 +13,7 @@ from datetime import datetime, timezone
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from shopstream.sources.files import rename_new
 from shopstream.sources.landing import numbered_lines
 
 EVENT_KEYS = ("event_id", "event_type", "user_id", "session_id", "product_id",
@@ -64,7 +65,6 @@ def land_batch(events: DataFrame, landing_root: str, batch_id: str | None = None
         name = status.getPath().getName()
         if not name.startswith("chunk-"):
             fs.delete(status.getPath(), False)
-    if not fs.rename(staging, target):
-        raise RuntimeError(f"could not publish batch {batch_id}")
+    rename_new(spark, staging_name, f"{root}/events_{batch_id}.jsonl")
     lines = numbered_lines(spark, [f"{root}/events_{batch_id}.jsonl/chunk-*.jsonl"])
     return lines.select(F.get_json_object("line", "$.event_id").alias("event_id"), "line")

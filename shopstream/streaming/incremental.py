@@ -32,7 +32,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shopstream.functions.money import exact_money
+from shopstream.functions.money import join_money, money_parts
 from shopstream.functions.rates import rounded_rate
 from shopstream.operators import marts
 from shopstream.operators.joins import small_side
@@ -47,9 +47,10 @@ def _loaded_by(warehouse: Warehouse, load_id: str) -> DataFrame:
 
 def _record_revenue(warehouse: Warehouse, purchases: DataFrame, load_id: str) -> None:
     day = F.to_date("timestamp").alias("event_date")
+    exact, rough = money_parts("price", "quantity")
     parts = purchases.groupBy(day).agg(
-        F.count(F.lit(1)).alias("num_purchases"),
-        F.sum(exact_money("price", "quantity")).cast("decimal(38,8)").alias("gross"))
+        F.count(F.lit(1)).alias("num_purchases"), exact.cast("decimal(38,8)").alias("gross"),
+        rough.alias("gross_rough"))
     warehouse.append("revenue_parts", parts, load_id)
     pairs = purchases.where(F.col("user_id").isNotNull()).select(day, "user_id").distinct()
     warehouse.append("buyer_days", pairs, load_id, sort_by=("event_date",))
@@ -97,7 +98,7 @@ def update_daily_revenue(warehouse: Warehouse, load_id: str) -> None:
     parts = warehouse.read("revenue_parts")
     sums = parts.join(affected, on(parts), "left_semi").groupBy("event_date").agg(
         F.sum("num_purchases").cast("long").alias("num_purchases"),
-        F.sum("gross").cast("double").alias("gross_revenue"))
+        join_money(F.sum("gross"), F.sum("gross_rough")).alias("gross_revenue"))
     pairs = warehouse.read("buyer_days")
     if low is not None:
         in_range = F.col("event_date").between(low, high) | F.col("event_date").isNull()

@@ -1,11 +1,10 @@
 """Continuous ingest of newly landed files with Structured Streaming.
 
-The stream's source is the landing zone's listing: a folder of small
-Parquet manifest files with the ``landing_files`` columns, one record per
-landed file (zero-byte files included, which a text file source would never
-surface). Spark's file source takes manifest files in modification-time
-order and records its progress in the query checkpoint, so a restart
-neither re-reads a finished file nor skips one.
+The stream's source is the landing zone's listing, one record per landed file,
+zero-byte files included: either the folder itself, as Spark lists it, or small
+Parquet manifest files with the ``landing_files`` columns. Spark takes them in
+modification-time order and records its progress in the query checkpoint, so a
+restart neither re-reads a finished file nor skips one.
 
 Each micro-batch is handled by ``foreachBatch``: the listed files' lines are
 validated, deduplicated and appended exactly as an audited ingest does, with
@@ -28,9 +27,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from shopstream.plans.build import quality_gate
 from shopstream.plans.ingest import load_lines, write_audit
 from shopstream.schema import LANDING_FILES
-from shopstream.sources.warehouse import Warehouse
+from shopstream.sources.landing import landed_files, read_landing_folder
+from shopstream.sources.warehouse import Warehouse, new_load_token, utc_now
 
 DELIVERY_ORDER = ("landed_at", "file_name", "line_no")
 
@@ -78,16 +79,53 @@ def ingest_listed_files(warehouse: Warehouse, listed: DataFrame,
             maintain(warehouse, load_id)
 
 
-def start_stream_ingest(spark: SparkSession, warehouse: Warehouse, manifest_dir: str,
-                        lines_source: DataFrame, checkpoint: str,
-                        files_per_trigger: int = 1, available_now: bool = True,
+def files_in_manifest(spark: SparkSession, manifest_dir: str, files_per_trigger: int = 1) -> DataFrame:
+    """The stream of landed files that a folder of listing records names."""
+    return (spark.readStream.schema(LANDING_FILES).option("maxFilesPerTrigger", files_per_trigger)
+            .parquet(manifest_dir))
+
+
+def files_in_folder(spark: SparkSession, landing_root: str, files_per_trigger: int = 1) -> DataFrame:
+    """The stream of files that land in a folder, oldest first.
+
+    Spark lists the folder and keeps its progress, on any storage that it can read.
+    Only names, sizes and times are taken here; nothing is opened. Scans leave out
+    files of zero bytes, for which there is ``audit_empty_files``.
+    """
+    found = (spark.readStream.format("binaryFile")
+             .schema("path string, modificationTime timestamp, length long, content binary")
+             .option("recursiveFileLookup", "true").option("pathGlobFilter", "*.jsonl")
+             .option("maxFilesPerTrigger", files_per_trigger).load(landing_root))
+    name = F.regexp_extract("path", r"/(events_[^/]+\.jsonl(?:/[^/]+)?)$", 1)
+    return found.select(
+        name.alias("file_name"), F.regexp_extract(name, r"^events_([^/]+)\.jsonl", 1).alias("batch_id"),
+        F.col("length").alias("size_bytes"),
+        F.convert_timezone(F.current_timezone(), F.lit("UTC"), F.col("modificationTime").cast("timestamp_ntz"))
+        .alias("landed_at")).where(F.col("file_name") != "")
+
+
+def audit_empty_files(warehouse: Warehouse, landing_root: str, load_id: str) -> None:
+    """Give each landed file of zero bytes its audit row, unless it has one."""
+    empty = {f.file_name: f.batch_id for f in landed_files(warehouse.spark, landing_root) if not f.size_bytes}
+    runs = warehouse.read("pipeline_runs")
+    known = runs.where(F.col("source_file").isin(list(empty))).select("source_file").distinct().collect()
+    rows = [(batch, name, 0, 0, 0, 0, utc_now())
+            for name, batch in empty.items() if name not in {r.source_file for r in known}]
+    if rows:
+        warehouse.append("pipeline_runs", warehouse.spark.createDataFrame(rows, runs.schema), load_id)
+
+
+def start_stream_ingest(warehouse: Warehouse, landed: DataFrame,
+                        lines_source: DataFrame | Callable[[list[str]], DataFrame], checkpoint: str,
+                        available_now: bool = True,
                         maintainers: tuple[MartMaintainer, ...] = ()) -> StreamingQuery:
-    """Start the ingest stream; returns the running query.
+    """Start loading the stream of ``landed`` files; returns the running query.
 
-    ``lines_source`` is the landed lines (a ``landing_lines`` table or
-    ``read_landing_folder`` over the landing root). With ``available_now``
-    the query processes everything listed so far and stops.
+    ``lines_source`` is as in ``ingest_listed_files``. With ``available_now`` the
+    query processes everything that has landed so far and stops.
     """
+    spark = warehouse.spark
+
     def handle(batch: DataFrame, epoch_id: int) -> None:
         token = stream_token(spark, checkpoint)
         # Spark runs one query at a time on a checkpoint, so a lock of this stream is a stale one.
@@ -95,28 +133,44 @@ def start_stream_ingest(spark: SparkSession, warehouse: Warehouse, manifest_dir:
             ingest_listed_files(warehouse, batch, lines_source, f"stream-{token}-{epoch_id:08d}",
                                 maintainers)
 
-    listing = (spark.readStream.schema(LANDING_FILES)
-               .option("maxFilesPerTrigger", files_per_trigger)
-               .parquet(manifest_dir))
-    writer = (listing.writeStream.foreachBatch(handle)
-              .option("checkpointLocation", checkpoint))
-    writer = writer.trigger(availableNow=True) if available_now else \
-        writer.trigger(processingTime="1 minute")
-    return writer.start()
+    writer = landed.writeStream.foreachBatch(handle).option("checkpointLocation", checkpoint)
+    trigger = {"availableNow": True} if available_now else {"processingTime": "1 minute"}
+    return writer.trigger(**trigger).start()
 
 
-def run_stream_ingest(spark: SparkSession, warehouse: Warehouse, manifest_dir: str,
-                      lines_source: DataFrame, checkpoint: str, files_per_trigger: int = 1,
+def run_stream_ingest(warehouse: Warehouse, landed: DataFrame,
+                      lines_source: DataFrame | Callable[[list[str]], DataFrame], checkpoint: str,
                       maintainers: tuple[MartMaintainer, ...] = ()) -> DataFrame:
-    """Catch up on every listed file, then return the stream's audit rows.
+    """Catch up on every landed file, then return the stream's audit rows.
 
     Mart maintainers run after each micro-batch; after catching up the marts
     reflect every loaded event.
     """
-    query = start_stream_ingest(spark, warehouse, manifest_dir, lines_source, checkpoint,
-                                files_per_trigger, True, maintainers)
+    query = start_stream_ingest(warehouse, landed, lines_source, checkpoint, True, maintainers)
     query.awaitTermination()
     if query.exception() is not None:
         raise query.exception()
-    runs = warehouse.read("pipeline_runs")
-    return runs.where(F.col("_metadata.file_path").contains(f"/load_id=stream-{query.id}-"))
+    return _stream_runs(warehouse, f"stream-{query.id}")
+
+
+def _stream_runs(warehouse: Warehouse, stream: str) -> DataFrame:
+    own = [s for s in warehouse.sources("pipeline_runs") if f"/load_id={stream}-" in s]
+    return warehouse.read_sources("pipeline_runs", own)
+
+
+def load_landing_folder(warehouse: Warehouse, landing_root: str, checkpoint: str,
+                        catalog_source: DataFrame | None = None, files_per_trigger: int = 1,
+                        enforce: bool = True) -> DataFrame:
+    """The recurring load of a folder: take what has landed since, then rebuild and check the marts.
+
+    Returns the audit rows, one for each file that this checkpoint has seen. Raises
+    ``QualityGateFailed`` as ``quality_gate`` does, with everything loaded.
+    """
+    spark = warehouse.spark
+    run_stream_ingest(warehouse, files_in_folder(spark, landing_root, files_per_trigger),
+                      lambda names: read_landing_folder(spark, landing_root, names=names), checkpoint)
+    stream = f"stream-{stream_token(spark, checkpoint)}"
+    with warehouse.writer_lock(stream, resume=True):
+        audit_empty_files(warehouse, landing_root, new_load_token(f"{stream}-empty"))
+        quality_gate(warehouse, catalog_source, enforce=enforce)
+    return _stream_runs(warehouse, stream)

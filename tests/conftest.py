@@ -17,8 +17,6 @@ def spark() -> SparkSession:
     session = build_session("local[*]", app_name="shopstream-tests", shuffle_partitions=8,
                             checkpoint_dir=os.path.join(scratch, "checkpoints"),
                             driver_memory="4g")
-    if not session.conf.get("spark.checkpoint.dir", None):
-        session.conf.set("spark.checkpoint.dir", os.path.join(scratch, "checkpoints"))
     session.sparkContext.setLogLevel("ERROR")
     yield session
 

@@ -5,7 +5,9 @@ from __future__ import annotations
 import datetime as dt
 
 from builders import as_line, event, lines_df, purchase
+from pyspark.sql import functions as F
 
+from shopstream.functions.timestamps import iso_utc_timestamp
 from shopstream.operators.parsing import read_landing
 from shopstream.operators.validation import validate_lines
 
@@ -120,3 +122,18 @@ def test_strings_are_kept_exactly(spark):
 def test_control_characters_are_shown_like_python(spark):
     odd = "pur\x01chase\x7f"
     assert errors(spark, [event(event_type=odd)]) == [f"unknown event_type: {odd!r}"]
+
+
+def test_times_are_utc_in_a_session_whose_zone_has_summer_time(spark):
+    texts = ["2025-10-26T00:30:00Z", "2025-10-26T01:30:00Z", "2025-10-26T03:30:00.25+02:00",
+             "2025-03-30T02:30", "2025-03-30T02:30:00-03:30", "2025-03-30T02:30:00+19:00", "2025-02-30T02:30:00Z"]
+    zone = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "Europe/Berlin")
+    try:
+        found = spark.createDataFrame([(t,) for t in texts], "t string").select(
+            iso_utc_timestamp(F.col("t")).cast("string")).collect()
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", zone)
+    assert [r[0] for r in found] == [
+        "2025-10-26 00:30:00", "2025-10-26 01:30:00", "2025-10-26 01:30:00.25", "2025-03-30 02:30:00",
+        "2025-03-30 06:00:00", None, None]
