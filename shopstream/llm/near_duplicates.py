@@ -19,7 +19,8 @@ from dataclasses import dataclass
 import numpy as np
 import pandas as pd
 import xxhash
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.errors import AnalysisException
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -137,15 +138,16 @@ def halves(bits: np.ndarray) -> list[np.ndarray]:
     return [(whole >> np.uint64(32)).astype(np.uint32), whole.astype(np.uint32)]
 
 
-def near_links(points: DataFrame, distance: int = 3, shard_rows: int = 4096,
-               sample_rows: int = 20_000) -> DataFrame:
+def near_links(points: DataFrame, distance: int = 3, shard_rows: int = 4096) -> DataFrame:
     """Links ``(a, b)`` that join all of ``points(bits, first)`` within ``distance``.
 
     ``bits`` must not repeat; ``first`` names a point. The trees are laid out on
-    a sample of ``sample_rows`` points, and all points are routed through them.
+    a sample that grows with the points, from 20,000 to 2 million, so that their leaves
+    do, too. All points are routed through them.
     """
     spark, slack = points.sparkSession, distance // 2
     total = points.count()
+    sample_rows = min(max(20_000, 8 * total // shard_rows), 2_000_000)
     rows = points.select("bits").orderBy(F.xxhash64("bits"), "bits").limit(sample_rows).collect()
     sample = halves(np.array([r.bits for r in rows], dtype=np.int64))
     leaf = max(8.0, shard_rows * len(rows) / max(total, 1))
@@ -181,32 +183,55 @@ def near_links(points: DataFrame, distance: int = 3, shard_rows: int = 4096,
     return dealt.groupBy("shard").applyInPandas(join, "a long, b long")
 
 
+def _groups(marked: DataFrame, distance: int) -> DataFrame:
+    """``bits``, ``group`` and ``component_id``: the groups that links join, and their smallest ids.
+
+    A group is named by one of its fingerprints, since ids may be missing or repeat.
+    """
+    points = materialize(marked.groupBy("bits").agg(F.min("doc_id").alias("first")), "points")
+    roots = connected_components(near_links(points.select("bits", F.col("bits").alias("first")), distance))
+    grouped = materialize(points.join(roots, points["bits"] == roots["node"], "left").select(
+        "bits", "first", F.coalesce("root", "bits").alias("group")), "groups")
+    return grouped.select("bits", "group").join(
+        grouped.groupBy("group").agg(F.min("first").alias("component_id")), "group")
+
+
 def group_near_duplicates(docs: DataFrame, words: int = 3, distance: int = 3) -> DataFrame:
     """``doc_id``, ``bits`` and ``component_id``, the smallest id reachable over links.
 
     Null and empty texts share fingerprint 0 and are linked like any other.
-    Repeated rows give repeated rows with one component. A document without an id
-    belongs to the component of its fingerprint, which is null if no other has an id.
+    Repeated rows give repeated rows with one component. A component without any id
+    has a null ``component_id``.
     """
     marked = materialize(fingerprint(docs, ["doc_id"], words), "simhash")
-    points = materialize(marked.groupBy("bits").agg(F.min("doc_id").alias("first")), "points")
-    roots = connected_components(near_links(points.where(F.col("first").isNotNull()), distance))
-    groups = (points.join(roots, points["first"] == roots["node"], "left")
-              .select("bits", F.coalesce("root", "first").alias("component_id")))
-    return marked.join(groups, "bits").select("doc_id", "bits", "component_id")
+    return marked.join(_groups(marked, distance), "bits").select("doc_id", "bits", "component_id")
+
+
+def with_position(docs: DataFrame) -> DataFrame:
+    """The documents with ``_file`` and ``_row``, which name a row each time the table is read.
+
+    Tables that no Parquet files hold are stored first.
+    """
+    try:
+        return docs.withColumns({"_file": F.xxhash64("_metadata.file_path"), "_row": F.col("_metadata.row_index")})
+    except AnalysisException:
+        return materialize(docs.withColumns(
+            {"_file": F.lit(0).cast("long"), "_row": F.monotonically_increasing_id()}), "numbered")
 
 
 def keep_one_of_each(docs: DataFrame, words: int = 3, distance: int = 3) -> DataFrame:
-    """The documents without near duplicates: of each group, the one with the smallest id.
+    """One row of each group of near duplicates, and every text without any.
 
-    Of rows that repeat an id, one stays. Rows without an id all stay.
+    The row with the smallest id stays, one without an id only if there is no other; a
+    hash of the text settles ties. Different texts that share an id are judged apart.
     """
-    groups = group_near_duplicates(docs, words, distance)
-    first = groups.where(F.col("doc_id") == F.col("component_id")).select("doc_id")
-    one = F.row_number().over(Window.partitionBy("doc_id").orderBy("doc_id"))
-    kept = (docs.join(first, "doc_id", "left_semi").withColumn("_copy", one)
-            .where(F.col("_copy") == 1).select(*docs.columns))
-    return kept.unionByName(docs.where(F.col("doc_id").isNull()))
+    rows = with_position(docs)
+    marked = materialize(fingerprint(rows.withColumn("_text", F.xxhash64("text")),
+                                     ["doc_id", "_text", "_file", "_row"], words), "simhash")
+    best = F.min(F.struct(F.isnull("doc_id"), "doc_id", "_text", "_file", "_row")).alias("best")
+    kept = marked.join(_groups(marked, distance), "bits").groupBy("group").agg(best)
+    return (rows.join(kept.select("best._file", "best._row"), ["_file", "_row"], "left_semi")
+            .select(*docs.columns))
 
 
 def document_groups(spark: SparkSession, folder: str) -> DataFrame:

@@ -21,7 +21,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shopstream.llm.batches import read_table
-from shopstream.llm.spans import apart, count_kind, listed, matches
+from shopstream.llm.spans import apart, count_kind, listed, matches, once
 from shopstream.sources.staging import materialize, remove_stages
 
 KINDS = ("assign", "access", "hex", "random")
@@ -60,14 +60,9 @@ def _numbers(value: Column, alphabet: Column) -> Column:
         F.call_function("locate", c, alphabet) - 0.5) / F.length(alphabet))
 
 
-def _once(value: Column, use) -> Column:
-    """``use`` of the value, which is computed once however often it is used."""
-    return F.transform(F.array(value), use)[0]
-
-
 def _tail(z: Column) -> Column:
     """Probability that a standard normal value is above ``z``, by a logistic approximation."""
-    return _once(z, lambda z: 1 / (1 + F.exp(F.least(1.5976 * z + 0.07056 * z * z * z, F.lit(600.0)))))
+    return once(z, lambda z: 1 / (1 + F.exp(F.least(1.5976 * z + 0.07056 * z * z * z, F.lit(600.0)))))
 
 
 def _sum(values: Column, term) -> Column:
@@ -99,7 +94,7 @@ def randomness(numbers: Column, count: Column, base: Column) -> Column:
     serial_z = F.abs(_sum(pairs, lambda p: (p["a"] - 0.5) * (p["b"] - 0.5))) * 12 / F.sqrt(steps)
     logs = -2 * (F.log(_tail(spread_z)) + F.log(F.least(2 * _tail(runs_z), F.lit(1.0)))
                  + F.log(F.least(2 * _tail(serial_z), F.lit(1.0))))
-    return _once(logs / 2, lambda half: F.exp(-half) * (1 + half + half * half / 2))
+    return once(logs / 2, lambda half: F.exp(-half) * (1 + half + half * half / 2))
 
 
 def _in_class(k: int):
@@ -169,7 +164,7 @@ def _decoded(span: Column) -> Column:
 def _tested(span: Column) -> Column:
     """The span with its length class (powers of two) and the evidence against randomness."""
     length = F.length(span["value"])
-    chance = _once(_numbers(span["value"], span["alphabet"]),
+    chance = once(_numbers(span["value"], span["alphabet"]),
                    lambda numbers: randomness(numbers, length, F.length(span["alphabet"])))
     return F.struct(span["start"].alias("start"), span["stop"].alias("stop"),
                     F.floor(F.log2(length)).cast("int").alias("size"),

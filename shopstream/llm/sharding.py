@@ -38,14 +38,14 @@ def shard_documents(docs: DataFrame, shards: int = 8, bundles: int = BUNDLES) ->
     """``doc_id``, ``size``, ``text_crc32``, ``shard`` and ``slot`` (from 0 in each shard).
 
     A document's size is its UTF-8 bytes plus 1, so null and empty texts weigh
-    1. Null texts form one group. Equal texts always share a shard, repeated
+    1. Null texts count as empty ones. Equal texts always share a shard, repeated
     rows included, so a group above the mean load makes its shard the largest.
     """
     data = F.coalesce(F.col("text").cast("string"), F.lit(""))
     rows = materialize(docs.select(
         "doc_id", (F.octet_length(data).cast("long") + 1).alias("size"),
         F.crc32(data.cast("binary")).alias("text_crc32"),
-        F.pmod(F.xxhash64("text"), F.lit(bundles)).alias("bundle")), "sizes")
+        F.pmod(F.xxhash64(data), F.lit(bundles)).alias("bundle")), "sizes")
     loads = rows.groupBy("bundle").agg(F.sum("size").alias("load")).toPandas()
     placed = schedule(dict(zip(loads["bundle"].tolist(), loads["load"].tolist(), strict=True)), shards)
     where = docs.sparkSession.createDataFrame(
