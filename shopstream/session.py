@@ -19,8 +19,6 @@ SESSION_CONFIG = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.sources.partitionColumnTypeInference.enabled": "false",
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
-    # Joins on bucket and id need no shuffle of a table that is bucketed by the first.
-    "spark.sql.requireAllClusterKeysForCoPartition": "false",
 }
 
 

@@ -20,6 +20,9 @@ from pyspark.sql import functions as F
 from shopstream.sources.warehouse import Warehouse, new_load_token
 
 TABLE = "loaded_ids"
+# Off, a join on bucket and id takes a table bucketed by the first as it lies. Elsewhere it
+# stays on, since joins dealt by some of their keys only can be skewed.
+ALL_KEYS = "spark.sql.requireAllClusterKeysForCoPartition"
 IDS_IN_A_BUCKET = 5_000_000
 
 
@@ -37,6 +40,16 @@ def _table_name(warehouse: Warehouse) -> Iterator[str]:
         warehouse.spark.sql(f"DROP TABLE IF EXISTS {name}")
 
 
+@contextlib.contextmanager
+def _setting(warehouse: Warehouse, key: str, value: str) -> Iterator[None]:
+    before = warehouse.spark.conf.get(key)
+    warehouse.spark.conf.set(key, value)
+    try:
+        yield
+    finally:
+        warehouse.spark.conf.set(key, before)
+
+
 def _write(warehouse: Warehouse, events: DataFrame, load_id: str, buckets: int) -> str:
     path = warehouse.new_folder(TABLE, load_id)
     ids = events.select("event_id", bucket_of(buckets).alias("id_bucket"))
@@ -76,7 +89,7 @@ def indexed_ids(warehouse: Warehouse, candidates: DataFrame,
     hit = [r[0] for r in candidates.select(bucket_of(buckets)).distinct().collect()]
     own = warehouse.sources(TABLE, exclude_load) if exclude_load else []
     parts = [p for p in warehouse.sources(TABLE) if p not in own]
-    with _table_name(warehouse) as name:
+    with _table_name(warehouse) as name, _setting(warehouse, ALL_KEYS, "false"):
         warehouse.spark.sql(
             f"CREATE TABLE {name} (event_id STRING, id_bucket INT, part INT) USING parquet "
             f"PARTITIONED BY (part) CLUSTERED BY (id_bucket) SORTED BY (event_id) INTO {buckets} BUCKETS "
