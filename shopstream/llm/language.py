@@ -11,7 +11,9 @@ and a batch of windows takes two matrix products.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+import zlib
+from collections import Counter
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -21,17 +23,27 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from shopstream.llm.batches import held_out, limit_batches, map_texts, read_table
+from shopstream.sources.staging import materialize, remove_stages
 
 UNDETERMINED = "und"
 
 ORDERS = (1, 2, 3, 4)
 BUCKETS = 1 << 13
 WINDOW_BYTES = 4096
+LEARNED_BYTES = 2048
 # ASCII bytes that are no letters carry no language and become spaces.
 _LETTERS = bytes(b if b >= 128 or chr(b).isalpha() else 32 for b in range(256))
 _FIELDS = [T.StructField("lang_pred", T.StringType()), T.StructField("score", T.DoubleType())]
 
 
+@dataclass(frozen=True)
+class Space:
+    """Landmarks, and the matrix that turns likeness to them into coordinates."""
+
+    landmarks: np.ndarray
+    root: np.ndarray
+
+
 @dataclass(frozen=True)
 class LanguageModel:
     """Landmarks (one presence vector a row) and the regression weights on them."""
@@ -73,36 +85,66 @@ def prepare(text: str | None) -> bytes:
     return b" ".join((text or "").lower().encode("utf-8", "replace").translate(_LETTERS).split())
 
 
-def fit(examples: list[tuple[str, str]], landmarks: int = 256, ridge: float = 1e-3) -> LanguageModel:
-    """Learn from (text, language) pairs; short cuts of each text are learned as well."""
-    texts, labels = [], []
-    for i, (text, lang) in enumerate(examples):
-        data = prepare(text)
-        at = (i * 7919) % max(1, len(data) - 60)
-        for cut in (data[:WINDOW_BYTES // 2], data[at:at + 200], data[at:at + 40]):
-            if cut.strip():
-                texts.append(cut)
-                labels.append(lang)
-    languages = tuple(sorted(set(labels)))
-    if not languages:
-        return LanguageModel((), np.zeros((0, BUCKETS), np.float32), np.zeros((0, 0), np.float32))
-    rows, _ = presence(texts, window=WINDOW_BYTES * 2)
-    index = np.array([languages.index(x) for x in labels])
-    rank = np.zeros(len(index), dtype=np.int64)  # place among the texts of the same language
-    for k in range(len(languages)):
-        own = np.flatnonzero(index == k)
+def cuts(data: bytes) -> list[bytes]:
+    """What is learned of a prepared text: each of its windows, and two short cuts of every one."""
+    found = []
+    for start in range(0, len(data), LEARNED_BYTES):
+        window = data[start:start + LEARNED_BYTES]
+        at = zlib.crc32(window) % max(1, len(window) - 60)
+        found += [window, window[at:at + 200], window[at:at + 40]]
+    return [c for c in found if c.strip()]
+
+
+def nystrom(examples: list[tuple[str, str]], landmarks: int) -> Space:
+    """Choose landmarks among the cuts of (text, language) pairs, the languages in turn."""
+    pieces = [(c, lang) for text, lang in examples for c in cuts(prepare(text))]
+    if not pieces:
+        return Space(np.zeros((0, BUCKETS), np.float32), np.zeros((0, 0)))
+    labels = np.array([lang for _, lang in pieces], dtype=object)
+    rank = np.zeros(len(pieces), dtype=np.int64)  # place among the cuts of the same language
+    for k, lang in enumerate(sorted(set(labels))):
+        own = np.flatnonzero(labels == lang)
         rank[own] = np.random.default_rng(k).permutation(len(own))
     chosen = np.argsort(rank, kind="stable")[:landmarks]
-    marks = rows[chosen]
+    marks, _ = presence([pieces[i][0] for i in chosen], window=WINDOW_BYTES)
     values, vectors = np.linalg.eigh(kernel(marks, marks).astype(np.float64))
     use = values > 1e-6 * values.max()
-    root = vectors[:, use] / np.sqrt(values[use])
-    space = kernel(rows, marks) @ root
-    targets = np.eye(len(languages))[index]
-    weight = 1 / np.bincount(index)[index]  # each language counts alike
-    gram = (space * weight[:, None]).T @ space
-    solved = np.linalg.solve(gram + ridge * np.eye(len(gram)), (space * weight[:, None]).T @ targets)
-    return LanguageModel(languages, marks, (root @ solved).astype(np.float32))
+    return Space(marks, vectors[:, use] / np.sqrt(values[use]))
+
+
+def moments(space: Space, examples: Iterable[tuple[str, int, float]],
+            languages: int) -> tuple[np.ndarray, np.ndarray]:
+    """The two sums that the regression needs, over all cuts of (text, language, weight) rows.
+
+    A text's weight is shared by its cuts. Sums of parts of the texts add up to
+    those of all, so each task sends only these two small matrices.
+    """
+    size = space.root.shape[1]
+    gram, cross = np.zeros((size, size)), np.zeros((size, languages))
+    for text, lang, weight in examples:
+        pieces = cuts(prepare(text))
+        for start in range(0, len(pieces), 384):
+            rows, _ = presence(pieces[start:start + 384], window=WINDOW_BYTES)
+            at = kernel(rows, space.landmarks) @ space.root
+            gram += weight / len(pieces) * (at.T @ at)
+            cross[:, lang] += weight / len(pieces) * at.sum(axis=0)
+    return gram, cross
+
+
+def solve(space: Space, languages: tuple[str, ...], gram: np.ndarray, cross: np.ndarray,
+          ridge: float = 1e-3) -> LanguageModel:
+    """The ridge regression for each language against the rest."""
+    solved = np.linalg.solve(gram + ridge * np.eye(len(gram)), cross)
+    return LanguageModel(languages, space.landmarks, (space.root @ solved).astype(np.float32))
+
+
+def fit(examples: list[tuple[str, str]], landmarks: int = 256) -> LanguageModel:
+    """Learn from (text, language) pairs in this process; each language counts alike."""
+    count = Counter(lang for _, lang in examples)
+    languages = tuple(sorted(count))
+    space = nystrom(examples, landmarks)
+    return solve(space, languages, *moments(
+        space, [(text, languages.index(lang), 1 / count[lang]) for text, lang in examples], len(languages)))
 
 
 def predict(model: LanguageModel, texts: list[str | None]) -> tuple[list[str], np.ndarray]:
@@ -140,20 +182,46 @@ def _blocks(places: np.ndarray, texts: list[str | None],
 
 
 def learn_languages(docs: DataFrame, usable: Column, per_language: int = 400,
-                    max_chars: int = 20_000) -> LanguageModel:
-    """Fit on at most ``per_language`` documents of each language.
+                    landmarks: int = 256) -> LanguageModel:
+    """Fit on at most ``per_language`` documents of each language, whole texts.
 
-    The sample is the same whatever the partitioning: those with the smallest
-    hash of their id. Of a very long sampled text ``max_chars`` are learned.
+    The sample is the same whatever the partitioning: the rows with the smallest
+    hash of id and text, repeated rows once. The landmarks are cut from one
+    window of some of them. Tasks add up the regression's sums over all windows.
     """
-    labelled = docs.where(usable & F.col("lang").isNotNull() & F.col("text").isNotNull())
-    by_hash = Window.partitionBy("lang").orderBy(F.xxhash64("doc_id"), "doc_id")
-    chosen = (labelled.select("doc_id", "lang").withColumn("place", F.row_number().over(by_hash))
-              .where(F.col("place") <= per_language).select("doc_id"))
-    rows = (labelled.join(F.broadcast(chosen), "doc_id", "left_semi")
-            .select("doc_id", F.substring("text", 1, max_chars).alias("text"), "lang").collect())
-    rows.sort(key=lambda r: (r.doc_id, r.lang, r.text))
-    return fit([(r.text, r.lang) for r in rows])
+    spark = docs.sparkSession
+    labelled = (docs.where(usable & F.col("lang").isNotNull() & F.col("text").isNotNull())
+                .select("lang", "text", F.xxhash64("doc_id", "text").alias("key")))
+    by_hash = Window.partitionBy("lang").orderBy("key")
+    chosen = (labelled.select("lang", "key").withColumn("place", F.row_number().over(by_hash))
+              .where(F.col("place") <= per_language).groupBy("lang", "key").agg(F.min("place").alias("place")))
+    stages: list[str] = []
+    sample = materialize(labelled.join(F.broadcast(chosen), ["lang", "key"])
+                         .dropDuplicates(["lang", "key"]).sortWithinPartitions("lang", "key"),
+                         "language-sample", stages)
+    count = {r["lang"]: r["count"] for r in sample.groupBy("lang").count().collect()}
+    languages = tuple(sorted(count))
+    start = F.pmod("key", F.greatest(F.length("text") - LEARNED_BYTES, F.lit(1))).cast("int") + 1
+    some = (sample.where(F.col("place") <= -(-landmarks // max(1, len(languages))))
+            .select("lang", "key", F.substring("text", start, F.lit(LEARNED_BYTES)).alias("text")).collect())
+    space = nystrom([(r.text, r.lang) for r in sorted(some, key=lambda r: (r.lang, r.key))], landmarks)
+    shared = spark.sparkContext.broadcast(space)
+
+    def add_up(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        rows = ((text, languages.index(lang), 1 / count[lang])
+                for batch in batches for text, lang in zip(batch["text"], batch["lang"], strict=True))
+        gram, cross = moments(shared.value, rows, len(languages))
+        yield pd.DataFrame({"gram": [gram.tobytes()], "cross": [cross.tobytes()]})
+
+    limit_batches(spark)
+    sums = (sample.select("text", "lang").coalesce(16)
+            .mapInPandas(add_up, "gram binary, `cross` binary").collect())
+    remove_stages(spark, stages)
+    size = space.root.shape[1]
+    gram = sum((np.frombuffer(r["gram"]).reshape(size, size) for r in sums), np.zeros((size, size)))
+    cross = sum((np.frombuffer(r["cross"]).reshape(size, -1) for r in sums if len(r["cross"])),
+                np.zeros((size, len(languages))))
+    return solve(space, languages, gram, cross)
 
 
 def identify(docs: DataFrame, model: LanguageModel, keep: list[str]) -> DataFrame:

@@ -53,7 +53,7 @@ def targets(sizes: DataFrame, weights: tuple[int, ...] = (1, 2, 3), max_epochs:
 def _sized(docs: DataFrame, seed: int) -> DataFrame:
     """The documents with their number of words and their place in the seeded order."""
     return (docs.withColumn("_size", word_count("text"))
-            .withColumn("_place", F.xxhash64(F.lit(seed), "doc_id")))
+            .withColumn("_place", F.xxhash64(F.lit(seed), "doc_id", "text")))
 
 
 def plan(sized: DataFrame, weights: tuple[int, ...] = (1, 2, 3), max_epochs: int = 3) -> DataFrame:
@@ -61,7 +61,8 @@ def plan(sized: DataFrame, weights: tuple[int, ...] = (1, 2, 3), max_epochs: int
 
     All documents are taken ``epochs`` times, those before ``last_place`` in the
     seeded order once more, and the one at that place only ``last_words`` of its
-    words. No task holds a whole source: the order is cut into bins, whose totals
+    words. Rows equal in id and text share a place and, if it is the last, the words
+    left, so that less than a word of each is missed. No task holds a whole source: the order is cut into bins, whose totals
     are known before their rows. ``sized`` is read twice; pass a stored table.
     """
     rows = sized.select("source", "_size", "_place", F.pmod("_place", F.lit(BINS)).alias("bin"))
@@ -80,11 +81,12 @@ def plan(sized: DataFrame, weights: tuple[int, ...] = (1, 2, 3), max_epochs: int
               .rowsBetween(Window.unboundedPreceding, Window.currentRow))
     same = F.col("r.source").eqNullSafe(F.col("l.source")) & (F.col("r.bin") == F.col("l.bin"))
     last = (rows.alias("r").join(last_bin.alias("l"), same)
-            .select("r.source", "r.bin", "_place", "_size", "left", "start")
+            .groupBy("r.source", "r.bin", "_place", "left", "start")
+            .agg(F.sum("_size").alias("_size"), F.count("*").alias("copies"))
             .withColumn("before", F.col("start") + F.sum("_size").over(within) - F.col("_size"))
             .where((F.col("before") < F.col("left")) & (F.col("left") <= F.col("before") + F.col("_size")))
             .select("source", F.col("bin").alias("last_bin"), F.col("_place").alias("last_place"),
-                    (F.col("left") - F.col("before")).alias("last_words")))
+                    F.floor((F.col("left") - F.col("before")) / F.col("copies")).alias("last_words")))
     return (goals.alias("g").join(last.alias("l"), F.col("g.source").eqNullSafe(F.col("l.source")), "left")
             .select("g.source", "source_size", "target", "epochs", "last_bin", "last_place", "last_words"))
 
@@ -110,9 +112,9 @@ def mix(docs: DataFrame, weights: tuple[int, ...] = (1, 2, 3), max_epochs: int =
     """``doc_id``, ``size``, ``source_size``, ``target`` and ``taken``, in words.
 
     ``taken`` divided by ``size`` is how often the mix repeats a document. The
-    choice depends on the seed and the ids only, so reruns agree. A null source
-    is a source of its own. Texts without words are never taken. Rows that
-    repeat an id share one place in the order and are taken alike.
+    choice depends on the seed, the ids and the texts only, so reruns agree. A null
+    source is a source of its own. Texts without words are never taken. Rows that
+    repeat both id and text share one place in the order and are taken alike.
     """
     sized = materialize(_sized(docs, seed).select("doc_id", "source", "_size", "_place"), "words")
     return _apply(sized, plan(sized, weights, max_epochs)).select(

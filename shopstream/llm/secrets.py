@@ -31,9 +31,9 @@ ASSIGN = (r"(?i)(?:password|passwd|secret|token|api_?key)[\"']?\x20*[:=]\x20*[\"
 ASSIGNED = r"^(?i:password|passwd|secret|token|api_?key)[\"']?\x20*[:=]\x20*[\"']?([A-Za-z0-9+/_.=-]+)$"
 ACCESS = r"AKIA[A-Z0-9]++"
 HEX = r"(?<![0-9a-f])[0-9a-f]{32,}+"
-# At least 24 characters with a letter and a digit among them.
+# At least 16 characters with a letter and a digit among them.
 TOKEN = (r"(?<![A-Za-z0-9+/_-])(?=[A-Za-z+/_-]*+[0-9])(?=[0-9+/_-]*+[A-Za-z])"
-         r"[A-Za-z0-9+/_-]{24,}+")
+         r"[A-Za-z0-9+/_-]{16,}+")
 
 _DIGITS, _UPPER = "0123456789", "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
 _LOWER = _UPPER.lower()
@@ -162,12 +162,12 @@ def _decoded(span: Column) -> Column:
 
 
 def _tested(span: Column) -> Column:
-    """The span with its length class (powers of two) and the evidence against randomness."""
+    """The span with its length class (two to each power of two) and the evidence against randomness."""
     length = F.length(span["value"])
     chance = once(_numbers(span["value"], span["alphabet"]),
                    lambda numbers: randomness(numbers, length, F.length(span["alphabet"])))
     return F.struct(span["start"].alias("start"), span["stop"].alias("stop"),
-                    F.floor(F.log2(length)).cast("int").alias("size"),
+                    F.floor(2 * F.log2(length)).cast("int").alias("size"),
                     F.floor(F.least(-10 * F.log10(F.greatest(chance, F.lit(1e-300))), F.lit(3000.0)))
                     .cast("int").alias("evidence"))
 

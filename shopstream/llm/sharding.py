@@ -2,17 +2,16 @@
 
 Longest-processing-time scheduling: groups that must stay together are sorted
 by size, and each goes to the shard with the least load so far, which a heap
-finds. Documents with equal text form a group. Groups are first dealt into a
-fixed number of bundles by a hash of their text, so the schedule has a bounded
-length however large the corpus is. A bundle with a very large group weighs what
-that group weighs, and is placed first.
+finds. Documents with equal text form a group. Every group that holds at least a
+65,536th of the corpus is placed by itself; there can't be more of them than that.
+The many small ones are dealt into as many bundles by a hash of their text. So the
+schedule has a bounded length however large the corpus is.
 """
 
 from __future__ import annotations
 
 import heapq
 
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -23,7 +22,7 @@ from shopstream.sources.staging import materialize
 BUNDLES = 1 << 16
 
 
-def schedule(sizes: dict[int, int], shards: int) -> dict[int, int]:
+def schedule(sizes: dict, shards: int) -> dict:
     """Largest first, each to the least loaded shard; ties go to the smaller number."""
     heap = [(0, shard) for shard in range(shards)]
     placed = {}
@@ -45,14 +44,22 @@ def shard_documents(docs: DataFrame, shards: int = 8, bundles: int = BUNDLES) ->
     rows = materialize(docs.select(
         "doc_id", (F.octet_length(data).cast("long") + 1).alias("size"),
         F.crc32(data.cast("binary")).alias("text_crc32"),
-        F.pmod(F.xxhash64(data), F.lit(bundles)).alias("bundle")), "sizes")
-    loads = rows.groupBy("bundle").agg(F.sum("size").alias("load")).toPandas()
-    placed = schedule(dict(zip(loads["bundle"].tolist(), loads["load"].tolist(), strict=True)), shards)
-    where = docs.sparkSession.createDataFrame(
-        pd.DataFrame({"bundle": list(placed), "shard": list(placed.values())}, dtype="int64"),
-        "bundle long, shard long")
-    dealt = rows.join(F.broadcast(where), "bundle").withColumn("shard", F.col("shard").cast("int"))
-    return number_rows(dealt, "shard", "doc_id", "slot").drop("bundle")
+        F.xxhash64(data).alias("group")), "sizes")
+    whole = rows.agg(F.sum("size")).first()[0] or 0
+    bundle = F.pmod("group", F.lit(bundles))
+    large = F.col("load") * bundles >= whole
+    loads = (rows.groupBy("group").agg(F.sum("size").cast("double").alias("load"))
+             .groupBy(F.when(large, F.col("group")).alias("group"), F.when(~large, bundle).alias("bundle"))
+             .agg(F.sum("load").cast("long").alias("load")).collect())  # at most twice the bundles
+    placed = schedule({(r["bundle"] is None, r["group"] or r["bundle"] or 0): r["load"] for r in loads}, shards)
+    single, shared = (docs.sparkSession.createDataFrame(
+        [(key, shard) for (alone, key), shard in placed.items() if alone == wanted], schema)
+        for wanted, schema in ((True, "group long, alone int"), (False, "bundle long, together int")))
+    dealt = (rows.join(F.broadcast(single), "group", "left").withColumn("bundle", bundle)
+             .join(F.broadcast(shared), "bundle", "left")
+             .withColumn("shard", F.coalesce("alone", "together")))
+    return (number_rows(dealt, "shard", "doc_id", "slot")
+            .select("doc_id", "size", "text_crc32", "shard", "slot"))
 
 
 def document_shards(spark: SparkSession, folder: str) -> DataFrame:

@@ -11,6 +11,7 @@ toxic texts doesn't become a sign of toxicity.
 from __future__ import annotations
 
 import re
+from collections.abc import Callable
 from dataclasses import dataclass
 
 import numpy as np
@@ -19,7 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from shopstream.llm.batches import held_out, map_texts, read_table
-from shopstream.sources.staging import materialize
+from shopstream.sources.staging import materialize, remove_stages
 
 # Terms that can stand for each other in a sentence; the first of each row is neutral.
 IDENTITY_TERMS = (
@@ -33,6 +34,8 @@ IDENTITY_TERMS = (
     ("adult", "old", "young", "disabled", "blind", "deaf"),
 )
 THRESHOLD = 0.3
+DOUBT = 3
+CROWDING = 5
 STEM_LETTERS = range(4, 9)
 _WORD = re.compile(r"[^\W\d_]+")
 
@@ -51,54 +54,115 @@ def words(text: str | None) -> set[str]:
     return whole.union(*({w[:n] + "-" for w in whole if len(w) > n} for n in STEM_LETTERS))
 
 
-def swap_penalty(vocabulary: list[str], mentions: np.ndarray) -> np.ndarray:
-    """Quadratic form of the score changes that swapping terms would cause.
+@dataclass(frozen=True)
+class Entries:
+    """A matrix held as the row, column and value of its entries."""
+
+    row: np.ndarray
+    column: np.ndarray
+    value: np.ndarray
+    shape: tuple[int, int]
+
+    def times(self, vector: np.ndarray) -> np.ndarray:
+        return np.bincount(self.row, self.value * vector[self.column], self.shape[0])
+
+    def transposed_times(self, vector: np.ndarray) -> np.ndarray:
+        return np.bincount(self.column, self.value * vector[self.row], self.shape[1])
+
+    @staticmethod
+    def of(rows: list[dict[int, float]], columns: int) -> Entries:
+        lengths = [len(r) for r in rows]
+        return Entries(np.repeat(np.arange(len(rows)), lengths),
+                       np.fromiter((c for r in rows for c in r), np.int64, sum(lengths)),
+                       np.fromiter((v for r in rows for v in r.values()), np.float64, sum(lengths)),
+                       (len(rows), columns))
+
+
+def swaps(vocabulary: list[str], mentions: np.ndarray) -> tuple[Entries, np.ndarray]:
+    """The change in features that each swap of two terms causes, and how often it counts.
 
     ``mentions`` has the number of labelled texts with each word. A swap changes
     the term and its beginnings, except for those that both terms share. What
     is not in the vocabulary has no weight, so swapping with it counts in full.
     """
     place = {word: i for i, word in enumerate(vocabulary)}
-    form = np.zeros((len(vocabulary), len(vocabulary)))
+    changes, counts = [], []
     for group in IDENTITY_TERMS:
         for term in group:
-            if (a := place.get(term)) is None:
-                continue
             for other in group:
-                if other != term:
-                    change = np.zeros(len(vocabulary))
-                    change[[place[w] for w in words(term) - words(other) if w in place]] = 1
-                    change[[place[w] for w in words(other) - words(term) if w in place]] = -1
-                    form += mentions[a] / (len(group) - 1) * np.outer(change, change)
-    return form
+                if term in place and other != term:
+                    lost = {place[w]: 1.0 for w in words(term) - words(other) if w in place}
+                    won = {place[w]: -1.0 for w in words(other) - words(term) if w in place}
+                    changes.append(lost | won)
+                    counts.append(mentions[place[term]] / (len(group) - 1))
+    return Entries.of(changes, len(vocabulary) + 1), np.array(counts)
+
+
+def _solve(product: Callable[[np.ndarray], np.ndarray], diagonal: np.ndarray, goal: np.ndarray,
+           most: int = 40, tolerance: float = 1e-2) -> np.ndarray:
+    """Conjugate gradients: ``x`` with ``product(x)`` close to ``goal``."""
+    x, rest = np.zeros_like(goal), goal.copy()
+    scaled = rest / diagonal
+    way, size = scaled.copy(), rest @ scaled
+    for _ in range(most):
+        if np.linalg.norm(rest) <= tolerance * np.linalg.norm(goal):
+            break
+        along = product(way)
+        step = size / (way @ along)
+        x += step * way
+        rest -= step * along
+        scaled = rest / diagonal
+        before, size = size, rest @ scaled
+        way = scaled + size / before * way
+    return x
 
 
 def fit(vocabulary: list[str], rows: list[list[int]], toxic: np.ndarray, weight: np.ndarray,
         ridge: float = 1.0, fairness: float = 1.0, steps: int = 12) -> ToxicityModel:
-    """Newton steps for a logistic regression with both penalties; the base weight has none."""
-    x = np.zeros((len(rows), len(vocabulary) + 1), dtype=np.float32)
-    x[:, -1] = 1
-    for i, row in enumerate(rows):
-        x[i, row] = 1
-    penalty = np.eye(len(vocabulary) + 1) * ridge
-    penalty[-1, -1] = 1e-3
-    penalty[:-1, :-1] += fairness * swap_penalty(vocabulary, x[:, :-1].sum(axis=0))
-    beta = np.zeros(len(vocabulary) + 1)
+    """Newton steps for a logistic regression with both penalties; the base weight has none.
+
+    Only the words that a text has are stored, so the vocabulary may be of any size.
+    Where there are more words than texts, many of them differ between the classes by
+    chance and would add up. So a word's weight then costs the more, the
+    fewer standard errors its share differs by; from ``DOUBT`` of them on, that fades.
+    """
+    base = len(vocabulary)
+    x = Entries.of([dict.fromkeys([*row, base], 1.0) for row in rows], base + 1)
+    mentions = x.transposed_times(np.ones(len(rows)))
+    change, counts = swaps(vocabulary, mentions)
+    counts = fairness * counts
+    ones, zeros = max(1.0, toxic.sum()), max(1.0, len(toxic) - toxic.sum())
+    in_toxic, share = x.transposed_times(toxic), mentions / (ones + zeros)
+    error = np.sqrt(np.maximum(share * (1 - share), 1e-9) * (1 / ones + 1 / zeros))
+    evidence = np.abs(in_toxic / ones - (mentions - in_toxic) / zeros) / error
+    doubt = (DOUBT / np.maximum(evidence, DOUBT)) ** 4
+    keep_small = ridge * (1 + CROWDING * max(0, base / max(1, len(rows)) - 1) * doubt)
+    keep_small[-1] = 1e-3
+
+    def penalty(beta: np.ndarray) -> np.ndarray:
+        return keep_small * beta + change.transposed_times(counts * change.times(beta))
+
+    beta = np.zeros(base + 1)
     for _ in range(steps):
-        p = 1 / (1 + np.exp(-np.clip(x @ beta, -30, 30)))
-        slope = x.T @ (weight * (toxic - p)) - penalty @ beta
-        curve = x.T @ (x * (weight * np.maximum(p * (1 - p), 1e-4))[:, None].astype(np.float32))
-        beta += np.linalg.solve(curve + penalty, slope)
+        p = 1 / (1 + np.exp(-np.clip(x.times(beta), -30, 30)))
+        curve = weight * np.maximum(p * (1 - p), 1e-4)
+        step = _solve(lambda v, c=curve: x.transposed_times(c * x.times(v)) + penalty(v),
+                      x.transposed_times(curve) + keep_small + np.bincount(
+                          change.column, counts[change.row], base + 1),
+                      x.transposed_times(weight * (toxic - p)) - penalty(beta))
+        beta += step
+        if np.abs(step).max() < 1e-3:
+            break
     return ToxicityModel(dict(zip(vocabulary, beta[:-1].tolist(), strict=True)), float(beta[-1]))
 
 
-def learn_toxicity(docs: DataFrame, labels: DataFrame, usable: Column, per_class: int = 5_000,
-                   vocabulary_size: int = 512) -> ToxicityModel:
+def learn_toxicity(docs: DataFrame, labels: DataFrame, usable: Column,
+                   per_class: int = 5_000) -> ToxicityModel:
     """Fit on at most ``per_class`` toxic and as many other labelled documents.
 
     The sample holds the rows with the smallest hash of their id, weighted so
-    that both classes count by their true share. Its vocabulary is the words
-    whose frequency differs most between them, and all identity terms. With
+    that both classes count by their true share. Its vocabulary is all identity terms and
+    every word and beginning that occurs in at least five of its texts. With
     labels of one class only, or none with a text, every text gets the same score.
     """
     known = labels.where(usable & F.col("toxic").isin(0, 1)).select("doc_id", "toxic")
@@ -107,31 +171,27 @@ def learn_toxicity(docs: DataFrame, labels: DataFrame, usable: Column, per_class
         return ToxicityModel({}, -6.0 if not share.get(1) else 6.0)
     first = [known.where(F.col("toxic") == side).orderBy(F.xxhash64("doc_id"), "doc_id").limit(per_class)
              for side in (0, 1)]  # each task sorts out its own first rows, however large the class
-    chosen = first[0].unionByName(first[1])
-    sample = materialize(docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id"), "labelled")
+    chosen = first[0].unionByName(first[1]).distinct()
+    stages: list[str] = []
+    sample = materialize(docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id"),
+                         "labelled", stages)
     found = map_texts(sample, lambda texts: [[sorted(words(t)) for t in texts]],
                       [T.StructField("words", T.ArrayType(T.StringType()))], ["toxic"])
-    size = {r["toxic"]: max(1, r["count"]) for r in sample.groupBy("toxic").count().collect()}
-    ones, zeros = size.get(1, 1), size.get(0, 1)
-    apart = F.abs(F.col("ones") / ones - F.col("zeros") / zeros)
-    pooled = (F.col("ones") + F.col("zeros")) / (ones + zeros)
     named = [term for group in IDENTITY_TERMS for term in group]
-    counted = (found.select("toxic", F.explode("words").alias("word")).groupBy("word")
-               .agg(F.sum("toxic").alias("ones"), F.sum(1 - F.col("toxic")).alias("zeros"))
-               .where((F.col("ones") + F.col("zeros") >= 5) | F.col("word").isin(named))
-               .select("word", F.when(F.col("word").isin(named), F.lit(float("inf")))
-                       .otherwise(apart / F.sqrt(pooled)).alias("signal")))
-    vocabulary = [r.word for r in counted.orderBy(F.desc("signal"), "word")
-                  .limit(vocabulary_size).collect()]
-    place = {word: i for i, word in enumerate(vocabulary)}
-    rows = map_texts(sample, lambda texts: [[sorted(place[w] for w in words(t) & place.keys())
-                                             for t in texts]],
-                     [T.StructField("has", T.ArrayType(T.IntegerType()))], ["doc_id", "toxic"]).collect()
+    vocabulary = sorted(r.word for r in found.select(F.explode("words").alias("word")).groupBy("word").count()
+                        .where((F.col("count") >= 5) | F.col("word").isin(named)).select("word").collect())
+    place = docs.sparkSession.sparkContext.broadcast({word: i for i, word in enumerate(vocabulary)})
+    has = map_texts(sample, lambda texts: [[sorted(place.value[w] for w in words(t) & place.value.keys())
+                                            for t in texts]],
+                    [T.StructField("has", T.ArrayType(T.IntegerType()))], ["doc_id", "toxic"])
+    # An id may stand for many documents, so the rows are bounded once more.
+    rows = has.orderBy(F.xxhash64("doc_id", "has"), "doc_id", "toxic", "has").limit(2 * per_class).collect()
+    remove_stages(docs.sparkSession, stages)
     if not rows:
         return ToxicityModel({}, float(np.log(share[1] / share[0])))
-    rows.sort(key=lambda r: (r.doc_id, r.toxic, r.has))
     toxic = np.array([r.toxic for r in rows], dtype=np.float64)
-    weight = np.where(toxic == 1, share[1] / ones, share[0] / zeros)
+    held = toxic.sum()
+    weight = np.where(toxic == 1, share[1] / max(1, held), share[0] / max(1, len(rows) - held))
     return fit(vocabulary, [r.has for r in rows], toxic, weight / weight.mean())
 
 
