@@ -149,12 +149,16 @@ DIFF_FIELDS = ("event_type", "user_id", "session_id", "product_id", "product_cat
 
 
 def landing_warehouse_diff(winners: DataFrame, raw_events: DataFrame) -> DataFrame:
-    """Stored events that differ from their first valid landed copy."""
+    """Stored events that differ from their first valid landed copy.
+
+    Both sides grow with the shop, and Spark takes parsed lines to be far smaller than
+    they are. So the join is told to merge, or it would send all of them to every machine.
+    """
     landed = winners.select("event_id", F.col("batch_id").alias("winner_batch_id"),
                             *[F.col(c if c != "timestamp" else "event_at").alias(f"_l_{c}")
                               for c in DIFF_FIELDS])
     stored = raw_events.select("event_id", *[F.col(c).alias(f"_s_{c}") for c in DIFF_FIELDS])
-    pairs = landed.join(stored, "event_id", "inner")
+    pairs = landed.join(stored.hint("merge"), "event_id", "inner")
     differing = F.array_compact(F.array(*[
         F.when(~F.col(f"_l_{c}").eqNullSafe(F.col(f"_s_{c}")), F.lit(c)) for c in DIFF_FIELDS]))
     return (pairs.select("event_id", "winner_batch_id", differing.alias("differing"))

@@ -16,7 +16,7 @@ def recheck(rejects: DataFrame, raw_events: DataFrame) -> DataFrame:
     A text is still ``rejected``, a ``duplicate`` of a loaded event or of a text
     with the same id that was quarantined earlier, or it ``loads``. The first
     text of an id is found by a partial aggregate, so no task holds all texts
-    of a frequent id.
+    of a frequent id. Texts are joined by merging, since Spark underrates their size.
     """
     texts = rejects.groupBy("raw_event").agg(
         F.count(F.lit(1)).alias("rejects"), F.min("quarantined_at").alias("_since"))
@@ -28,7 +28,7 @@ def recheck(rejects: DataFrame, raw_events: DataFrame) -> DataFrame:
              .agg(F.min(F.struct("_since", "line")).alias("_first")))
     loads = not_yet_loaded(first, raw_events).select(
         F.col("_first.line").alias("line"), F.lit(True).alias("_loads"))
-    judged = checked.join(loads, "line", "left").select(
+    judged = checked.join(loads.hint("merge"), "line", "left").select(
         F.col("line").alias("raw_event"), "rejects", *TYPED_FIELDS, F.col("error").alias("current_error"),
         F.when(F.col("error").isNotNull(), "rejected").when(F.col("_loads"), "loads")
         .otherwise("duplicate").alias("outcome"))

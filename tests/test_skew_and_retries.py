@@ -8,6 +8,8 @@ from builders import event, files_df, lines_df, purchase, raw_df
 
 from shopstream.operators import marts
 from shopstream.operators.dedup import first_wins
+from shopstream.operators.diagnostics import landing_warehouse_diff
+from shopstream.operators.quarantine import recheck
 from shopstream.operators.validation import checked_lines
 from shopstream.plans.ingest import load_lines
 from shopstream.sources.landing import Landing
@@ -51,3 +53,17 @@ def test_rerun_of_a_load_replaces_its_own_output(spark, workdir):
     assert (again.events_loaded, again.duplicates) == (2, 0)
     assert wh.read("raw_events").count() == 2
     assert wh.read("quarantined_events").count() == 1
+
+
+def test_parsed_lines_are_never_sent_whole_to_every_machine(spark):
+    stored = raw_df(spark, [("e1", "page_view", "other", "visit-e1", "lamp", "home_and_kitchen", None, None,
+                             dt.datetime(2026, 6, 15, 18, 40, 12))])
+    landed = first_wins(checked_lines(lines_df(spark, {"b1": [event("e1")]})).where("error is null"))
+    diff = landing_warehouse_diff(landed, stored)
+    assert [tuple(r) for r in diff.collect()] == [("e1", "b1", ["user_id"])]
+    rejects = lines_df(spark, {"b1": [event("e2")]}).selectExpr("line raw_event", "timestamp_ntz'2026-06-16' quarantined_at")
+    judged = recheck(rejects, stored.limit(0))
+    assert [r.outcome for r in judged.collect()] == ["loads"]
+    for df in (diff, judged):
+        joins = [line for line in df._jdf.queryExecution().executedPlan().toString().splitlines() if "Join" in line]
+        assert "SortMergeJoin" in joins[0]
