@@ -97,14 +97,15 @@ def dry_run_counts(lines: DataFrame, units: DataFrame, history: DataFrame,
 
 def load_lines(warehouse: Warehouse, lines: DataFrame, units: DataFrame,
                key: str = "batch_id", order: tuple[str, ...] = ARRIVAL_ORDER,
-               load_id: str | None = None, as_of: datetime | None = None) -> LoadResult:
+               load_id: str | None = None, as_of: datetime | None = None,
+               by_batch: bool = False) -> LoadResult:
     """Validate, dedup and append ``lines``; return per-unit counts.
 
     ``units`` lists the attempted batches (or files) by ``key``, so empty
     ones get rows of zeros. ``order`` decides which copy of an id arrives
     first; extra order columns (such as a delivery time) must be on ``lines``.
     Appends new events to ``raw_events`` and rejects to
-    ``quarantined_events``; writes no audit row.
+    ``quarantined_events``, with ``by_batch`` as a load for each batch; writes no audit row.
     """
     spark = warehouse.spark
     ensure_checkpoint_dir(spark)
@@ -119,9 +120,10 @@ def load_lines(warehouse: Warehouse, lines: DataFrame, units: DataFrame,
     rejects = checked.where(F.col("error").isNotNull()).select(
         "event_id", F.col("line").alias("raw_event"), "error",
         stamp.alias("quarantined_at"), "batch_id")
+    append = warehouse.append_batches if by_batch else warehouse.append
     with warehouse.transaction():
-        warehouse.append("raw_events", new.withColumnRenamed("event_at", "timestamp"), load_id)
-        warehouse.append("quarantined_events", rejects, load_id)
+        append("raw_events", new.withColumnRenamed("event_at", "timestamp"), load_id)
+        append("quarantined_events", rejects, load_id)
         add_ids(warehouse, new, load_id)
 
     # The counts are one row per unit; pinning them lets the large stages go.
@@ -161,11 +163,16 @@ def ingest_batch(warehouse: Warehouse, landing: Landing, batch_id: str,
             "batch_id", "events_read", "events_loaded", "duplicates", "rejected")
 
 
-def write_audit(warehouse: Warehouse, result: LoadResult) -> DataFrame:
+def write_audit(warehouse: Warehouse, result: LoadResult, by_batch: bool = False) -> DataFrame:
     """Append one audit row per unit of ``result``, stamped with its time."""
     rows = result.counts.select(
         "batch_id", "source_file", "events_read", "events_loaded", "duplicates",
         "rejected", ts_literal(result.as_of).alias("ingested_at"))
+    if by_batch:
+        before = warehouse.sources("pipeline_runs")
+        warehouse.append_batches("pipeline_runs", rows, result.load_id)
+        return warehouse.read_sources(
+            "pipeline_runs", [s for s in warehouse.sources("pipeline_runs") if s not in before])
     warehouse.append("pipeline_runs", rows, result.load_id)
     return warehouse.read("pipeline_runs", load_id=result.load_id)
 
@@ -193,17 +200,18 @@ def select_batches(landing: Landing, since: str | None) -> tuple[DataFrame, Data
 
 
 def replay_landing(warehouse: Warehouse, landing: Landing, since: str | None = None,
-                   hold_lock: bool = True) -> DataFrame:
+                   hold_lock: bool = True, by_batch: bool = False) -> DataFrame:
     """Re-ingest every landed batch (or those from ``since`` on) in id order.
 
     Returns one audit row per batch. Earlier batches' loads are visible to
     later ones because the first copy of an id is chosen over all selected
-    batches in arrival order.
+    batches in arrival order. With ``by_batch`` each batch is stored as a load of its
+    own, with the files that it would have left if ingested alone.
     """
     lines, units = select_batches(landing.without(warehouse.snapshot().withdrawn), since)
     with _lock(warehouse, hold_lock, "replay"), warehouse.transaction():
-        result = load_lines(warehouse, lines, units)
-        return write_audit(warehouse, result)
+        result = load_lines(warehouse, lines, units, by_batch=by_batch)
+        return write_audit(warehouse, result, by_batch)
 
 
 def reload_quarantine(warehouse: Warehouse, hold_lock: bool = True) -> DataFrame:
