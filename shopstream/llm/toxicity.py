@@ -11,7 +11,7 @@ toxic texts doesn't become a sign of toxicity.
 from __future__ import annotations
 
 import re
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -37,6 +37,7 @@ THRESHOLD = 0.3
 DOUBT = 3
 CROWDING = 5
 STEM_LETTERS = range(4, 9)
+BLOCK = 1 << 20
 _WORD = re.compile(r"[^\W\d_]+")
 
 
@@ -56,7 +57,10 @@ def words(text: str | None) -> set[str]:
 
 @dataclass(frozen=True)
 class Entries:
-    """A matrix held as the row, column and value of its entries."""
+    """A matrix held as the row, column and value of its entries.
+
+    Products take a block of entries at a time, so they need little memory beside it.
+    """
 
     row: np.ndarray
     column: np.ndarray
@@ -64,10 +68,27 @@ class Entries:
     shape: tuple[int, int]
 
     def times(self, vector: np.ndarray) -> np.ndarray:
-        return np.bincount(self.row, self.value * vector[self.column], self.shape[0])
+        return self._sums(self.row, self.column, vector, self.shape[0])
 
     def transposed_times(self, vector: np.ndarray) -> np.ndarray:
-        return np.bincount(self.column, self.value * vector[self.row], self.shape[1])
+        return self._sums(self.column, self.row, vector, self.shape[1])
+
+    def _sums(self, into: np.ndarray, of: np.ndarray, vector: np.ndarray, size: int) -> np.ndarray:
+        total = np.zeros(size)
+        for start in range(0, len(into), BLOCK):
+            part = slice(start, start + BLOCK)
+            total += np.bincount(into[part], self.value[part] * vector[of[part]], size)
+        return total
+
+    @staticmethod
+    def of_words(rows: Sequence[Sequence[int]], base: int) -> Entries:
+        """A one for each word that a text has, and one for each text in column ``base``."""
+        ends = np.cumsum([len(r) + 1 for r in rows])
+        column = np.full(ends[-1], base, dtype=np.int32)
+        for row, end in zip(rows, ends, strict=True):
+            column[end - 1 - len(row):end - 1] = row
+        return Entries(np.repeat(np.arange(len(rows), dtype=np.int32), np.diff(ends, prepend=0)), column,
+                       np.ones(len(column), dtype=np.int8), (len(rows), base + 1))
 
     @staticmethod
     def of(rows: list[dict[int, float]], columns: int) -> Entries:
@@ -117,7 +138,7 @@ def _solve(product: Callable[[np.ndarray], np.ndarray], diagonal: np.ndarray, go
     return x
 
 
-def fit(vocabulary: list[str], rows: list[list[int]], toxic: np.ndarray, weight: np.ndarray,
+def fit(vocabulary: list[str], rows: Sequence[Sequence[int]], toxic: np.ndarray, weight: np.ndarray,
         ridge: float = 1.0, fairness: float = 1.0, steps: int = 12) -> ToxicityModel:
     """Newton steps for a logistic regression with both penalties; the base weight has none.
 
@@ -127,7 +148,7 @@ def fit(vocabulary: list[str], rows: list[list[int]], toxic: np.ndarray, weight:
     fewer standard errors its share differs by; from ``DOUBT`` of them on, that fades.
     """
     base = len(vocabulary)
-    x = Entries.of([dict.fromkeys([*row, base], 1.0) for row in rows], base + 1)
+    x = Entries.of_words(rows, base)
     mentions = x.transposed_times(np.ones(len(rows)))
     change, counts = swaps(vocabulary, mentions)
     counts = fairness * counts
@@ -185,14 +206,16 @@ def learn_toxicity(docs: DataFrame, labels: DataFrame, usable: Column,
                                             for t in texts]],
                     [T.StructField("has", T.ArrayType(T.IntegerType()))], ["doc_id", "toxic"])
     # An id may stand for many documents, so the rows are bounded once more.
-    rows = has.orderBy(F.xxhash64("doc_id", "has"), "doc_id", "toxic", "has").limit(2 * per_class).collect()
+    # Arrow holds a word's place in four bytes, where a list of Python numbers takes ten times that.
+    rows = (has.orderBy(F.xxhash64("doc_id", "has"), "doc_id", "toxic", "has").limit(2 * per_class)
+            .select("toxic", "has").toArrow())
     remove_stages(docs.sparkSession, stages)
-    if not rows:
+    if not rows.num_rows:
         return ToxicityModel({}, float(np.log(share[1] / share[0])))
-    toxic = np.array([r.toxic for r in rows], dtype=np.float64)
+    toxic = rows["toxic"].to_numpy().astype(np.float64)
     held = toxic.sum()
-    weight = np.where(toxic == 1, share[1] / max(1, held), share[0] / max(1, len(rows) - held))
-    return fit(vocabulary, [r.has for r in rows], toxic, weight / weight.mean())
+    weight = np.where(toxic == 1, share[1] / max(1, held), share[0] / max(1, len(toxic) - held))
+    return fit(vocabulary, [r.values.to_numpy() for r in rows["has"]], toxic, weight / weight.mean())
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel, keep: list[str]) -> DataFrame:
