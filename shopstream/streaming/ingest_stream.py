@@ -6,6 +6,10 @@ Parquet manifest files with the ``landing_files`` columns. Spark takes them in
 modification-time order and records its progress in the query checkpoint, so a
 restart neither re-reads a finished file nor skips one.
 
+A micro-batch compares its events with everything loaded before. A backlog is
+therefore taken in a few large micro-batches (``files_in_a_step``), so that the time
+of catching up grows with what has landed and not with files times history.
+
 Each micro-batch is handled by ``foreachBatch``: the listed files' lines are
 validated, deduplicated and appended exactly as an audited ingest does, with
 one audit row per file, in delivery order (landed_at, then file name, then
@@ -37,6 +41,16 @@ DELIVERY_ORDER = ("landed_at", "file_name", "line_no")
 
 MartMaintainer = Callable[[Warehouse, str], None]
 
+# A backlog is caught up in about so many micro-batches, each a point to restart from.
+STEPS = 4
+# Fewer files are never worth a micro-batch of their own; more names make plans too long.
+LEAST_FILES, MOST_FILES = 8, 10_000
+
+
+def files_in_a_step(landed: int) -> int:
+    """Files to take per micro-batch when up to ``landed`` files wait."""
+    return min(max(-(-landed // STEPS), LEAST_FILES), MOST_FILES)
+
 
 def stream_token(spark: SparkSession, checkpoint: str) -> str:
     """The id that Spark saved in the stream's checkpoint before its first batch.
@@ -60,12 +74,14 @@ def ingest_listed_files(warehouse: Warehouse, listed: DataFrame,
     stream, _, number = load_id.rpartition("-")
     if number <= snapshot.merged.get(stream, ""):
         return  # loaded before, and merged with other loads since
-    files = (listed.select("file_name", "batch_id", "landed_at").dropDuplicates(["file_name"])
+    files = (listed.select(*LANDING_FILES.fieldNames()).dropDuplicates(["file_name"])
              .where(~F.col("batch_id").isin(snapshot.withdrawn)))
     # A micro-batch lists at most ``maxFilesPerTrigger`` files: their names
     # are a bounded list (filtering on them prunes the landed-lines scan) and
-    # their listing rows are safe to broadcast.
-    names = [r.file_name for r in files.select("file_name").collect()]
+    # their listing rows, read once, are safe to broadcast.
+    rows = files.collect()
+    files = warehouse.spark.createDataFrame(rows, files.schema)
+    names = [r.file_name for r in rows]
     delivered = F.broadcast(files.select("file_name", "landed_at"))
     source = lines_source(names) if callable(lines_source) else \
         lines_source.where(F.col("file_name").isin(names))
@@ -159,15 +175,17 @@ def _stream_runs(warehouse: Warehouse, stream: str) -> DataFrame:
 
 
 def load_landing_folder(warehouse: Warehouse, landing_root: str, checkpoint: str,
-                        catalog_source: DataFrame | None = None, files_per_trigger: int = 1,
+                        catalog_source: DataFrame | None = None, files_per_trigger: int | None = None,
                         enforce: bool = True) -> DataFrame:
     """The recurring load of a folder: take what has landed since, then rebuild and check the marts.
 
-    Returns the audit rows, one for each file that this checkpoint has seen. Raises
+    Without ``files_per_trigger``, the number of landed files decides it. Returns the
+    audit rows, one for each file that this checkpoint has seen. Raises
     ``QualityGateFailed`` as ``quality_gate`` does, with everything loaded.
     """
     spark = warehouse.spark
-    run_stream_ingest(warehouse, files_in_folder(spark, landing_root, files_per_trigger),
+    size = files_per_trigger or files_in_a_step(len(landed_files(spark, landing_root)))
+    run_stream_ingest(warehouse, files_in_folder(spark, landing_root, size),
                       lambda names: read_landing_folder(spark, landing_root, names=names), checkpoint)
     stream = f"stream-{stream_token(spark, checkpoint)}"
     with warehouse.writer_lock(stream, resume=True):
