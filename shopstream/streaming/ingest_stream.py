@@ -45,6 +45,8 @@ MartMaintainer = Callable[[Warehouse, str], None]
 STEPS = 4
 # Fewer files are never worth a micro-batch of their own; more names make plans too long.
 LEAST_FILES, MOST_FILES = 8, 10_000
+# Landed text that one task parses, some ten seconds of work.
+BYTES_IN_A_TASK = 32 << 20
 
 
 def files_in_a_step(landed: int) -> int:
@@ -85,8 +87,12 @@ def ingest_listed_files(warehouse: Warehouse, listed: DataFrame,
     delivered = F.broadcast(files.select("file_name", "landed_at"))
     source = lines_source(names) if callable(lines_source) else \
         lines_source.where(F.col("file_name").isin(names))
+    # The listed lines may lie in one corner of a large table, so they are dealt anew:
+    # parsing them costs far more than moving them.
+    tasks = max(warehouse.spark.sparkContext.defaultParallelism,
+                sum(r.size_bytes or 0 for r in rows) // BYTES_IN_A_TASK)
     lines = (source.join(delivered, "file_name", "inner")
-             .select("batch_id", "file_name", "line_no", "line", "landed_at"))
+             .select("batch_id", "file_name", "line_no", "line", "landed_at").repartition(tasks))
     units = files.select("file_name", "batch_id", F.col("file_name").alias("source_file"))
     with warehouse.transaction():
         write_audit(warehouse, load_lines(warehouse, lines, units, key="file_name",
