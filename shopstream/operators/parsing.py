@@ -32,15 +32,17 @@ def _field(v: Column, key: str) -> Column:
 SPLIT_BYTES = 128 << 20
 
 
-def spread(df: DataFrame) -> DataFrame:
+def spread(df: DataFrame, *by: str) -> DataFrame:
     """Deal a small ``df`` over all cores, since parsing costs more than moving it.
 
+    Rows dealt ``by`` columns that tell them apart need no sorting first.
+
     A table stored as one row group would otherwise be parsed by a single task.
     An input of at least one full read split for each core is left where it is.
     """
     cores = df.sparkSession.sparkContext.defaultParallelism
     size = df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
-    return df.repartition(cores) if size < SPLIT_BYTES * cores else df
+    return df.repartition(cores, *by) if size < SPLIT_BYTES * cores else df
 
 
 def nonblank(lines: DataFrame) -> DataFrame:
@@ -61,26 +63,32 @@ def parse_lines(lines: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     # that filters on the parsed fields cannot be pushed below, so the
     # optimizer never substitutes (and so repeats) the parse inside a
     # pushed-down predicate. Each line is parsed exactly once.
-    parsed = spread(nonblank(lines)).select(
+    parsed = spread(nonblank(lines), "file_name", "line_no").select(
         *POSITION, *keep, "line",
         F.explode(F.array(F.try_parse_json(F.col("line")))).alias("_v"))
     line = F.col("line")
     alone = (F.try_parse_json(F.concat(F.lit("["), line, F.lit("]"))).isNotNull()
              & F.try_parse_json(F.concat(F.lit('{"v":'), line, F.lit("}"))).isNotNull())
-    is_object = (F.col("_v").isNotNull() & line.rlike(r"^\s*\{") & line.rlike(r"\}\s*$")
-                 & F.when(line.rlike(r"[}\]]\s*\S"), alone).otherwise(F.lit(True)))
+    # Most lines close their only bracket with their last character, which is quickly seen.
+    flat = (line.startswith("{") & ~line.contains("]")
+            & (F.octet_length(F.substring_index(line, "}", 1)) == F.octet_length(line) - 1))
+    is_object = F.col("_v").isNotNull() & F.when(flat, F.lit(True)).otherwise(
+        line.rlike(r"^\s*\{") & line.rlike(r"\}\s*$")
+        & F.when(line.rlike(r"[}\]]\s*\S"), alone).otherwise(F.lit(True)))
     return parsed.withColumn("_is_object", is_object)
 
 
 def _stage(df: DataFrame, name: str, fields: list[Column]) -> DataFrame:
     """Compute ``fields`` once per row behind a plan barrier, then flatten them.
 
-    The fields are built inside a one-element explode. Predicates on them
+    The fields pass through a one-element explode. Predicates on them
     (such as "the line is valid") stay above that node, so the optimizer
     substitutes only cheap struct-field reads into them, never the field
-    expressions themselves.
+    expressions themselves. The expressions stand in a projection below it, where
+    Spark computes what they have in common once; inside the explode it would not.
     """
-    staged = df.select("*", F.explode(F.array(F.struct(*fields))).alias(name))
+    built = df.select("*", F.struct(*fields).alias("_built"))
+    staged = built.select(*df.columns, F.explode(F.array("_built")).alias(name))
     return staged.select(*[c for c in df.columns], f"{name}.*")
 
 
@@ -110,7 +118,7 @@ def typed_lines(lines: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     Internal columns start with ``_``; public ones are the position, the raw
     line and ``event_id .. event_at`` as ``read_landing`` defines them.
     """
-    staged = with_field_facts(parse_lines(lines, keep))
+    staged = with_field_facts(parse_lines(lines, keep)).withColumn("_time", _string_value("timestamp"))
     qty_big = F.when(F.col("_type_quantity") == "BIGINT",
                      F.try_variant_get(F.col("_raw_quantity"), "$", "long"))
     return _stage(staged, "_typed", [
@@ -118,7 +126,7 @@ def typed_lines(lines: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
         F.when(_is_number("price"),
                F.try_variant_get(F.col("_raw_price"), "$", "double")).alias("price"),
         F.when(qty_big.between(INT_MIN, INT_MAX), qty_big.cast("int")).alias("quantity"),
-        iso_utc_timestamp(_string_value("timestamp")).alias("event_at"),
+        iso_utc_timestamp(F.col("_time")).alias("event_at"),
     ])
 
 

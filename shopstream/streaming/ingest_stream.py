@@ -92,7 +92,8 @@ def ingest_listed_files(warehouse: Warehouse, listed: DataFrame,
     tasks = max(warehouse.spark.sparkContext.defaultParallelism,
                 sum(r.size_bytes or 0 for r in rows) // BYTES_IN_A_TASK)
     lines = (source.join(delivered, "file_name", "inner")
-             .select("batch_id", "file_name", "line_no", "line", "landed_at").repartition(tasks))
+             .select("batch_id", "file_name", "line_no", "line", "landed_at")
+             .repartition(tasks, "file_name", "line_no"))
     units = files.select("file_name", "batch_id", F.col("file_name").alias("source_file"))
     with warehouse.transaction():
         write_audit(warehouse, load_lines(warehouse, lines, units, key="file_name",

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from shopstream.functions.timestamps import iso_utc_timestamp
 from shopstream.operators.parsing import read_landing
-from shopstream.operators.validation import validate_lines
+from shopstream.operators.validation import checked_lines, validate_lines
 
 
 def errors(spark, items):
@@ -137,3 +137,20 @@ def test_times_are_utc_in_a_session_whose_zone_has_summer_time(spark):
     assert [r[0] for r in found] == [
         "2025-10-26 00:30:00", "2025-10-26 01:30:00", "2025-10-26 01:30:00.25", "2025-03-30 02:30:00",
         "2025-03-30 06:00:00", None, None]
+
+
+def test_fields_are_read_below_the_explodes_where_they_are_shared(spark):
+    lines = spark.createDataFrame([("b", "f", 1, "{}")], "batch_id string, file_name string, line_no long, line string")
+    plan = checked_lines(lines)._jdf.queryExecution().optimizedPlan().toString()
+    explodes = [node for node in plan.splitlines() if "Generate explode" in node]
+    assert len(explodes) == 4 and not [node for node in explodes if "variant_get" in node]
+
+
+def test_brackets_inside_and_after_an_object(spark):
+    # Made-up lines: only the last three hold more than one object.
+    one = ['{}', '{"a": "}"}', '{"a": {"b": [1]}}', ' {"a": 1} ', '{"a": "é}]{"}']
+    more = ['{"a": 1}}', '{"a": 1} {"b": 2}', '{"a": 1}]']
+    lines = spark.createDataFrame([("b", "f", i, line) for i, line in enumerate(one + more)],
+                                  "batch_id string, file_name string, line_no long, line string")
+    errors = [r.error for r in checked_lines(lines).orderBy("line_no").collect()]
+    assert [e == "malformed JSON" for e in errors] == [False] * len(one) + [True] * len(more)
